@@ -273,8 +273,8 @@ def road_segments(raw: DataFrame, keep_geometry: bool = False) -> DataFrame:
     df = _dedup(df, ["osm_id"], raw_cols)
     layer_txt = tag(t, "layer")
     maxspeed = tag(t, "maxspeed")
-    digits = F.regexp_substr(maxspeed, F.lit(r"\d+")).try_cast("decimal(38,0)")
-    kph = F.when(F.lower(maxspeed).contains("mph"), digits * F.lit(1.60934).cast("decimal(10,5)")).otherwise(digits)
+    digits = F.regexp_substr(maxspeed, F.lit(r"\d+")).try_cast("decimal(20,0)")
+    kph = F.when(F.lower(maxspeed).contains("mph"), digits * F.lit(1.60934).cast("decimal(6,5)")).otherwise(digits)
     extra = [F.col("geom")] if keep_geometry else []
     return df.select(
         F.concat(F.lit("W"), F.col("osm_id")).alias("feature_id"),

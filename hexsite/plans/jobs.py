@@ -467,3 +467,40 @@ def entity_load_audit(spark, root):
                                     "bad_tags_rows", "distinct_loads", "entity_rows", "latest_load_ts")
         out = row if out is None else out.unionByName(row)
     return out
+
+
+# --- streams ---------------------------------------------------------------------------
+
+def _refresh(spark, root, entity: str, keys):
+    from hexsite.operators import entities as E
+    from hexsite.sources.raw import raw_path
+    from hexsite.streaming.refresh import latest_version, refresh_latest, run_folder
+
+    raw_table = ENTITY_SOURCES[entity]
+    run = run_folder(spark, f"refresh-{entity}")
+    target = f"{run}/table"
+    refresh_latest(spark, raw_path(root, raw_table), raw_table, getattr(E, entity), keys, target,
+                   f"{run}/checkpoint")
+    return latest_version(spark, target)
+
+
+def refresh_ev_chargers_stream(spark, root):
+    return _refresh(spark, root, "ev_chargers", ["osm_id"])
+
+
+def refresh_activity_places_stream(spark, root):
+    return _refresh(spark, root, "activity_places", ["region_code", "region", "feature_id"])
+
+
+def refresh_road_segments_stream(spark, root):
+    return _refresh(spark, root, "road_segments", ["osm_id"])
+
+
+def availability_latest_status_stream(spark, root):
+    from hexsite.sources.raw import raw_path
+    from hexsite.streaming.refresh import latest_version, refresh_latest_status, run_folder
+
+    run = run_folder(spark, "availability-status")
+    refresh_latest_status(spark, raw_path(root, "ev_availability"), f"{run}/facts", f"{run}/status",
+                          f"{run}/checkpoint")
+    return latest_version(spark, f"{run}/status")
