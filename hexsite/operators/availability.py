@@ -113,6 +113,32 @@ def hourly_occupancy(rows: DataFrame) -> DataFrame:
                     "any_available")
 
 
+# The hourly occupancy rule stated in SQL over the raw ``ev_availability`` table.
+HOURLY_OCCUPANCY_SQL = """
+with valid as (
+  select * from ev_availability
+  where charging_availability_id is not null and snapshot_ts is not null and connector_type is not null
+    and (power_kw is null or power_kw >= 0)
+    and total >= 0 and available >= 0 and occupied >= 0 and reserved >= 0 and unknown >= 0
+    and out_of_service >= 0
+),
+ranked as (
+  select *, row_number() over (partition by charging_availability_id, connector_type, snapshot_ts
+                               order by raw_avail_json, power_kw, total, available, occupied, reserved,
+                                        unknown, out_of_service) as rn
+  from valid
+)
+select charging_availability_id, connector_type, date_trunc('hour', snapshot_ts) as hour_start,
+       cast(count(*) as bigint) as snapshots_cnt, cast(sum(total) as bigint) as total_sum,
+       cast(sum(available) as bigint) as available_sum, cast(sum(occupied) as bigint) as occupied_sum,
+       cast(sum(out_of_service) as bigint) as out_of_service_sum,
+       case when sum(total) <> 0 then sum(occupied) / sum(total) end as occupancy_ratio,
+       bool_or(available > 0) as any_available
+from ranked where rn = 1
+group by charging_availability_id, connector_type, date_trunc('hour', snapshot_ts)
+"""
+
+
 def station_availability_by_cell(stations: DataFrame, snapshots: DataFrame, res: int = 7) -> DataFrame:
     """Stations per (country, cell) with connector supply and average occupancy from the snapshot history.
 

@@ -22,7 +22,7 @@ from hexsite.sources.schemas import ENTITY_SOURCES
 
 
 def _m(spark: SparkSession, root: str) -> SiteModel:
-    return SiteModel(spark, root)
+    return SiteModel(spark, root, persist=True)
 
 
 # --- entities ---------------------------------------------------------------------
@@ -504,3 +504,10 @@ def availability_latest_status_stream(spark, root):
     refresh_latest_status(spark, raw_path(root, "ev_availability"), f"{run}/facts", f"{run}/status",
                           f"{run}/checkpoint")
     return latest_version(spark, f"{run}/status")
+
+
+def site_ranking_build(spark, root):
+    """Rebuild every table of the ranking in one run; returns the candidate roads."""
+    from hexsite.plans.site_ranking import site_ranking_build as build
+
+    return build(spark, root)

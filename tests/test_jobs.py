@@ -44,23 +44,18 @@ def test_tiled_containment_join_equals_all_pairs(spark, small):
 
 
 def test_hourly_occupancy_matches_sql(spark, small):
+    from hexsite.operators.availability import HOURLY_OCCUPANCY_SQL
+
     got = jobs.availability_hourly_occupancy(spark, small).toPandas()
-    path = os.path.join(small, "ev_availability.parquet")
-    ref = duckdb.sql(f"""
-        with v as (
-          select * from '{path}'
-          where charging_availability_id is not null and snapshot_ts is not null and connector_type is not null
-            and (power_kw is null or power_kw >= 0) and total >= 0 and available >= 0 and occupied >= 0
-            and reserved >= 0 and unknown >= 0 and out_of_service >= 0),
-        d as (
-          select *, row_number() over (partition by charging_availability_id, connector_type, snapshot_ts
-                                       order by raw_avail_json) rn from v)
-        select charging_availability_id, connector_type, date_trunc('hour', snapshot_ts) hour_start,
-               count(*) n, sum(total)::bigint t, sum(occupied)::bigint o
-        from d where rn = 1 group by all""").df()
-    m = ref.merge(got, on=["charging_availability_id", "connector_type", "hour_start"], how="outer")
+    con = duckdb.connect()
+    con.execute(f"create view ev_availability as select * from '{os.path.join(small, 'ev_availability.parquet')}'")
+    ref = con.execute(HOURLY_OCCUPANCY_SQL).df()
+    key = ["charging_availability_id", "connector_type", "hour_start"]
+    m = ref.merge(got, on=key, how="outer", suffixes=("_sql", ""))
     assert len(m) == len(ref) == len(got)
-    assert (m.n == m.snapshots_cnt).all() and (m.t == m.total_sum).all() and (m.o == m.occupied_sum).all()
+    for c in ["snapshots_cnt", "total_sum", "available_sum", "occupied_sum", "out_of_service_sum", "any_available"]:
+        assert (m[c + "_sql"] == m[c]).all(), c
+    assert ((m.occupancy_ratio_sql - m.occupancy_ratio).abs().fillna(0) < 1e-12).all()
 
 
 def test_quality_report_counts_planted_faults(spark):
