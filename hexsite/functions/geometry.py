@@ -215,13 +215,27 @@ def _geom_batch(wkt: pd.Series) -> pd.DataFrame:
 _geom_udf = F.pandas_udf(_geom_batch, GEOM_TYPE)
 
 
+_NUM_JVM = r"([-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?)"
+_POINT_JVM = rf"^\s*(?i:POINT)\s*\(\s*{_NUM_JVM}\s+{_NUM_JVM}\s*\)\s*$"
+
+
 def ingest_geometry(wkt: Column) -> Column:
     """Struct of the readable geometry: kind, trimmed WKT, validity, centroid, area, length.
 
     All fields are NULL when the text is NULL, blank, truncated, EMPTY or
-    otherwise unreadable.  Invalid shapes are flagged, not repaired.
+    otherwise unreadable.  Invalid shapes are flagged, not repaired.  Plain
+    points are read JVM-side with a regular expression; only lines and
+    polygons go through the Arrow-batched Python measure.
     """
-    return _geom_udf(wkt)
+    lon = F.regexp_extract(wkt, _POINT_JVM, 1).try_cast("double")
+    lat = F.regexp_extract(wkt, _POINT_JVM, 2).try_cast("double")
+    is_point = F.coalesce(wkt.rlike(_POINT_JVM), F.lit(False))
+    in_range = (F.abs(lon) <= 180) & (F.abs(lat) <= 90)
+    native = F.when(is_point & in_range, F.struct(
+        F.lit("POINT").alias("kind"), F.trim(wkt).alias("wkt"), F.lit(True).alias("is_valid"),
+        lon.alias("cen_lon"), lat.alias("cen_lat"), F.lit(0.0).alias("area_m2"), F.lit(0.0).alias("length_m")))
+    measured = _geom_udf(F.when(~is_point, wkt))
+    return F.when(is_point, native).otherwise(measured)
 
 
 # --- containment ------------------------------------------------------------------

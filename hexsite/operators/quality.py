@@ -148,5 +148,6 @@ def audit_samples(df: DataFrame, model_name: str, keys: Sequence[str], n: int =
     samples = (df.filter(F.col("cell_wkt_4326").isNotNull())
                .orderBy(*[F.col(k).asc_nulls_first() for k in keys]).limit(n)
                .select(*keys, "cell_wkt_4326", "cell_center_wkt_4326"))
-    return count.join(samples, F.lit(True), "left").select(
+    # the one-row count meets the samples on the model name, so an empty sample still gives one row
+    return count.join(samples.withColumn("model_name", F.lit(model_name)), "model_name", "left").select(
         "model_name", "row_count", *keys, "cell_wkt_4326", "cell_center_wkt_4326")

@@ -448,25 +448,34 @@ def audit_samples_road_features_r10(spark, root):
 
 
 def entity_load_audit(spark, root):
-    """Per raw map table: rows kept, dropped and collapsed by its cleaning job."""
+    """Per raw map table: rows kept, dropped and collapsed by its cleaning job.
+
+    Raw rows and entity rows are stacked with a table label and counted in
+    one aggregation per table.
+    """
     m = _m(spark, root)
-    out = None
+    parts = []
     for entity, raw_name in ENTITY_SOURCES.items():
         raw = m.raw(raw_name)
         tags_bad = F.col("other_tags").isNotNull() & (F.trim(F.col("other_tags")) != "") \
             & parse_tags(F.col("other_tags")).isNull()
-        r = raw.select(ingest_geometry(F.col("geom_wkt")).alias("g"), tags_bad.alias("bt"), "source_file",
-                       "load_ts").agg(
-            F.count(F.lit(1)).alias("raw_rows"),
-            F.count_if(F.col("g.kind").isNull()).alias("bad_wkt_rows"),
-            F.count_if(F.col("bt")).alias("bad_tags_rows"),
-            F.count_distinct("source_file").alias("distinct_loads"),
-            F.max("load_ts").alias("latest_load_ts"))
-        e = m.entity(entity).agg(F.count(F.lit(1)).alias("entity_rows"))
-        row = r.crossJoin(e).select(F.lit(raw_name).alias("raw_table"), "raw_rows", "bad_wkt_rows",
-                                    "bad_tags_rows", "distinct_loads", "entity_rows", "latest_load_ts")
-        out = row if out is None else out.unionByName(row)
-    return out
+        parts.append(raw.select(F.lit(raw_name).alias("raw_table"), F.lit(1).alias("_raw"), F.lit(0).alias("_ent"),
+                                ingest_geometry(F.col("geom_wkt")).kind.isNull().alias("_bad_wkt"),
+                                tags_bad.alias("_bad_tags"), "source_file", "load_ts"))
+        parts.append(m.entity(entity).select(
+            F.lit(raw_name).alias("raw_table"), F.lit(0).alias("_raw"), F.lit(1).alias("_ent"),
+            F.lit(False).alias("_bad_wkt"), F.lit(False).alias("_bad_tags"),
+            F.lit(None).cast("string").alias("source_file"), F.lit(None).cast("timestamp_ntz").alias("load_ts")))
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    return stacked.groupBy("raw_table").agg(
+        F.sum("_raw").cast("bigint").alias("raw_rows"),
+        F.count_if(F.col("_bad_wkt")).alias("bad_wkt_rows"),
+        F.count_if(F.col("_bad_tags")).alias("bad_tags_rows"),
+        F.count_distinct("source_file").alias("distinct_loads"),
+        F.sum("_ent").cast("bigint").alias("entity_rows"),
+        F.max("load_ts").alias("latest_load_ts"))
 
 
 # --- streams ---------------------------------------------------------------------------
