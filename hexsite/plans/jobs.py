@@ -507,12 +507,11 @@ def refresh_road_segments_stream(spark, root):
 
 def availability_latest_status_stream(spark, root):
     from hexsite.sources.raw import raw_path
-    from hexsite.streaming.refresh import latest_version, refresh_latest_status, run_folder
+    from hexsite.streaming.refresh import read_latest_status, refresh_availability, run_folder
 
-    run = run_folder(spark, "availability-status")
-    refresh_latest_status(spark, raw_path(root, "ev_availability"), f"{run}/facts", f"{run}/status",
-                          f"{run}/checkpoint")
-    return latest_version(spark, f"{run}/status")
+    run = run_folder(spark, "availability")
+    refresh_availability(spark, raw_path(root, "ev_availability"), f"{run}/state", f"{run}/checkpoint")
+    return read_latest_status(spark, f"{run}/state")
 
 
 def site_ranking_build(spark, root):

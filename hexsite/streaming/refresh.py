@@ -101,39 +101,96 @@ def refresh_latest(spark: SparkSession, source: str, raw_table: str, clean: Call
     return query
 
 
-def refresh_latest_status(spark: SparkSession, source: str, facts: str, status: str, checkpoint: str,
-                          max_files_per_trigger: int | None = None):
-    """Keep the snapshot fact table and the latest status per (station feed, connector type) current.
+def _fact_increments(spark: SparkSession, facts: str, before: int) -> DataFrame | None:
+    """Current snapshot facts: all increments older than ``before``, smallest raw JSON per key."""
+    ids = [v for v in _versions(facts) if v < before]
+    if not ids:
+        return None
+    parts = spark.read.parquet(*[os.path.join(facts, f"v={v:010d}") for v in ids])
+    rest = ["raw_avail_json", "power_kw", *AV.COUNT_COLUMNS]
+    m = parts.groupBy(*AV.AVAIL_KEY).agg(F.min(F.struct(*[F.col(c) for c in rest])).alias("_r"))
+    return m.select(*AV.AVAIL_KEY, *[F.col(f"_r.{c}").alias(c) for c in rest])
+
+
+_STATUS_REST = ["snapshot_ts", "raw_avail_json", "power_kw", *AV.COUNT_COLUMNS]
+_FEED = ["charging_availability_id", "connector_type"]
+_HOUR = [*_FEED, "hour_start"]
+
+
+def _status_rows(df: DataFrame, n: str | None) -> DataFrame:
+    cnt = F.col(n) if n else F.lit(0).cast("bigint")
+    return df.select(*_FEED, F.struct(*[F.col(c) for c in _STATUS_REST]).alias("_r"),
+                     F.struct((-F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', snapshot_ts)")).alias("t"), F.col("raw_avail_json").alias("j"))
+                     .alias("_o"), cnt.alias("_n"))
+
+
+def _hour_delta(df: DataFrame, sign: int, counted: bool) -> DataFrame:
+    s = F.lit(sign)
+    return df.select(*_FEED, F.date_trunc("hour", F.col("snapshot_ts")).cast("timestamp_ntz").alias("hour_start"),
+                     F.lit(1 if counted else 0).cast("bigint").alias("snapshots_cnt"),
+                     *[(s * F.col(c)).alias(f"{c}_sum") for c in ["total", "available", "occupied", "out_of_service"]],
+                     (s * (F.col("available") > 0).cast("bigint")).alias("available_snapshots"))
 
-    New distinct snapshots are those whose key the fact table does not hold
-    yet; status counts and latest rows are merged per key, so a replayed or
-    late file changes nothing it should not.
+
+def refresh_availability(spark: SparkSession, source: str, state: str, checkpoint: str,
+                         max_files_per_trigger: int | None = None):
+    """Keep snapshot facts, the latest status per feed and hourly occupancy current from the stream.
+
+    Each micro-batch stores only its new facts (new keys, or a smaller raw
+    JSON for a known key) as an increment; status and hourly tables are
+    merged with signed deltas, so every table equals the batch jobs over all
+    rows seen so far, whatever the arrival order, late rows and replays.
     """
     stream = stream_source(spark, source, RAW_SCHEMAS["ev_availability"], max_files_per_trigger)
+    facts, status, hourly = (os.path.join(state, n) for n in ("facts", "latest_status", "hourly_occupancy"))
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         fresh = AV.distinct_snapshots(batch)
-        old_facts = latest_version(spark, facts, before=batch_id)
-        if old_facts is not None:
-            fresh = fresh.join(old_facts.select(*AV.AVAIL_KEY), AV.AVAIL_KEY, "left_anti")
-        fresh = fresh.cache()
-        all_facts = fresh if old_facts is None else old_facts.unionByName(fresh)
-        _write_version(all_facts, facts, batch_id)
-        rest = ["snapshot_ts", "power_kw", *AV.COUNT_COLUMNS]
-        key = ["charging_availability_id", "connector_type"]
-        # snapshot instants are unique per key among distinct snapshots, so max by instant is exact
-        delta = fresh.groupBy(*key).agg(F.max(F.struct(*[F.col(c) for c in rest])).alias("_r"),
-                                         F.count(F.lit(1)).alias("_n"))
-        old = latest_version(spark, status, before=batch_id)
-        if old is not None:
-            old_rows = old.select(*key, F.struct(*[F.col(c) for c in rest]).alias("_r"),
-                                  F.col("snapshots_cnt").alias("_n"))
-            delta = delta.unionByName(old_rows).groupBy(*key).agg(F.max("_r").alias("_r"), F.sum("_n").alias("_n"))
-        out = delta.select("charging_availability_id", F.col("_r.snapshot_ts").alias("snapshot_ts"),
-                           "connector_type", *[F.col(f"_r.{c}").alias(c) for c in rest[1:]],
-                           F.col("_n").cast("bigint").alias("snapshots_cnt"))
-        _write_version(out, status, batch_id)
-        fresh.unpersist()
+        old = _fact_increments(spark, facts, batch_id)
+        if old is None:
+            added, replaced_old, replaced_new = fresh, None, None
+        else:
+            o = old.select(*AV.AVAIL_KEY, *[F.col(c).alias(f"_old_{c}") for c in ["raw_avail_json", "power_kw",
+                                                                                    *AV.COUNT_COLUMNS]])
+            j = fresh.join(o, AV.AVAIL_KEY, "left")
+            added = j.filter(F.col("_old_raw_avail_json").isNull() & F.col("_old_total").isNull()).select(*fresh.columns)
+            rep = j.filter(F.col("_old_total").isNotNull() & (F.col("raw_avail_json") < F.col("_old_raw_avail_json")))
+            replaced_new = rep.select(*fresh.columns)
+            replaced_old = rep.select(*AV.AVAIL_KEY, *[F.col(f"_old_{c}").alias(c) for c in
+                                                       ["raw_avail_json", "power_kw", *AV.COUNT_COLUMNS]])
+        changes = added if replaced_new is None else added.unionByName(replaced_new)
+        changes = changes.cache()
+        _write_version(changes, facts, batch_id)
+        # latest status: newest instant, then smallest raw JSON; counts grow by new keys only
+        cand = _status_rows(added.groupBy(*_FEED, *_STATUS_REST).agg(F.count(F.lit(1)).alias("_c")), "_c")
+        if replaced_new is not None:
+            cand = cand.unionByName(_status_rows(replaced_new, None))
+        prev = latest_version(spark, status, before=batch_id)
+        if prev is not None:
+            cand = cand.unionByName(_status_rows(prev, "snapshots_cnt"))
+        st = cand.groupBy(*_FEED).agg(F.min_by("_r", "_o").alias("_r"), F.sum("_n").alias("_n"))
+        _write_version(st.select("charging_availability_id", F.col("_r.snapshot_ts").alias("snapshot_ts"),
+                                 "connector_type", *[F.col(f"_r.{c}").alias(c) for c in _STATUS_REST[1:]],
+                                 F.col("_n").cast("bigint").alias("snapshots_cnt")), status, batch_id)
+        # hourly occupancy: add new snapshots, swap replaced ones
+        delta = _hour_delta(added, 1, True)
+        if replaced_new is not None:
+            delta = delta.unionByName(_hour_delta(replaced_new, 1, False)).unionByName(
+                _hour_delta(replaced_old, -1, False))
+        prev_h = latest_version(spark, hourly, before=batch_id)
+        if prev_h is not None:
+            delta = delta.unionByName(prev_h.select(*_HOUR, "snapshots_cnt", "total_sum", "available_sum",
+                                                    "occupied_sum", "out_of_service_sum", "available_snapshots"))
+        h = delta.groupBy(*_HOUR).agg(*[F.sum(c).cast("bigint").alias(c) for c in
+                                        ["snapshots_cnt", "total_sum", "available_sum", "occupied_sum",
+                                         "out_of_service_sum", "available_snapshots"]])
+        _write_version(h.select(*_HOUR, "snapshots_cnt", "total_sum", "available_sum", "occupied_sum",
+                                "out_of_service_sum",
+                                F.when(F.col("total_sum") != 0, F.col("occupied_sum") / F.col("total_sum"))
+                                .alias("occupancy_ratio"),
+                                (F.col("available_snapshots") > 0).alias("any_available"), "available_snapshots"),
+                       hourly, batch_id)
+        changes.unpersist()
 
     query = (stream.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -141,6 +198,16 @@ def refresh_latest_status(spark: SparkSession, source: str, facts: str, status:
     return query
 
 
+def read_latest_status(spark: SparkSession, state: str) -> DataFrame:
+    """The latest-status table of an availability state folder (raw JSON dropped)."""
+    return latest_version(spark, os.path.join(state, "latest_status")).drop("raw_avail_json")
+
+
+def read_hourly_occupancy(spark: SparkSession, state: str) -> DataFrame:
+    """The hourly-occupancy table of an availability state folder."""
+    return latest_version(spark, os.path.join(state, "hourly_occupancy")).drop("available_snapshots")
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run under the session's ``spark.checkpoint.dir``."""
     base = spark.conf.get("spark.checkpoint.dir", None)

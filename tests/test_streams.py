@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hexsite.operators import entities as E
 from hexsite.sources.raw import read_raw
-from hexsite.streaming.refresh import latest_version, refresh_latest, refresh_latest_status
+from hexsite.streaming.refresh import latest_version, refresh_latest
 
 
 def _split(spark, small, table, folder, order):
@@ -49,23 +49,32 @@ def test_refresh_equals_batch_with_out_of_order_and_replayed_files(spark, small)
                                   check_dtype=False)
 
 
-def test_latest_status_stream_equals_batch(spark, small):
-    from hexsite.operators.availability import latest_status
+def test_availability_stream_equals_batch(spark, small):
+    from hexsite.operators.availability import hourly_occupancy, latest_status
+    from hexsite.streaming.refresh import read_hourly_occupancy, read_latest_status, refresh_availability
+
     work = tempfile.mkdtemp(prefix="hexsite-avail-")
     raw = read_raw(spark, small, "ev_availability")
+    # made-up re-delivery: the same snapshots again, some with a smaller raw JSON text
+    redelivered = raw.limit(40).withColumn("raw_avail_json", F.concat(F.lit(" "), F.col("raw_avail_json")))
     incoming = os.path.join(work, "incoming")
     parts = raw.randomSplit([0.5, 0.3, 0.2], seed=3)
-    for n, p in enumerate(parts + [parts[0]]):
+    for n, p in enumerate(parts + [parts[0], redelivered]):
         p.coalesce(1).write.parquet(os.path.join(work, f"stage{n}"))
     os.makedirs(incoming)
-    for n in range(4):
+    for n in range(5):
         src = os.path.join(work, f"stage{n}")
         for f in os.listdir(src):
             if f.endswith(".parquet"):
                 os.link(os.path.join(src, f), os.path.join(incoming, f"{n:03d}-{f}"))
-    refresh_latest_status(spark, incoming, os.path.join(work, "facts"), os.path.join(work, "status"),
-                          os.path.join(work, "ckpt"), max_files_per_trigger=1)
+    state = os.path.join(work, "state")
+    refresh_availability(spark, incoming, state, os.path.join(work, "ckpt"), max_files_per_trigger=1)
+    everything = raw.unionByName(redelivered)
     key = ["charging_availability_id", "connector_type"]
-    got = latest_version(spark, os.path.join(work, "status")).toPandas().sort_values(key).reset_index(drop=True)
-    want = latest_status(raw).toPandas().sort_values(key).reset_index(drop=True)
+    got = read_latest_status(spark, state).toPandas().sort_values(key).reset_index(drop=True)
+    want = latest_status(everything).toPandas().sort_values(key).reset_index(drop=True)
     pd.testing.assert_frame_equal(got[want.columns], want, check_dtype=False)
+    hk = key + ["hour_start"]
+    got_h = read_hourly_occupancy(spark, state).toPandas().sort_values(hk).reset_index(drop=True)
+    want_h = hourly_occupancy(everything).toPandas().sort_values(hk).reset_index(drop=True)
+    pd.testing.assert_frame_equal(got_h[want_h.columns], want_h, check_dtype=False)
