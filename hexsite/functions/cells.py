@@ -56,10 +56,9 @@ CELL_SHAPE_TYPE = T.StructType([
 ])
 
 
-def cell_boundary_lonlat(h: np.ndarray, res: int) -> np.ndarray:
-    """n x 6 x 2 boundary (lon, lat) of hexagon cells."""
-    la, ln = H.cell_to_boundary(h, res)
-    return np.stack([ln, la], axis=-1)
+def cell_boundary_lonlat(h: np.ndarray, res: int) -> list:
+    """Boundary (lon, lat) vertex arrays of cells, one m x 2 array per cell."""
+    return [b[:, ::-1] for b in H.cell_to_boundary(h, res)]
 
 
 def _shape_batch(cell: pd.Series, res: pd.Series) -> pd.DataFrame:

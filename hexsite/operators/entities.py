@@ -231,7 +231,7 @@ def activity_places(raw: DataFrame, keep_geometry: bool = False) -> DataFrame:
     df = (df.withColumn("feature_id", fid).withColumn("activity_class", cls)
           .withColumn("activity_type_lc", F.lower(val)))
     df = df.filter(F.col("feature_id").isNotNull() & F.col("activity_class").isNotNull()
-                   & F.col("geom.kind").isNotNull() & F.col("region_code").isNotNull()
+                   & F.col("geom.kind").isNotNull() & (F.trim(F.col("region_code")) != "")
                    & F.col("region").isNotNull())
     df = _dedup(df, ["region_code", "region", "feature_id"], raw_cols)
     extra = [F.col("geom")] if keep_geometry else []

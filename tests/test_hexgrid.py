@@ -27,9 +27,8 @@ def test_base_cells_numbered_north_to_south_and_distinct():
 
 
 def test_centre_round_trip_and_point_near_its_cell():
-    # central and western Europe, away from the pentagon base cell off Norway
     rng = np.random.default_rng(7)
-    lat, lng = rng.uniform(40, 54, 3000), rng.uniform(-10, 30, 3000)
+    lat, lng = rng.uniform(40, 70, 3000), rng.uniform(-10, 30, 3000)
     for res in (7, 10):
         h = H.latlng_to_cell(lat, lng, res)
         assert H.is_valid_cell(h).all()
@@ -74,3 +73,26 @@ def test_cover_batch_and_disk_batch_and_validity():
     assert len(_disk_batch(pd.Series([cell]), pd.Series([2]), pd.Series([7]))[0]) == 19
     assert _valid_batch(pd.Series([cell, "8928308280fffff", "xyz", None, cell.upper()])).tolist() == \
         [True, True, False, False, False]
+
+
+def test_cells_everywhere_hold_their_points_including_pentagons():
+    rng = np.random.default_rng(11)
+    lat, lng = rng.uniform(-89, 89, 20000), rng.uniform(-180, 180, 20000)
+    for res in (1, 4, 7):
+        h = H.latlng_to_cell(lat, lng, res)
+        assert H.is_valid_cell(h).all()
+        cla, cln = H.cell_to_latlng(h, res)
+        assert (H.latlng_to_cell(cla, cln, res) == h).all()
+        d = np.degrees(np.arccos(np.clip(np.sin(np.radians(lat)) * np.sin(np.radians(cla)) + np.cos(np.radians(lat))
+                                         * np.cos(np.radians(cla)) * np.cos(np.radians(lng - cln)), -1, 1)))
+        edge_deg = 1281256.0 / 7 ** (res / 2) / 111200.0
+        assert d.max() < 1.5 * edge_deg
+
+
+def test_boundary_vertex_counts():
+    pent = H.from_string(["8009fffffffffff"])
+    assert len(H.cell_to_boundary(pent, 0)[0]) == 5
+    rng = np.random.default_rng(3)
+    h = np.unique(H.latlng_to_cell(rng.uniform(-85, 85, 20000), rng.uniform(-180, 180, 20000), 3))
+    counts = {len(b) for b in H.cell_to_boundary(h, 3)}
+    assert counts <= {6, 7, 8, 10} and 7 in counts
