@@ -105,7 +105,7 @@ def ring_area_m2(ring, radius=EARTH_RADIUS_M):
     r = ring if np.array_equal(ring[0], ring[-1]) else np.vstack([ring, ring[:1]])
     lon, lat = np.radians(r[:, 0]), np.radians(r[:, 1])
     dlon = np.diff(lon)
-    dlon = (dlon + np.pi) % (2 * np.pi) - np.pi
+    dlon = np.where(np.abs(dlon) > np.pi, (dlon + np.pi) % (2 * np.pi) - np.pi, dlon)
     t1, t2 = np.tan(lat[:-1] / 2), np.tan(lat[1:] / 2)
     excess = 2 * np.arctan2(np.tan(dlon / 2) * (t1 + t2), 1 + t1 * t2)
     return float(abs(excess.sum()) * radius * radius)
@@ -125,39 +125,110 @@ def _ring_planar(ring, lat0):
 
 def measure(parsed):
     """(centroid lon, centroid lat, area m2, length m) of a parsed geometry."""
-    kind, parts = parsed
-    if kind == "POINT":
-        p = parts[0][0]
-        return p[0], p[1], 0.0, 0.0
-    if kind in ("LINESTRING", "MULTILINESTRING"):
-        total, acc = 0.0, np.zeros(3)
-        for line in parts:
-            seg = _haversine(line[:-1], line[1:])
-            mids = _xyz(line[:-1]) + _xyz(line[1:])
-            norms = np.linalg.norm(mids, axis=1)
-            norms[norms == 0] = 1.0
-            acc += ((mids / norms[:, None]) * seg[:, None]).sum(0)
-            total += seg.sum()
-        if total <= 0 or np.linalg.norm(acc) == 0:
-            p = parts[0][0]
-            return p[0], p[1], 0.0, 0.0
-        v = acc / np.linalg.norm(acc)
-        return (float(np.degrees(np.arctan2(v[1], v[0]))), float(np.degrees(np.arcsin(v[2]))),
-                0.0, float(total))
-    lat0 = parts[0][0][:, 1].mean()
-    area, sa, sx, sy, k = 0.0, 0.0, 0.0, 0.0, np.cos(np.radians(lat0))
-    for rings in parts:
-        for n, ring in enumerate(rings):
-            sign = 1.0 if n == 0 else -1.0
-            area += sign * ring_area_m2(ring)
-            a, cx, cy, _ = _ring_planar(ring, lat0)
-            sa += sign * a
-            sx += sign * cx
-            sy += sign * cy
-    if sa == 0:
-        pts = np.vstack([r for rings in parts for r in rings])
-        return float(pts[:, 0].mean()), float(pts[:, 1].mean()), max(area, 0.0), 0.0
-    return float(sx / sa / k), float(sy / sa), max(area, 0.0), 0.0
+    lon, lat, area, length = measure_batch([parsed])
+    return float(lon[0]), float(lat[0]), float(area[0]), float(length[0])
+
+
+def measure_batch(parsed):
+    """Centroid, geodesic area and length of many parsed geometries at once.
+
+    All rings and lines of the batch are laid end to end in one coordinate
+    array; per-segment terms are summed back to rings and rows with
+    ``bincount``, so the arithmetic runs once over the batch.  Points are
+    their own centroid; lines use length-weighted segment midpoints on the
+    sphere; polygons use area moments in a local equirectangular plane (holes
+    subtracted) and spherical-excess areas.
+    """
+    n = len(parsed)
+    lon, lat = np.full(n, np.nan), np.full(n, np.nan)
+    area, length = np.zeros(n), np.zeros(n)
+    arrays, ring_row, ring_sign, ring_line = [], [], [], []
+    lat0 = np.zeros(n)
+    for r, p in enumerate(parsed):
+        if p is None:
+            continue
+        kind, parts = p
+        if kind == "POINT":
+            lon[r], lat[r] = parts[0][0]
+            continue
+        if kind in ("LINESTRING", "MULTILINESTRING"):
+            for line in parts:
+                arrays.append(line)
+                ring_row.append(r)
+                ring_sign.append(1.0)
+                ring_line.append(True)
+            continue
+        lat0[r] = parts[0][0][:, 1].mean()
+        for rings in parts:
+            for m, ring in enumerate(rings):
+                closed = ring if np.array_equal(ring[0], ring[-1]) else np.vstack([ring, ring[:1]])
+                arrays.append(closed)
+                ring_row.append(r)
+                ring_sign.append(1.0 if m == 0 else -1.0)
+                ring_line.append(False)
+    if not arrays:
+        return lon, lat, area, length
+    sizes = np.array([len(x) for x in arrays])
+    pts = np.concatenate(arrays)
+    ring_of_pt = np.repeat(np.arange(len(arrays)), sizes)
+    ring_row, ring_sign, ring_line = np.array(ring_row), np.array(ring_sign), np.array(ring_line)
+    same = ring_of_pt[:-1] == ring_of_pt[1:]
+    seg_ring = ring_of_pt[:-1][same]
+    a, b = pts[:-1][same], pts[1:][same]
+    seg_row, seg_line = ring_row[seg_ring], ring_line[seg_ring]
+    nr = len(arrays)
+
+    # lines: total length and length-weighted midpoint direction
+    seg_len = _haversine(a, b)
+    mids = _xyz(a) + _xyz(b)
+    norms = np.linalg.norm(mids, axis=1)
+    norms[norms == 0] = 1.0
+    wmid = mids / norms[:, None] * seg_len[:, None]
+    lw = np.where(seg_line, 1.0, 0.0)
+    length = np.bincount(seg_row, seg_len * lw, n)
+    acc = np.stack([np.bincount(seg_row, wmid[:, c] * lw, n) for c in range(3)], axis=1)
+    has_line = np.bincount(ring_row[ring_line], minlength=n) > 0
+    norm_acc = np.linalg.norm(acc, axis=1)
+    ok = has_line & (length > 0) & (norm_acc > 0)
+    v = acc[ok] / norm_acc[ok][:, None]
+    lon[ok] = np.degrees(np.arctan2(v[:, 1], v[:, 0]))
+    lat[ok] = np.degrees(np.arcsin(np.clip(v[:, 2], -1.0, 1.0)))
+    for r in np.where(has_line & ~ok)[0]:
+        lon[r], lat[r] = parsed[r][1][0][0]
+        length[r] = 0.0
+
+    # polygons: spherical excess per ring, planar moments for the centroid
+    pw = np.where(seg_line, 0.0, 1.0)
+    la1, la2 = np.radians(a[:, 1]), np.radians(b[:, 1])
+    dl = np.radians(b[:, 0] - a[:, 0])
+    # wrap only across the antimeridian: shifting small steps by pi would cost their precision
+    dl = np.where(np.abs(dl) > np.pi, (dl + np.pi) % (2 * np.pi) - np.pi, dl)
+    t1, t2 = np.tan(la1 / 2), np.tan(la2 / 2)
+    exc = 2 * np.arctan2(np.tan(dl / 2) * (t1 + t2), 1 + t1 * t2)
+    ring_area = np.abs(np.bincount(seg_ring, exc * pw, nr)) * EARTH_RADIUS_M ** 2
+    poly_ring = ~ring_line
+    area = np.bincount(ring_row[poly_ring], (ring_sign * ring_area)[poly_ring], n)
+    k = np.cos(np.radians(lat0))
+    kx = k[seg_row]
+    xa, ya, xb, yb = a[:, 0] * kx, a[:, 1], b[:, 0] * kx, b[:, 1]
+    cross = (xa * yb - xb * ya) * pw
+    ra = np.bincount(seg_ring, cross, nr) / 2.0
+    rcx = np.bincount(seg_ring, (xa + xb) * cross, nr) / 6.0
+    rcy = np.bincount(seg_ring, (ya + yb) * cross, nr) / 6.0
+    sgn = np.sign(ra)
+    sa = np.bincount(ring_row[poly_ring], (ring_sign * np.abs(ra))[poly_ring], n)
+    sx = np.bincount(ring_row[poly_ring], (ring_sign * sgn * rcx)[poly_ring], n)
+    sy = np.bincount(ring_row[poly_ring], (ring_sign * sgn * rcy)[poly_ring], n)
+    has_poly = np.bincount(ring_row[poly_ring], minlength=n) > 0
+    good = has_poly & (sa != 0)
+    lon[good] = sx[good] / sa[good] / k[good]
+    lat[good] = sy[good] / sa[good]
+    for r in np.where(has_poly & (sa == 0))[0]:
+        every = np.vstack([x for rings in parsed[r][1] for x in rings])
+        lon[r], lat[r] = every[:, 0].mean(), every[:, 1].mean()
+    area = np.where(has_poly, np.maximum(area, 0.0), 0.0)
+    length = np.where(has_line, length, 0.0)
+    return lon, lat, area, length
 
 
 def _segments_cross(p1, p2, q1, q2):
@@ -200,32 +271,45 @@ GEOM_TYPE = T.StructType([
 ])
 
 
+def geometry_frame(wkt, validity=False):
+    """Geometry struct fields for a batch of WKT texts, as a pandas frame."""
+    parsed = [parse_wkt(w) for w in wkt]
+    lon, lat, area, length = measure_batch(parsed)
+    ok = np.array([p is not None for p in parsed], dtype=bool)
+    return pd.DataFrame({
+        "kind": [p[0] if p is not None else None for p in parsed],
+        "wkt": [w.strip() if p is not None else None for w, p in zip(wkt, parsed)],
+        "is_valid": pd.array([is_valid(p) if (p is not None and validity) else None for p in parsed],
+                             dtype="boolean"),
+        "cen_lon": np.where(ok, lon, np.nan), "cen_lat": np.where(ok, lat, np.nan),
+        "area_m2": np.where(ok, area, np.nan), "length_m": np.where(ok, length, np.nan),
+    })
+
+
 def _geom_batch(wkt: pd.Series) -> pd.DataFrame:
-    rows = []
-    for w in wkt:
-        p = parse_wkt(w)
-        if p is None:
-            rows.append((None, None, None, None, None, None, None))
-            continue
-        lon, lat, area, length = measure(p)
-        rows.append((p[0], w.strip(), is_valid(p), lon, lat, area, length))
-    return pd.DataFrame(rows, columns=[f.name for f in GEOM_TYPE.fields])
+    return geometry_frame(wkt)
+
+
+def _geom_batch_with_validity(wkt: pd.Series) -> pd.DataFrame:
+    return geometry_frame(wkt, validity=True)
 
 
 _geom_udf = F.pandas_udf(_geom_batch, GEOM_TYPE)
+_geom_valid_udf = F.pandas_udf(_geom_batch_with_validity, GEOM_TYPE)
 
 
 _NUM_JVM = r"([-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?)"
 _POINT_JVM = rf"^\s*(?i:POINT)\s*\(\s*{_NUM_JVM}\s+{_NUM_JVM}\s*\)\s*$"
 
 
-def ingest_geometry(wkt: Column) -> Column:
+def ingest_geometry(wkt: Column, validity: bool = False) -> Column:
     """Struct of the readable geometry: kind, trimmed WKT, validity, centroid, area, length.
 
     All fields are NULL when the text is NULL, blank, truncated, EMPTY or
-    otherwise unreadable.  Invalid shapes are flagged, not repaired.  Plain
-    points are read JVM-side with a regular expression; only lines and
-    polygons go through the Arrow-batched Python measure.
+    otherwise unreadable.  Invalid shapes are flagged, not repaired; the
+    ring self-crossing test only runs with ``validity=True`` (``is_valid`` is
+    NULL otherwise).  Plain points are read JVM-side with a regular
+    expression; only lines and polygons go through the Arrow-batched measure.
     """
     lon = F.regexp_extract(wkt, _POINT_JVM, 1).try_cast("double")
     lat = F.regexp_extract(wkt, _POINT_JVM, 2).try_cast("double")
@@ -234,7 +318,7 @@ def ingest_geometry(wkt: Column) -> Column:
     native = F.when(is_point & in_range, F.struct(
         F.lit("POINT").alias("kind"), F.trim(wkt).alias("wkt"), F.lit(True).alias("is_valid"),
         lon.alias("cen_lon"), lat.alias("cen_lat"), F.lit(0.0).alias("area_m2"), F.lit(0.0).alias("length_m")))
-    measured = _geom_udf(F.when(~is_point, wkt))
+    measured = (_geom_valid_udf if validity else _geom_udf)(F.when(~is_point, wkt))
     return F.when(is_point, native).otherwise(measured)
 
 

@@ -312,7 +312,7 @@ def lau_degurba(lau: DataFrame, admin: DataFrame) -> DataFrame:
     df = lau.filter(F.col("cntr_code").isNotNull() & F.col("lau_id").isNotNull()
                     & F.col("year").isNotNull() & F.col("geom_wkt").isNotNull())
     df = latest_per_key(df, ["cntr_code", "lau_id", "year"], latest_load_order(), tiebreak=raw_cols)
-    df = df.withColumn("geom", ingest_geometry(F.col("geom_wkt"))).filter(F.col("geom.kind").isNotNull())
+    df = df.withColumn("geom", ingest_geometry(F.col("geom_wkt"), validity=True)).filter(F.col("geom.kind").isNotNull())
     df = df.select(
         F.concat(F.lit("LAU:"), F.col("cntr_code"), F.lit(":"), F.col("lau_id"), F.lit(":"), F.col("year"))
         .alias("feature_id"),

@@ -35,7 +35,7 @@ def nuts_regions(nuts: DataFrame) -> DataFrame:
                      & F.col("geom_wkt").isNotNull())
     df = latest_per_key(df, ["level", "cntr_code", "nuts_id", "year", "scale", "crs"], latest_load_order(),
                         tiebreak=raw_cols)
-    df = df.withColumn("geom", ingest_geometry(F.col("geom_wkt"))).filter(F.col("geom.kind").isNotNull())
+    df = df.withColumn("geom", ingest_geometry(F.col("geom_wkt"), validity=True)).filter(F.col("geom.kind").isNotNull())
     fid = F.concat(F.lit("NUTS:"), F.col("year"), F.lit(":"), F.col("scale"), F.lit(":"), F.col("crs"), F.lit(":"),
                    F.col("level").cast("string"), F.lit(":"), F.col("nuts_id"))
     return df.select(fid.alias("feature_id"), "nuts_id", "cntr_code", "name_latn", "levl_code", "level", "year",

@@ -25,7 +25,7 @@ def test_polygon_area_with_hole_and_centroid():
     # 0.01 x 0.01 degree at 47 N: about 1113 m x 759 m
     assert abs(a - 1113.2 * 758.9) / a < 0.01
     assert measure(holed)[2] < a
-    assert abs(ring_area_m2(outer[1][0][0]) - a) < 1e-6
+    assert abs(ring_area_m2(outer[1][0][0]) - a) / a < 1e-9
 
 
 def test_line_length_and_centroid():
@@ -39,3 +39,17 @@ def test_validity_flags_self_crossing():
     assert not is_valid(parse_wkt("POLYGON ((0 0, 1 1, 1 0, 0 1, 0 0))"))
     assert not is_valid(parse_wkt("POLYGON ((0 0, 1 0, 1 1, 0 1))"))
     assert np.isfinite(measure(parse_wkt("POLYGON ((0 0, 1 1, 1 0, 0 1, 0 0))"))[2])
+
+
+def test_small_building_area_matches_local_plane():
+    # a made-up 15 m2 footprint: the spherical area must not lose precision to cancellation
+    w = ("POLYGON ((6.1027418 47.3337623, 6.1027843 47.3338001, 6.1027636 47.3338234, "
+         "6.1027211 47.3337855, 6.1027418 47.3337623))")
+    ring = parse_wkt(w)[1][0][0]
+    r = 6371008.8
+    lat0 = np.radians(ring[:, 1].mean())
+    x = np.radians(ring[:, 0] - ring[0, 0]) * r * np.cos(lat0)
+    y = np.radians(ring[:, 1] - ring[0, 1]) * r
+    planar = abs(np.sum(x[:-1] * y[1:] - x[1:] * y[:-1])) / 2
+    assert abs(ring_area_m2(ring) - planar) / planar < 1e-6
+    assert abs(measure(parse_wkt(w))[2] - planar) / planar < 1e-6
