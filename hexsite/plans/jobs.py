@@ -244,11 +244,13 @@ def _neighbourhoods(m: SiteModel, params=SC.DEFAULT_PARAMS):
 
 
 def _scores(m: SiteModel, params=SC.DEFAULT_PARAMS):
-    return m._memo("scores_r7", lambda: SC.site_scores(_neighbourhoods(m, params), m.cells(7), params), True)
+    return m._memo("scores_r7", lambda: SC.site_scores(_neighbourhoods(m, params), m.cells(7), params), True,
+                   eager=True)
 
 
 def _shortlist(m: SiteModel, params=SC.DEFAULT_PARAMS):
-    return m._memo("shortlist_r7", lambda: SC.shortlist_cells(_scores(m, params), params.top_candidates), True)
+    return m._memo("shortlist_r7", lambda: SC.shortlist_cells(_scores(m, params), params.top_candidates), True,
+                   eager=True)
 
 
 def _stations(m: SiteModel):

@@ -1,13 +1,20 @@
-"""The site-ranking model: every entity, cell table and mart of one data folder, built lazily.
+"""The site-ranking model: every entity, cell table and mart of one data folder, built on demand.
 
 Each table is a DataFrame built on first use and reused by the tables that
-depend on it, so one Spark plan reads each raw table once.  ``persist=True``
-caches the shared intermediate tables (entities and cell dimensions) for
-runs that build many tables in one session.
+depend on it.  With ``persist=True`` the shared intermediate tables
+(entities with their parsed geometry, cell dimensions, population,
+neighbourhoods, scores) are persisted in memory and on disk, so the many
+plans that read them compute them once; a lost block is recomputed from its
+lineage.  Tables that several branches of one plan read at the same time
+(the scores and the shortlist) are materialised as soon as they are built,
+so the branches do not race to fill the same cache.  Whole builds cut the
+lineage by writing each table (``hexsite.plans.site_ranking``).
 """
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +26,22 @@ _CELL_SOURCES = ["ev_chargers", "poi_points", "poi_areas", "transit_points", "tr
                  "activity_places", "road_segments"]
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder (``spark.checkpoint.dir``), registered with the Spark context.
+
+    Only when the session names none (local runs and tests) is a fresh local
+    folder taken; on a cluster the setting must point at shared storage.
+    """
+    sc = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not folder:
+        folder = tempfile.mkdtemp(prefix="hexsite-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(folder)
+    return folder
+
+
 class SiteModel:
     """Lazy table graph over the raw tables under ``root``."""
 
@@ -31,11 +54,13 @@ class SiteModel:
     def raw(self, table: str) -> DataFrame:
         return read_raw(self.spark, self.root, table)
 
-    def _memo(self, name, build, shared=False):
+    def _memo(self, name, build, shared=False, eager=False):
         if name not in self._tables:
             df = build()
             if self.persist and shared:
                 df = df.persist(StorageLevel.MEMORY_AND_DISK)
+                if eager:
+                    df.count()
             self._tables[name] = df
         return self._tables[name]
 
