@@ -139,6 +139,33 @@ group by charging_availability_id, connector_type, date_trunc('hour', snapshot_t
 """
 
 
+# The latest valid status per station feed and connector type, with its count of distinct snapshots.
+LATEST_STATUS_SQL = """
+with valid as (
+  select * from ev_availability
+  where charging_availability_id is not null and snapshot_ts is not null and connector_type is not null
+    and (power_kw is null or power_kw >= 0)
+    and total >= 0 and available >= 0 and occupied >= 0 and reserved >= 0 and unknown >= 0
+    and out_of_service >= 0
+),
+snap as (
+  select *, row_number() over (partition by charging_availability_id, connector_type, snapshot_ts
+                               order by raw_avail_json, power_kw, total, available, occupied, reserved,
+                                        unknown, out_of_service) as rn
+  from valid
+),
+ranked as (
+  select *, count(*) over (partition by charging_availability_id, connector_type) as snapshots_cnt,
+         row_number() over (partition by charging_availability_id, connector_type
+                            order by snapshot_ts desc) as latest
+  from snap where rn = 1
+)
+select charging_availability_id, snapshot_ts, connector_type, power_kw, total, available, occupied, reserved,
+       unknown, out_of_service, cast(snapshots_cnt as bigint) as snapshots_cnt
+from ranked where latest = 1
+"""
+
+
 def station_availability_by_cell(stations: DataFrame, snapshots: DataFrame, res: int = 7) -> DataFrame:
     """Stations per (country, cell) with connector supply and average occupancy from the snapshot history.
 

@@ -178,3 +178,40 @@ select 'W' || osm_id as feature_id, osm_id, line_class, line_type, wkt_trim as g
        region_code_ as region_code, region_ as region, source_file, load_ts
 from ranked where rn = 1
 """
+
+
+def _check(name: str, predicate: str) -> str:
+    return (f"select '{name}' as check_name, cast(count(*) filter (where {predicate}) as bigint) as failures, "
+            f"'error' as sev from c")
+
+
+# The charger table's data tests: one row per check with its failure count and verdict.
+QUALITY_REPORT_EV_CHARGERS_SQL = f"""
+with c as ({EV_CHARGERS_SQL}),
+rows_ as (
+  select 'rowcount_gt_0' as check_name, cast(case when count(*) = 0 then 1 else 0 end as bigint) as failures,
+         'error' as sev from c
+  union all {_check('feature_id_not_null', 'feature_id is null')}
+  union all {_check('osm_id_not_null', 'osm_id is null')}
+  union all {_check('region_code_not_null', 'region_code is null')}
+  union all {_check('source_file_not_null', 'source_file is null')}
+  union all {_check('geom_wkt_not_null', 'geom_wkt_4326 is null')}
+  union all select 'feature_id_unique', cast(count(*) as bigint), 'error' from
+    (select feature_id from c where feature_id is not null group by feature_id having count(*) > 1)
+  union all select 'osm_id_unique', cast(count(*) as bigint), 'error' from
+    (select osm_id from c where osm_id is not null group by osm_id having count(*) > 1)
+  union all {_check('amenity_allowlist', "amenity is not null and amenity not in ('charging_station', "
+                    "'charging-station', 'device_charging_station', 'bicycle_parking', 'parking', 'construction', "
+                    "'proposed')")}
+  union all {_check('capacity_non_negative', 'capacity < 0')}
+  union all {_check('socket_type2_non_negative', 'socket_type2_cnt < 0')}
+  union all {_check('socket_chademo_non_negative', 'socket_chademo_cnt < 0')}
+  union all {_check('socket_type2_combo_non_negative', 'socket_type2_combo_cnt < 0')}
+  union all {_check('total_sockets_non_negative', 'total_sockets_cnt < 0')}
+  union all {_check('geom_wkt_not_empty', "geom_wkt_4326 is null or trim(geom_wkt_4326) = ''")}
+  union all {_check('geom_wkt_prefix_point', "geom_wkt_4326 is not null and not starts_with(upper(geom_wkt_4326), 'POINT')")}
+)
+select 'ev_chargers' as model_name, check_name, failures,
+       case when failures = 0 then 'pass' else sev end as status
+from rows_
+"""

@@ -45,3 +45,28 @@ def test_entity_matches_sql(spark, data_root, folder, name, sql, table):
         a = [_norm(x) for x in got[c]]
         b = [_norm(x) for x in want[c]]
         assert a == b, (c, [(x, y) for x, y in zip(a, b) if x != y][:3])
+
+
+def test_charger_quality_report_matches_sql(spark, data_root):
+    root = os.path.join(data_root, "sf0.01")
+    got = jobs.quality_report_ev_chargers(spark, root).toPandas().sort_values("check_name").reset_index(drop=True)
+    con = duckdb.connect()
+    con.execute(f"create view osm_charging as select * from '{os.path.join(root, 'osm_charging.parquet')}'")
+    want = con.execute(S.QUALITY_REPORT_EV_CHARGERS_SQL).df().sort_values("check_name").reset_index(drop=True)
+    assert got.check_name.tolist() == want.check_name.tolist()
+    assert got.failures.tolist() == want.failures.tolist() and got.status.tolist() == want.status.tolist()
+
+
+def test_latest_status_matches_sql(spark, data_root):
+    from hexsite.operators.availability import LATEST_STATUS_SQL, latest_status
+    from hexsite.sources.raw import read_raw
+
+    root = os.path.join(data_root, "odd")
+    key = ["charging_availability_id", "connector_type"]
+    got = latest_status(read_raw(spark, root, "ev_availability")).toPandas().sort_values(key).reset_index(drop=True)
+    con = duckdb.connect()
+    con.execute(f"create view ev_availability as select * from '{os.path.join(root, 'ev_availability.parquet')}'")
+    want = con.execute(LATEST_STATUS_SQL).df().sort_values(key).reset_index(drop=True)
+    assert len(got) == len(want)
+    for c in want.columns:
+        assert [_norm(x) for x in got[c]] == [_norm(x) for x in want[c]], c
