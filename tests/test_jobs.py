@@ -92,3 +92,21 @@ def test_shortlist_quota_and_order(spark):
     top = out.sort_values("macro_score", ascending=False)
     assert top.macro_score.min() >= df.filter("degurba in (1, 2, 3) and macro_score is not null").toPandas() \
         .groupby("degurba").macro_score.apply(lambda s: s.nlargest(17).min()).min()
+
+
+def test_whole_build_equals_single_jobs(spark, small):
+    import glob
+
+    from hexsite.plans.site_ranking import build_site_ranking
+    import tempfile
+
+    out = tempfile.mkdtemp(prefix="hexsite-build-")
+    built = build_site_ranking(spark, small, out).toPandas()
+    direct = jobs.candidate_roads_r7(spark, small).toPandas()
+    key = ["region_code", "region", "h3_r7", "road_feature_id"]
+    assert built.sort_values(key).reset_index(drop=True).equals(direct.sort_values(key).reset_index(drop=True))
+    # every table was written as a complete version
+    for name in ["ev_chargers", "road_segments", "h3_r7_cells", "site_scores_r7", "candidate_roads_r7"]:
+        assert glob.glob(os.path.join(out, name, "v=*", "_SUCCESS")), name
+    scores = spark.read.parquet(glob.glob(os.path.join(out, "site_scores_r7", "v=*"))[0]).count()
+    assert scores == jobs.site_scores_r7(spark, small).count()
