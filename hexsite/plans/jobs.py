@@ -485,14 +485,14 @@ def entity_load_audit(spark, root):
 def _refresh(spark, root, entity: str, keys):
     from hexsite.operators import entities as E
     from hexsite.sources.raw import raw_path
-    from hexsite.streaming.refresh import latest_version, refresh_latest, run_folder
+    from hexsite.streaming.refresh import read_buckets, refresh_latest, run_folder
 
     raw_table = ENTITY_SOURCES[entity]
     run = run_folder(spark, f"refresh-{entity}")
     target = f"{run}/table"
     refresh_latest(spark, raw_path(root, raw_table), raw_table, getattr(E, entity), keys, target,
                    f"{run}/checkpoint")
-    return latest_version(spark, target)
+    return read_buckets(spark, target)
 
 
 def refresh_ev_chargers_stream(spark, root):

@@ -68,8 +68,46 @@ def stream_source(spark: SparkSession, source: str, schema: T.StructType, max_fi
     return reader.parquet(source)
 
 
-def _write_version(df: DataFrame, target: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(os.path.join(target, f"v={batch_id:010d}"))
+def _write_version(df: DataFrame, target: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(os.path.join(target, f"v={batch_id:010d}"))
+
+
+BUCKET = "_bucket"
+
+
+def key_bucket(keys: Sequence[str], buckets: int):
+    """Bucket of a row by a hash of its key columns (NULLs hash too)."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets))
+
+
+def _bucket_paths(target: str, before: int | None = None, only=None) -> list[str]:
+    """Newest complete version folder of every bucket (older than ``before``)."""
+    chosen = {}
+    for v in _versions(target):
+        if before is not None and v >= before:
+            continue
+        folder = os.path.join(_local(target), f"v={v:010d}")
+        for name in os.listdir(folder):
+            if name.startswith(f"{BUCKET}="):
+                chosen[name[len(BUCKET) + 1:]] = os.path.join(target, f"v={v:010d}", name)
+    if only is not None:
+        wanted = {str(b) for b in only}
+        chosen = {b: p for b, p in chosen.items() if b in wanted}
+    return list(chosen.values())
+
+
+def read_buckets(spark: SparkSession, target: str, before: int | None = None, only=None) -> DataFrame | None:
+    """Current rows of a bucketed table: per bucket, its newest complete version."""
+    paths = _bucket_paths(target, before, only)
+    return spark.read.parquet(*paths) if paths else None
+
+
+def _touched(df: DataFrame) -> list:
+    """Bucket values present in a micro-batch (at most the number of buckets)."""
+    return [r[0] for r in df.select(BUCKET).distinct().collect()]
 
 
 def _orderable(df: DataFrame) -> list[str]:
@@ -79,21 +117,30 @@ def _orderable(df: DataFrame) -> list[str]:
 
 def refresh_latest(spark: SparkSession, source: str, raw_table: str, clean: Callable[[DataFrame], DataFrame],
                    keys: Sequence[str], target: str, checkpoint: str,
-                   max_files_per_trigger: int | None = None):
+                   max_files_per_trigger: int | None = None, buckets: int = 64):
     """Fold newly arriving raw files into an entity table with the entity's own latest-load rule.
 
     ``clean`` is the batch entity job; after every micro-batch the target
-    equals ``clean`` over all raw rows seen so far.
+    equals ``clean`` over all raw rows seen so far.  The table is split into
+    ``buckets`` by a hash of the key, and a micro-batch rewrites only the
+    buckets its rows fall in, so its cost follows the batch, not the table.
     """
     stream = stream_source(spark, source, RAW_SCHEMAS[raw_table], max_files_per_trigger)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        new = clean(batch)
-        current = latest_version(spark, target, before=batch_id)
-        rows = new if current is None else current.select(*new.columns).unionByName(new)
+        new = clean(batch).withColumn(BUCKET, key_bucket(keys, buckets)).cache()
+        touched = _touched(new)
+        if not touched:
+            new.unpersist()
+            return
+        current = read_buckets(spark, target, before=batch_id, only=touched)
+        rows = new.drop(BUCKET)
+        if current is not None:
+            rows = current.select(*rows.columns).unionByName(rows)
         merged = latest_per_key(rows, keys, latest_load_order(),
-                                tiebreak=[c for c in _orderable(new) if c not in keys])
-        _write_version(merged, target, batch_id)
+                                tiebreak=[c for c in _orderable(rows) if c not in keys])
+        _write_version(merged.withColumn(BUCKET, key_bucket(keys, buckets)), target, batch_id, [BUCKET])
+        new.unpersist()
 
     query = (stream.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -101,12 +148,19 @@ def refresh_latest(spark: SparkSession, source: str, raw_table: str, clean: Call
     return query
 
 
-def _fact_increments(spark: SparkSession, facts: str, before: int) -> DataFrame | None:
-    """Current snapshot facts: all increments older than ``before``, smallest raw JSON per key."""
-    ids = [v for v in _versions(facts) if v < before]
-    if not ids:
+def _fact_increments(spark: SparkSession, facts: str, before: int, dates: Sequence[str]) -> DataFrame | None:
+    """Stored snapshot facts of the given snapshot dates: every increment older than ``before``,
+    smallest raw JSON per key."""
+    paths = []
+    wanted = {f"snapshot_date={d}" for d in dates}
+    for v in _versions(facts):
+        if v >= before:
+            continue
+        folder = os.path.join(_local(facts), f"v={v:010d}")
+        paths += [os.path.join(facts, f"v={v:010d}", n) for n in os.listdir(folder) if n in wanted]
+    if not paths:
         return None
-    parts = spark.read.parquet(*[os.path.join(facts, f"v={v:010d}") for v in ids])
+    parts = spark.read.parquet(*paths)
     rest = ["raw_avail_json", "power_kw", *AV.COUNT_COLUMNS]
     m = parts.groupBy(*AV.AVAIL_KEY).agg(F.min(F.struct(*[F.col(c) for c in rest])).alias("_r"))
     return m.select(*AV.AVAIL_KEY, *[F.col(f"_r.{c}").alias(c) for c in rest])
@@ -115,13 +169,16 @@ def _fact_increments(spark: SparkSession, facts: str, before: int) -> DataFrame
 _STATUS_REST = ["snapshot_ts", "raw_avail_json", "power_kw", *AV.COUNT_COLUMNS]
 _FEED = ["charging_availability_id", "connector_type"]
 _HOUR = [*_FEED, "hour_start"]
+_HOUR_SUMS = ["snapshots_cnt", "total_sum", "available_sum", "occupied_sum", "out_of_service_sum",
+              "available_snapshots"]
 
 
 def _status_rows(df: DataFrame, n: str | None) -> DataFrame:
     cnt = F.col(n) if n else F.lit(0).cast("bigint")
+    micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', snapshot_ts)")
     return df.select(*_FEED, F.struct(*[F.col(c) for c in _STATUS_REST]).alias("_r"),
-                     F.struct((-F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', snapshot_ts)")).alias("t"), F.col("raw_avail_json").alias("j"))
-                     .alias("_o"), cnt.alias("_n"))
+                     F.struct((-micros).alias("t"), F.col("raw_avail_json").alias("j")).alias("_o"),
+                     cnt.alias("_n"))
 
 
 def _hour_delta(df: DataFrame, sign: int, counted: bool) -> DataFrame:
@@ -133,64 +190,78 @@ def _hour_delta(df: DataFrame, sign: int, counted: bool) -> DataFrame:
 
 
 def refresh_availability(spark: SparkSession, source: str, state: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None):
+                         max_files_per_trigger: int | None = None, buckets: int = 64):
     """Keep snapshot facts, the latest status per feed and hourly occupancy current from the stream.
 
     Each micro-batch stores only its new facts (new keys, or a smaller raw
-    JSON for a known key) as an increment; status and hourly tables are
-    merged with signed deltas, so every table equals the batch jobs over all
-    rows seen so far, whatever the arrival order, late rows and replays.
+    JSON for a known key) as an increment partitioned by snapshot date, and
+    reads back only the dates it touches.  The status table is bucketed by
+    feed and the hourly table by day; a batch rewrites only the buckets and
+    days it changes, merging signed deltas, so every table equals the batch
+    jobs over all rows seen so far, whatever the arrival order, late rows
+    and replays.
     """
     stream = stream_source(spark, source, RAW_SCHEMAS["ev_availability"], max_files_per_trigger)
     facts, status, hourly = (os.path.join(state, n) for n in ("facts", "latest_status", "hourly_occupancy"))
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        fresh = AV.distinct_snapshots(batch)
-        old = _fact_increments(spark, facts, batch_id)
+        fresh = AV.distinct_snapshots(batch).withColumn("snapshot_date", F.to_date("snapshot_ts").cast("string"))
+        fresh = fresh.cache()
+        dates = [r[0] for r in fresh.select("snapshot_date").distinct().collect()]
+        if not dates:
+            fresh.unpersist()
+            return
+        old = _fact_increments(spark, facts, batch_id, dates)
+        fcols = [c for c in fresh.columns if c != "snapshot_date"]
         if old is None:
-            added, replaced_old, replaced_new = fresh, None, None
+            added, replaced_new, replaced_old = fresh.select(*fcols), None, None
         else:
-            o = old.select(*AV.AVAIL_KEY, *[F.col(c).alias(f"_old_{c}") for c in ["raw_avail_json", "power_kw",
-                                                                                    *AV.COUNT_COLUMNS]])
-            j = fresh.join(o, AV.AVAIL_KEY, "left")
-            added = j.filter(F.col("_old_raw_avail_json").isNull() & F.col("_old_total").isNull()).select(*fresh.columns)
+            o = old.select(*AV.AVAIL_KEY, *[F.col(c).alias(f"_old_{c}") for c in
+                                            ["raw_avail_json", "power_kw", *AV.COUNT_COLUMNS]])
+            j = fresh.select(*fcols).join(o, AV.AVAIL_KEY, "left")
+            added = j.filter(F.col("_old_total").isNull()).select(*fcols)
             rep = j.filter(F.col("_old_total").isNotNull() & (F.col("raw_avail_json") < F.col("_old_raw_avail_json")))
-            replaced_new = rep.select(*fresh.columns)
+            replaced_new = rep.select(*fcols)
             replaced_old = rep.select(*AV.AVAIL_KEY, *[F.col(f"_old_{c}").alias(c) for c in
                                                        ["raw_avail_json", "power_kw", *AV.COUNT_COLUMNS]])
         changes = added if replaced_new is None else added.unionByName(replaced_new)
         changes = changes.cache()
-        _write_version(changes, facts, batch_id)
+        _write_version(changes.withColumn("snapshot_date", F.to_date("snapshot_ts").cast("string")), facts,
+                       batch_id, ["snapshot_date"])
+
         # latest status: newest instant, then smallest raw JSON; counts grow by new keys only
         cand = _status_rows(added.groupBy(*_FEED, *_STATUS_REST).agg(F.count(F.lit(1)).alias("_c")), "_c")
         if replaced_new is not None:
             cand = cand.unionByName(_status_rows(replaced_new, None))
-        prev = latest_version(spark, status, before=batch_id)
+        cand = cand.withColumn(BUCKET, key_bucket(_FEED, buckets)).cache()
+        touched = _touched(cand)
+        prev = read_buckets(spark, status, before=batch_id, only=touched)
         if prev is not None:
-            cand = cand.unionByName(_status_rows(prev, "snapshots_cnt"))
+            cand = cand.unionByName(_status_rows(prev, "snapshots_cnt").withColumn(BUCKET, key_bucket(_FEED, buckets)))
         st = cand.groupBy(*_FEED).agg(F.min_by("_r", "_o").alias("_r"), F.sum("_n").alias("_n"))
-        _write_version(st.select("charging_availability_id", F.col("_r.snapshot_ts").alias("snapshot_ts"),
-                                 "connector_type", *[F.col(f"_r.{c}").alias(c) for c in _STATUS_REST[1:]],
-                                 F.col("_n").cast("bigint").alias("snapshots_cnt")), status, batch_id)
-        # hourly occupancy: add new snapshots, swap replaced ones
+        st = st.select("charging_availability_id", F.col("_r.snapshot_ts").alias("snapshot_ts"), "connector_type",
+                       *[F.col(f"_r.{c}").alias(c) for c in _STATUS_REST[1:]],
+                       F.col("_n").cast("bigint").alias("snapshots_cnt"))
+        _write_version(st.withColumn(BUCKET, key_bucket(_FEED, buckets)), status, batch_id, [BUCKET])
+
+        # hourly occupancy: add new snapshots, swap replaced ones; rewrite only the days touched
         delta = _hour_delta(added, 1, True)
         if replaced_new is not None:
             delta = delta.unionByName(_hour_delta(replaced_new, 1, False)).unionByName(
                 _hour_delta(replaced_old, -1, False))
-        prev_h = latest_version(spark, hourly, before=batch_id)
+        day = F.to_date("hour_start").cast("string")
+        delta = delta.withColumn(BUCKET, day).cache()
+        days = _touched(delta)
+        prev_h = read_buckets(spark, hourly, before=batch_id, only=days)
         if prev_h is not None:
-            delta = delta.unionByName(prev_h.select(*_HOUR, "snapshots_cnt", "total_sum", "available_sum",
-                                                    "occupied_sum", "out_of_service_sum", "available_snapshots"))
-        h = delta.groupBy(*_HOUR).agg(*[F.sum(c).cast("bigint").alias(c) for c in
-                                        ["snapshots_cnt", "total_sum", "available_sum", "occupied_sum",
-                                         "out_of_service_sum", "available_snapshots"]])
-        _write_version(h.select(*_HOUR, "snapshots_cnt", "total_sum", "available_sum", "occupied_sum",
-                                "out_of_service_sum",
-                                F.when(F.col("total_sum") != 0, F.col("occupied_sum") / F.col("total_sum"))
-                                .alias("occupancy_ratio"),
-                                (F.col("available_snapshots") > 0).alias("any_available"), "available_snapshots"),
-                       hourly, batch_id)
-        changes.unpersist()
+            delta = delta.unionByName(prev_h.select(*_HOUR, *_HOUR_SUMS).withColumn(BUCKET, day))
+        h = delta.groupBy(*_HOUR).agg(*[F.sum(c).cast("bigint").alias(c) for c in _HOUR_SUMS])
+        h = h.select(*_HOUR, *_HOUR_SUMS[:-1],
+                     F.when(F.col("total_sum") != 0, F.col("occupied_sum") / F.col("total_sum")).alias("occupancy_ratio"),
+                     (F.col("available_snapshots") > 0).alias("any_available"), "available_snapshots")
+        _write_version(h.withColumn(BUCKET, day), hourly, batch_id, [BUCKET])
+        for df in (fresh, changes, cand, delta):
+            df.unpersist()
 
     query = (stream.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -200,12 +271,12 @@ def refresh_availability(spark: SparkSession, source: str, state: str, checkpoin
 
 def read_latest_status(spark: SparkSession, state: str) -> DataFrame:
     """The latest-status table of an availability state folder (raw JSON dropped)."""
-    return latest_version(spark, os.path.join(state, "latest_status")).drop("raw_avail_json")
+    return read_buckets(spark, os.path.join(state, "latest_status")).drop("raw_avail_json")
 
 
 def read_hourly_occupancy(spark: SparkSession, state: str) -> DataFrame:
     """The hourly-occupancy table of an availability state folder."""
-    return latest_version(spark, os.path.join(state, "hourly_occupancy")).drop("available_snapshots")
+    return read_buckets(spark, os.path.join(state, "hourly_occupancy")).drop("available_snapshots")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hexsite.operators import entities as E
 from hexsite.sources.raw import read_raw
-from hexsite.streaming.refresh import latest_version, refresh_latest
+from hexsite.streaming.refresh import read_buckets, refresh_latest
 
 
 def _split(spark, small, table, folder, order):
@@ -40,12 +40,12 @@ def test_refresh_equals_batch_with_out_of_order_and_replayed_files(spark, small)
                 os.link(os.path.join(src, f), os.path.join(incoming, f"{n:03d}-{f}"))
     target, ckpt = os.path.join(work, "table"), os.path.join(work, "ckpt")
     refresh_latest(spark, incoming, "osm_charging", E.ev_chargers, ["osm_id"], target, ckpt, max_files_per_trigger=1)
-    got = _as_sorted(latest_version(spark, target), "osm_id")
+    got = _as_sorted(read_buckets(spark, target), "osm_id")
     want = _as_sorted(E.ev_chargers(read_raw(spark, small, "osm_charging")), "osm_id")
     pd.testing.assert_frame_equal(got[want.columns], want, check_dtype=False)
     # a restart with nothing new changes nothing
     refresh_latest(spark, incoming, "osm_charging", E.ev_chargers, ["osm_id"], target, ckpt, max_files_per_trigger=1)
-    pd.testing.assert_frame_equal(_as_sorted(latest_version(spark, target), "osm_id")[want.columns], want,
+    pd.testing.assert_frame_equal(_as_sorted(read_buckets(spark, target), "osm_id")[want.columns], want,
                                   check_dtype=False)
 
 
