@@ -54,3 +54,40 @@ def is_yes(text: Column) -> Column:
 def null_if_missing(x: Column, missing: int = -9999) -> Column:
     """The census marker for a missing count becomes NULL."""
     return F.when(x == missing, F.lit(None)).otherwise(x)
+
+
+def classify_by_priority(tags: Column, keys, use_columns: bool = False) -> tuple[Column, Column]:
+    """(class, value) of the first key in ``keys`` that has a value; an empty string counts as a value.
+
+    With ``use_columns`` a key's own column beats its tag.
+    """
+    from pyspark.sql.functions import col
+
+    cls, val = F.lit(None).cast("string"), F.lit(None).cast("string")
+    for key in reversed(list(keys)):
+        v = F.coalesce(col(key), tag(tags, key)) if use_columns else tag(tags, key)
+        cls = F.when(v.isNotNull(), F.lit(key)).otherwise(cls)
+        val = F.when(v.isNotNull(), v).otherwise(val)
+    return cls, val
+
+
+def clamp(x: Column, lo, hi) -> Column:
+    """``x`` limited to [lo, hi]; NULL stays NULL."""
+    return F.when(x.isNotNull(), F.least(F.lit(hi), F.greatest(F.lit(lo), x)))
+
+
+def clean_columns(df, spec: dict):
+    """Apply cleaning rules column by column.
+
+    ``spec`` maps a column to one of ``"whole"`` (text to whole number),
+    ``"missing"`` (-9999 to NULL), ``"blank"`` (trim, blank to NULL),
+    ``"flag"`` (yes/true/1 and no/false/0 to boolean), ``"clamp01"``, or
+    ``("clamp", lo, hi)``.
+    """
+    rules = {"whole": lambda c: whole_number(c), "missing": null_if_missing, "blank": trim_blank_to_null,
+             "flag": yes_no, "clamp01": lambda c: clamp(c, 0.0, 1.0)}
+    out = {}
+    for name, rule in spec.items():
+        c = F.col(name)
+        out[name] = clamp(c, rule[1], rule[2]) if isinstance(rule, tuple) else rules[rule](c)
+    return df.withColumns(out)

@@ -13,31 +13,11 @@ from pyspark.sql import functions as F
 
 from hexsite.functions.dedup import latest_load_order, latest_per_key
 from hexsite.functions.geometry import ingest_geometry, polygon_contains
-from hexsite.functions.tags import (blank_to_null, is_yes, null_if_missing, parse_tags, tag,
+from hexsite.functions.tags import (blank_to_null, classify_by_priority, is_yes, null_if_missing, parse_tags, tag,
                                     trim_blank_to_null, whole_number, yes_no)
 from hexsite.operators.spatial import point_in_polygon_join
 
 
-def _first_present(tags: Column, keys) -> tuple[Column, Column]:
-    """(class, value) of the first key with a value (an empty string counts)."""
-    cls, val = F.lit(None).cast("string"), F.lit(None).cast("string")
-    for key in reversed(keys):
-        v = tag(tags, key)
-        cls = F.when(v.isNotNull(), F.lit(key)).otherwise(cls)
-        val = F.when(v.isNotNull(), v).otherwise(val)
-    return cls, val
-
-
-def _first_by_column_then_tag(tags: Column, keys) -> tuple[Column, Column]:
-    """As ``_first_present`` but a key's own column beats its tag."""
-    cls, val = F.lit(None).cast("string"), F.lit(None).cast("string")
-    for key in reversed(keys):
-        v = F.coalesce(F.col(key), tag(tags, key))
-        cls = F.when(v.isNotNull(), F.lit(key)).otherwise(cls)
-        val = F.when(v.isNotNull(), v).otherwise(val)
-    return cls, val
-
-
 def prepare_osm(raw: DataFrame) -> DataFrame:
     """Add parsed ``tags``, the readable geometry ``geom`` and the region columns; keep raw columns."""
     return (raw
@@ -130,7 +110,7 @@ def poi_points(raw: DataFrame, keep_geometry: bool = False) -> DataFrame:
     """Point POIs: class by tag priority, lower-cased type, address; latest per region and node."""
     raw_cols = raw.columns
     df = prepare_osm(raw)
-    cls, val = _first_present(F.col("tags"), POI_POINT_CLASSES)
+    cls, val = classify_by_priority(F.col("tags"), POI_POINT_CLASSES)
     df = df.withColumn("poi_class", cls).withColumn("poi_type", F.lower(val))
     df = df.filter(F.col("osm_id").isNotNull() & F.col("geom.kind").isNotNull()
                    & F.col("poi_class").isNotNull() & F.col("region").isNotNull())
@@ -158,7 +138,7 @@ def poi_areas(raw: DataFrame, keep_geometry: bool = False) -> DataFrame:
     df = prepare_osm(raw)
     fid = F.when(F.col("osm_id").isNotNull() & (F.col("osm_id") != ""), F.col("osm_id")) \
         .otherwise(F.concat(F.lit("W"), F.col("osm_way_id")))
-    cls, val = _first_by_column_then_tag(F.col("tags"), POI_AREA_CLASSES)
+    cls, val = classify_by_priority(F.col("tags"), POI_AREA_CLASSES, use_columns=True)
     df = df.withColumn("feature_id", fid).withColumn("poi_class", cls).withColumn("poi_type", val)
     df = df.filter(F.col("feature_id").isNotNull() & F.col("poi_class").isNotNull()
                    & F.col("geom.kind").isNotNull() & (F.trim(F.col("region_code")) != ""))
@@ -205,7 +185,7 @@ def transit_lines(raw: DataFrame, keep_geometry: bool = False) -> DataFrame:
     """Rail, water and aerial lines classed by the first of railway, waterway, aerialway; latest per way."""
     raw_cols = raw.columns
     df = prepare_osm(raw)
-    cls, val = _first_by_column_then_tag(F.col("tags"), ["railway", "waterway", "aerialway"])
+    cls, val = classify_by_priority(F.col("tags"), ["railway", "waterway", "aerialway"], use_columns=True)
     df = df.withColumn("line_class", cls).withColumn("line_type", val)
     df = df.filter(F.col("osm_id").isNotNull() & F.col("geom.kind").isNotNull() & F.col("line_class").isNotNull())
     df = _dedup(df, ["osm_id"], raw_cols)
@@ -227,7 +207,7 @@ def activity_places(raw: DataFrame, keep_geometry: bool = False) -> DataFrame:
     df = df.withColumn("osm_id", osm_id).withColumn("osm_way_id", way_id)
     fid = F.coalesce(F.concat(F.lit("N"), F.col("osm_id")), F.concat(F.lit("W"), F.col("osm_way_id")))
     t = F.col("tags")
-    cls, val = _first_by_column_then_tag(t, ACTIVITY_CLASSES)
+    cls, val = classify_by_priority(t, ACTIVITY_CLASSES, use_columns=True)
     df = (df.withColumn("feature_id", fid).withColumn("activity_class", cls)
           .withColumn("activity_type_lc", F.lower(val)))
     df = df.filter(F.col("feature_id").isNotNull() & F.col("activity_class").isNotNull()

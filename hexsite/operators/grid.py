@@ -49,3 +49,15 @@ def per_km2(x, area="cell_area_m2"):
 
 def share_of(x, total):
     return F.try_divide(x.cast("double"), F.when(total != 0, total.cast("double")))
+
+
+def expand_disk(df: DataFrame, res: int, k_col: str = "k", out: str = "disk_cell") -> DataFrame:
+    """One row per cell within ``k`` grid steps of each row's cell (centre included; ``k`` may vary by row)."""
+    from hexsite.functions.cells import grid_disk
+
+    return df.withColumn(out, F.explode(grid_disk(F.col(cell_col(res)), F.col(k_col), res)))
+
+
+def expected_cells(k):
+    """Cells in a full disk of radius ``k``: 1 + 3k(k+1)."""
+    return F.lit(1) + F.lit(3) * k * (k + F.lit(1))

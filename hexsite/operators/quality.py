@@ -39,6 +39,71 @@ def check_expression(df: DataFrame, predicate: Column) -> DataFrame:
     return df.filter(~F.coalesce(predicate, F.lit(True)))
 
 
+def check_non_negative(df: DataFrame, col: str) -> DataFrame:
+    """Rows with a negative value (NULL passes)."""
+    return df.filter(fails_non_negative(F.col(col)))
+
+
+def check_positive(df: DataFrame, col: str, allow_null: bool = False) -> DataFrame:
+    """Rows with a value <= 0; NULL fails unless ``allow_null``."""
+    c = F.col(col)
+    return df.filter((c <= 0) | (c.isNull() if not allow_null else F.lit(False)))
+
+
+def check_between(df: DataFrame, col: str, lo, hi) -> DataFrame:
+    """Rows outside the inclusive range (NULL passes)."""
+    return df.filter(fails_between(F.col(col), lo, hi))
+
+
+def check_values(df: DataFrame, col: str, values) -> DataFrame:
+    """Rows whose value is not in the list (NULL passes)."""
+    return df.filter(fails_values(F.col(col), values))
+
+
+def check_any_present(df: DataFrame, cols) -> DataFrame:
+    """Rows where every one of ``cols`` is NULL."""
+    return df.filter(F.coalesce(*[F.col(c) for c in cols]).isNull())
+
+
+def check_not_blank(df: DataFrame, col: str) -> DataFrame:
+    """Rows whose text is NULL or blank."""
+    return df.filter(fails_blank(F.col(col)))
+
+
+def check_prefix(df: DataFrame, col: str, prefixes, allow_null: bool = True) -> DataFrame:
+    """Rows whose text starts with none of ``prefixes`` (case ignored); NULL passes when ``allow_null``."""
+    return df.filter(fails_prefix(F.col(col), prefixes, null_fails=not allow_null))
+
+
+def check_geometry_kind(df: DataFrame, col: str, kinds) -> DataFrame:
+    """Rows whose geometry is unreadable or of another kind (e.g. POINT, or POLYGON and MULTIPOLYGON)."""
+    from hexsite.functions.geometry import ingest_geometry
+
+    kind = ingest_geometry(F.col(col)).getField("kind")
+    return df.filter(~F.coalesce(kind.isin(*[k.upper() for k in kinds]), F.lit(False)))
+
+
+def check_cell_id(df: DataFrame, col: str) -> DataFrame:
+    """Rows whose cell id is NULL or not a valid H3 cell."""
+    return df.filter(fails_cell_id(F.col(col)))
+
+
+def check_cell_wkt(df: DataFrame, polygon: str = "cell_wkt_4326", centre: str = "cell_center_wkt_4326") -> DataFrame:
+    """Rows whose centre is not a readable point (NULL passes) or whose outline is not a readable polygon."""
+    from hexsite.functions.geometry import ingest_geometry
+
+    pk = ingest_geometry(F.col(polygon)).getField("kind")
+    ck = ingest_geometry(F.col(centre)).getField("kind")
+    bad_poly = ~F.coalesce(pk.isin("POLYGON", "MULTIPOLYGON"), F.lit(False))
+    bad_centre = F.col(centre).isNotNull() & ~F.coalesce(ck == "POINT", F.lit(False))
+    return df.filter(bad_poly | bad_centre)
+
+
+def check_distinct_limit(df: DataFrame, keys, col: str, n: int) -> DataFrame:
+    """Groups with more than ``n`` distinct values of ``col``, with their count ``distinct_cnt``."""
+    return df.groupBy(*keys).agg(F.count_distinct(col).alias("distinct_cnt")).filter(F.col("distinct_cnt") > n)
+
+
 def fails_non_negative(c: Column) -> Column:
     return F.coalesce(c < 0, F.lit(False))
 
