@@ -13,8 +13,6 @@ lineage by writing each table (``hexsite.plans.site_ranking``).
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,22 +24,6 @@ _CELL_SOURCES = ["ev_chargers", "poi_points", "poi_areas", "transit_points", "tr
                  "activity_places", "road_segments"]
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder (``spark.checkpoint.dir``), registered with the Spark context.
-
-    Only when the session names none (local runs and tests) is a fresh local
-    folder taken; on a cluster the setting must point at shared storage.
-    """
-    sc = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = tempfile.mkdtemp(prefix="hexsite-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(folder)
-    return folder
-
-
 class SiteModel:
     """Lazy table graph over the raw tables under ``root``."""
 

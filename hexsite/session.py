@@ -25,8 +25,26 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
                .config("spark.driver.memory", os.environ.get("HEXSITE_DRIVER_MEMORY", "8g")))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="hexsite-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-        spark.sparkContext.setCheckpointDir(folder)
+    checkpoint_root(spark)
     return spark
+
+
+_LOCAL_ROOTS: dict = {}
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and job state: the session's ``spark.checkpoint.dir``.
+
+    Only a session that names none (a local run or a test) gets a fresh
+    local folder, registered as the context's checkpoint folder.
+    """
+    sc = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not folder:
+        folder = _LOCAL_ROOTS.get(sc.applicationId)
+        if folder is None:
+            folder = tempfile.mkdtemp(prefix="hexsite-ckpt-")
+            _LOCAL_ROOTS[sc.applicationId] = folder
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(folder)
+    return folder

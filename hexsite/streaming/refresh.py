@@ -281,7 +281,7 @@ def read_hourly_occupancy(spark: SparkSession, state: str) -> DataFrame:
 
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run under the session's ``spark.checkpoint.dir``."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise ValueError("spark.checkpoint.dir must name a shared folder for streaming state")
+    from hexsite.session import checkpoint_root
+
+    base = checkpoint_root(spark)
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
