@@ -215,3 +215,125 @@ select 'ev_chargers' as model_name, check_name, failures,
        case when failures = 0 then 'pass' else sev end as status
 from rows_
 """
+
+
+# Administrative areas (all columns but the parsed tag map): latest readable row per area.
+ADMIN_AREAS_SQL = f"""
+with src as ({_prepared('osm_admin')}),
+ranked as (
+  select *, {_latest('osm_id', 'name nulls first, admin_level nulls first, boundary nulls first, type nulls first, '
+                     'other_tags nulls first, geom_wkt nulls first, country nulls first, region nulls first')}
+  from src where osm_id is not null and readable
+)
+select 'A' || osm_id as feature_id, osm_id, nullif(name, '') as name, {_tag('name:en')} as name_en,
+       try_cast(admin_level as integer) as admin_level, boundary, {_whole(_tag('population'), 'bigint')} as population,
+       try_strptime({_tag('population:date')}, '%Y-%m-%d')::date as population_date, type,
+       other_tags as other_tags_raw, wkt_trim as geom_wkt_4326, region_code_ as region_code, region_ as region,
+       source_file, load_ts
+from ranked where rn = 1
+"""
+
+_POI_CLASSES = ["amenity", "shop", "tourism", "leisure", "office", "craft", "man_made", "emergency",
+                "public_transport", "railway", "highway", "place"]
+
+
+def _first_tag(keys) -> tuple[str, str]:
+    cls = "case " + " ".join(f"when {_tag(k)} is not null then '{k}'" for k in keys) + " end"
+    val = "coalesce(" + ", ".join(_tag(k) for k in keys) + ")"
+    return cls, val
+
+
+def _first_column_or_tag(keys) -> tuple[str, str]:
+    cls = "case " + " ".join(f"when coalesce({k}, {_tag(k)}) is not null then '{k}'" for k in keys) + " end"
+    val = "coalesce(" + ", ".join(f"{k}, {_tag(k)}" for k in keys) + ")"
+    return cls, val
+
+
+_PC, _PV = _first_tag(_POI_CLASSES)
+# Point POIs (all columns but the parsed tag map): class by tag priority; latest per region and node.
+POI_POINTS_SQL = f"""
+with src as ({_prepared('osm_poi_points')}),
+c as (select *, {_PC} as poi_class, lower({_PV}) as poi_type from src),
+ranked as (
+  select *, {_latest('region_code_, region_, osm_id', 'name nulls first, other_tags nulls first, '
+                     'geom_wkt nulls first, country nulls first, region nulls first')}
+  from c where osm_id is not null and readable and poi_class is not null and region_ is not null
+)
+select 'N' || osm_id as feature_id, osm_id, nullif(name, '') as name, poi_class, poi_type,
+       {_tag('addr:housenumber')} as addr_housenumber, {_tag('addr:street')} as addr_street,
+       {_tag('addr:postcode')} as addr_postcode, coalesce({_tag('addr:city')}, {_tag('addr:place')}) as addr_city_or_place,
+       other_tags as other_tags_raw, wkt_trim as geom_wkt_4326, region_code_ as region_code, region_ as region,
+       source_file, load_ts
+from ranked where rn = 1
+"""
+
+_AC, _AV = _first_column_or_tag(["amenity", "shop", "tourism", "office", "leisure", "sport", "building", "landuse"])
+# POI polygons (all columns but the tag map and the area): class by priority; latest per country and feature.
+POI_AREAS_SQL = f"""
+with src as ({_prepared('osm_poi_polygons')}),
+c as (
+  select *, case when osm_id is not null and osm_id <> '' then osm_id else 'W' || osm_way_id end as feature_id,
+         {_AC} as poi_class, {_AV} as poi_type
+  from src
+),
+ranked as (
+  select *, {_latest('region_code_, feature_id', 'osm_id nulls first, osm_way_id nulls first, name nulls first, '
+                     'amenity nulls first, shop nulls first, tourism nulls first, office nulls first, '
+                     'leisure nulls first, sport nulls first, building nulls first, landuse nulls first, '
+                     'other_tags nulls first, geom_wkt nulls first, country nulls first, region nulls first')}
+  from c where feature_id is not null and poi_class is not null and readable and trim(region_code_) <> ''
+)
+select feature_id, osm_id, osm_way_id, nullif(name, '') as name, poi_class, poi_type, other_tags as other_tags_raw,
+       wkt_trim as geom_wkt_4326, region_code_ as region_code, region_ as region, source_file, load_ts
+from ranked where rn = 1
+"""
+
+_BC, _BV = _first_column_or_tag(["amenity", "shop", "office", "tourism", "leisure", "sport", "craft", "building"])
+# Buildings and activity places (all columns but the tag map): class by priority; latest per region and feature.
+ACTIVITY_PLACES_SQL = f"""
+with src as ({_prepared('osm_buildings')}),
+ids as (
+  select * replace (nullif(trim(osm_id), '') as osm_id, nullif(trim(osm_way_id), '') as osm_way_id) from src
+),
+c as (
+  select *, coalesce('N' || osm_id, 'W' || osm_way_id) as feature_id, {_BC} as activity_class,
+         lower({_BV}) as activity_type_lc
+  from ids
+),
+ranked as (
+  select *, {_latest('region_code_, region_, feature_id', 'osm_id nulls first, osm_way_id nulls first, '
+                     'name nulls first, amenity nulls first, shop nulls first, office nulls first, '
+                     'tourism nulls first, leisure nulls first, sport nulls first, craft nulls first, '
+                     'building nulls first, other_tags nulls first, geom_wkt nulls first, country nulls first, '
+                     'region nulls first')}
+  from c where feature_id is not null and activity_class is not null and readable
+    and trim(region_code_) <> '' and region_ is not null
+)
+select feature_id, osm_id, osm_way_id, nullif(name, '') as name, {_tag('name:en')} as name_en, activity_class,
+       activity_type_lc, lower(coalesce(building, {_tag('building')})) as building_type,
+       greatest(1, coalesce({_whole(_tag('building:levels'))}, 1)) as building_levels,
+       coalesce({_tag('operator')}, {_tag('network')}, {_tag('brand')}) as operator_name,
+       {_tag('opening_hours')} as opening_hours, other_tags as other_tags_raw, wkt_trim as geom_wkt_4326,
+       region_code_ as region_code, region_ as region, source_file, load_ts
+from ranked where rn = 1
+"""
+
+_RAW_ENTITY = [("osm_admin", ADMIN_AREAS_SQL), ("osm_charging", EV_CHARGERS_SQL), ("osm_poi_points", POI_POINTS_SQL),
+               ("osm_poi_polygons", POI_AREAS_SQL), ("osm_pt_points", TRANSIT_POINTS_SQL),
+               ("osm_pt_lines", TRANSIT_LINES_SQL), ("osm_roads", ROAD_SEGMENTS_SQL),
+               ("osm_buildings", ACTIVITY_PLACES_SQL)]
+
+
+def _audit_part(table: str, entity_sql: str) -> str:
+    return f"""select '{table}' as raw_table, cast(count(*) as bigint) as raw_rows,
+       cast(count(*) filter (where not readable) as bigint) as bad_wkt_rows,
+       cast(count(*) filter (where other_tags is not null and trim(other_tags) <> '' and tj is null) as bigint)
+         as bad_tags_rows,
+       cast(count(distinct source_file) as bigint) as distinct_loads,
+       (select cast(count(*) as bigint) from ({entity_sql})) as entity_rows,
+       max(load_ts) as latest_load_ts
+from ({_prepared(table)})"""
+
+
+# Per raw map table: rows, unreadable geometry, unreadable tags, loads, entity rows and latest load.
+ENTITY_LOAD_AUDIT_SQL = "\nunion all\n".join(_audit_part(t, q) for t, q in _RAW_ENTITY)

@@ -1,5 +1,6 @@
 """The point and line cleaning jobs against their SQL statement, on the small and the odd tables."""
 
+import datetime as dt
 import os
 
 import duckdb
@@ -23,6 +24,8 @@ def _norm(v):
         v = v.item()
     if isinstance(v, (pd.Timestamp,)):
         return v.to_pydatetime()
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     try:
         return float(v) if not isinstance(v, (bool, str)) else v
     except (TypeError, ValueError):
@@ -70,3 +73,37 @@ def test_latest_status_matches_sql(spark, data_root):
     assert len(got) == len(want)
     for c in want.columns:
         assert [_norm(x) for x in got[c]] == [_norm(x) for x in want[c]], c
+
+
+MAP_CASES = [("admin_areas", S.ADMIN_AREAS_SQL, "osm_admin", ["osm_id"]),
+             ("poi_points", S.POI_POINTS_SQL, "osm_poi_points", ["region_code", "region", "osm_id"]),
+             ("poi_areas", S.POI_AREAS_SQL, "osm_poi_polygons", ["region_code", "feature_id"]),
+             ("activity_places", S.ACTIVITY_PLACES_SQL, "osm_buildings", ["region_code", "region", "feature_id"])]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql,table,key", MAP_CASES)
+def test_tagged_entity_matches_sql(spark, data_root, folder, name, sql, table, key):
+    root = os.path.join(data_root, folder)
+    got = getattr(jobs, name)(spark, root).drop("tags").toPandas()
+    con = duckdb.connect()
+    con.execute(f"create view {table} as select * from '{os.path.join(root, table + '.parquet')}'")
+    want = con.execute(sql).df()
+    assert len(got) == len(want)
+    got = got.sort_values(key, na_position="first").reset_index(drop=True)
+    want = want.sort_values(key, na_position="first").reset_index(drop=True)
+    for c in want.columns:
+        a = [_norm(x) for x in got[c]]
+        b = [_norm(x) for x in want[c]]
+        assert a == b, (c, [(x, y) for x, y in zip(a, b) if x != y][:3])
+
+
+def test_entity_load_audit_matches_sql(spark, data_root):
+    root = os.path.join(data_root, "odd")
+    got = jobs.entity_load_audit(spark, root).toPandas().sort_values("raw_table").reset_index(drop=True)
+    con = duckdb.connect()
+    for t, _ in S._RAW_ENTITY:
+        con.execute(f"create view {t} as select * from '{os.path.join(root, t + '.parquet')}'")
+    want = con.execute(S.ENTITY_LOAD_AUDIT_SQL).df().sort_values("raw_table").reset_index(drop=True)
+    for c in want.columns:
+        assert [_norm(x) for x in got[c]] == [_norm(x) for x in want[c]], c
