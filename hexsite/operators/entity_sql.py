@@ -337,3 +337,35 @@ from ({_prepared(table)})"""
 
 # Per raw map table: rows, unreadable geometry, unreadable tags, loads, entity rows and latest load.
 ENTITY_LOAD_AUDIT_SQL = "\nunion all\n".join(_audit_part(t, q) for t, q in _RAW_ENTITY)
+
+
+# The activity-place table's data tests: one row per check with its failure count and verdict.
+QUALITY_REPORT_ACTIVITY_PLACES_SQL = f"""
+with c as ({ACTIVITY_PLACES_SQL}),
+rows_ as (
+  select 'rowcount_gt_0' as check_name, cast(case when count(*) = 0 then 1 else 0 end as bigint) as failures,
+         'error' as sev from c
+  union all select 'uk_region_region_feature', cast(count(*) as bigint), 'error' from
+    (select region_code, region, feature_id from c group by region_code, region, feature_id having count(*) > 1)
+  union all {_check('osm_id_or_way_id_present', 'osm_id is null and osm_way_id is null')}
+  union all {_check('region_code_not_empty', "region_code is null or trim(region_code) = ''")}
+  union all {_check('region_not_empty', "region is null or trim(region) = ''")}
+  union all {_check('wkt_has_geometry_prefix', "geom_wkt_4326 is not null and not regexp_matches("
+                    "upper(regexp_replace(geom_wkt_4326, '^\\s*([A-Za-z]+)\\s*\\(', '\\1(')), "
+                    "'^(POLYGON|MULTIPOLYGON|POINT|LINESTRING)\\(')")}
+  union all {_check('feature_id_not_null', 'feature_id is null')}
+  union all {_check('activity_class_not_null', 'activity_class is null')}
+  union all {_check('activity_type_lc_not_null', 'activity_type_lc is null')}
+  union all {_check('building_levels_not_null', 'building_levels is null')}
+  union all {_check('geom_wkt_not_null', 'geom_wkt_4326 is null')}
+  union all {_check('source_file_not_null', 'source_file is null')}
+  union all {_check('load_ts_not_null', 'load_ts is null')}
+  union all {_check('activity_class_allowed', "activity_class not in ('amenity', 'shop', 'office', 'tourism', "
+                    "'leisure', 'sport', 'craft', 'building')")}
+  union all {_check('building_levels_non_negative', 'building_levels < 0')}
+  union all {_check('wkt_not_empty', "geom_wkt_4326 is null or trim(geom_wkt_4326) = ''")}
+)
+select 'activity_places' as model_name, check_name, failures,
+       case when failures = 0 then 'pass' else sev end as status
+from rows_
+"""

@@ -107,3 +107,13 @@ def test_entity_load_audit_matches_sql(spark, data_root):
     want = con.execute(S.ENTITY_LOAD_AUDIT_SQL).df().sort_values("raw_table").reset_index(drop=True)
     for c in want.columns:
         assert [_norm(x) for x in got[c]] == [_norm(x) for x in want[c]], c
+
+
+def test_activity_quality_report_matches_sql(spark, data_root):
+    root = os.path.join(data_root, "odd")
+    got = jobs.quality_report_activity_places(spark, root).toPandas().sort_values("check_name").reset_index(drop=True)
+    con = duckdb.connect()
+    con.execute(f"create view osm_buildings as select * from '{os.path.join(root, 'osm_buildings.parquet')}'")
+    want = con.execute(S.QUALITY_REPORT_ACTIVITY_PLACES_SQL).df().sort_values("check_name").reset_index(drop=True)
+    assert got.check_name.tolist() == want.check_name.tolist()
+    assert got.failures.tolist() == want.failures.tolist() and got.status.tolist() == want.status.tolist()
