@@ -96,3 +96,16 @@ def test_boundary_vertex_counts():
     h = np.unique(H.latlng_to_cell(rng.uniform(-85, 85, 20000), rng.uniform(-180, 180, 20000), 3))
     counts = {len(b) for b in H.cell_to_boundary(h, 3)}
     assert counts <= {6, 7, 8, 10} and 7 in counts
+
+
+def test_column_expression_indexing_matches(spark):
+    from hexsite.functions.h3_columns import add_cell_column
+
+    rng = np.random.default_rng(21)
+    lat = np.concatenate([rng.uniform(-89, 89, 3000), [64.7, -64.7, 0.0]])
+    lng = np.concatenate([rng.uniform(-180, 180, 3000), [10.5, -169.5, 0.0]])
+    df = spark.createDataFrame(pd.DataFrame({"lat": lat, "lng": lng}))
+    for res in (0, 5, 10):
+        got = add_cell_column(df, "lat", "lng", res, "c").toPandas()
+        want = H.to_string(H.latlng_to_cell(got.lat.to_numpy(), got.lng.to_numpy(), res))
+        assert got.c.tolist() == want
