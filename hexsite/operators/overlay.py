@@ -33,12 +33,16 @@ def _overlap_aggregate(areas: DataFrame, cells: DataFrame, res: int) -> DataFram
     ).join(cells, keys, "inner")
 
 
-def poi_area_overlap(areas: DataFrame, cells: DataFrame, res: int) -> DataFrame:
-    """Sparse POI polygon area inside each cell by class, each polygon clipped to its centroid's cell."""
+def poi_area_overlap(areas: DataFrame, cells: DataFrame, res: int, presence_flag: bool | None = None) -> DataFrame:
+    """Sparse POI polygon area inside each cell by class, each polygon clipped to its centroid's cell.
+
+    The fine grid's table also carries ``has_poi_areas`` (always true in this sparse table).
+    """
     a = _overlap_aggregate(areas, cells, res)
     share = F.try_divide(F.col("x"), F.when(F.col("cell_area_m2") != 0, F.col("cell_area_m2")))
+    flag = [F.lit(True).alias("has_poi_areas")] if (res == 10 if presence_flag is None else presence_flag) else []
     return a.select(
-        *key_cols(res), *CELL_COLUMNS,
+        *key_cols(res), *CELL_COLUMNS, *flag,
         F.col("n").alias("poi_areas_cnt"), F.col("x").alias("poi_area_m2_sum"), share.alias("poi_area_share"),
         *[F.col(f"n_{c}").alias(f"{c}_areas_cnt") for c in POI_AREA_CLASSES],
         *[F.col(f"x_{c}").alias(f"{c}_area_m2_sum") for c in POI_AREA_CLASSES],
