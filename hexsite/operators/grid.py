@@ -21,7 +21,13 @@ def key_cols(res: int) -> list[str]:
 
 
 def with_cell(df: DataFrame, res: int, lat: str = "geom.cen_lat", lon: str = "geom.cen_lon") -> DataFrame:
-    """Add the H3 cell of each feature's point or geodesic centroid (parsed ``geom`` struct)."""
+    """Add the H3 cell of each feature's point or geodesic centroid (parsed ``geom`` struct).
+
+    A frame that already carries the cell column (indexed once and stored,
+    for example) is returned unchanged.
+    """
+    if cell_col(res) in df.columns:
+        return df
     return df.withColumn(cell_col(res), cell_of(F.col(lat), F.col(lon), res))
 
 

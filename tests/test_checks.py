@@ -41,3 +41,41 @@ def test_classify_and_clean(spark):
     out = clean_columns(df.withColumn("m", F.col("m").cast("int")),
                         {"b": "blank", "m": "missing", "f": "flag", "s": "clamp01"}).first()
     assert (out.b, out.m, out.f, out.s) == ("x", None, True, 1.0)
+
+
+def test_candidate_roads_prefer_station_scope_then_greatest_station(spark):
+    from hexsite.operators.candidates import CANDIDATE_COLUMNS, candidate_roads
+
+    schema = ("region_code string, region string, h3_r7 string, degurba int, macro_score double, "
+              "traffic_scope string, near_ev_station boolean, ev_station_id string, road_feature_id string, "
+              "road_osm_id string, highway string, maxspeed_kph decimal(10,2), lanes int, road_len_m double, "
+              "road_centroid_wkt_4326 string")
+    base = ("de", "R", "871f8288dffffff", 3, 0.5)
+    road = ("W1", "1", "primary", None, 2, 120.0, "POINT (6 47)")
+    area = spark.createDataFrame([(*base, "candidate_area", False, None, *road)], schema)
+    near = spark.createDataFrame([(*base, "station_centric", True, "a", *road),
+                                  (*base, "station_centric", True, "b", *road)], schema)
+    out = candidate_roads(area, near).collect()
+    assert len(out) == 1 and out[0].traffic_scope == "station_centric" and out[0].ev_station_id == "b"
+    only_area = candidate_roads(area, near.limit(0)).select(*CANDIDATE_COLUMNS).collect()
+    assert only_area == area.select(*CANDIDATE_COLUMNS).collect()
+
+
+def test_charging_per_10k_example(spark):
+    from hexsite.operators.overlay import charging_features
+
+    pop = spark.createDataFrame(
+        [("de", "R", "871f8288dffffff", 5e6, "POLYGON", "POINT", 500.0, 0.0, None),
+         ("de", "R", "871f8288cffffff", 5e6, "POLYGON", "POINT", 0.0, 0.0, None)],
+        "region_code string, region string, h3_r7 string, cell_area_m2 double, cell_wkt_4326 string, "
+        "cell_center_wkt_4326 string, pop_total double, emp_total double, last_load_ts timestamp_ntz")
+    ch = spark.createDataFrame(
+        [("de", "R", "871f8288dffffff", 2, True, None, None), ("de", "R", "871f8288dffffff", 1, None, True, None),
+         ("de", "R", "871f8288cffffff", 3, None, None, None)],
+        "region_code string, region string, h3_r7 string, total_sockets_cnt int, has_dc boolean, has_ac boolean, "
+        "load_ts timestamp_ntz")
+    out = {r.h3_r7: r for r in charging_features(ch, pop, 7).collect()}
+    a, b = out["871f8288dffffff"], out["871f8288cffffff"]
+    assert (a.chargers_cnt, a.sockets_cnt_sum, a.chargers_dc_cnt, a.chargers_ac_cnt) == (2, 3, 1, 1)
+    assert a.chargers_per_10k_pop == 40.0 and abs(a.chargers_per_km2 - 0.4) < 1e-12
+    assert b.chargers_per_10k_pop is None and b.chargers_cnt == 1
