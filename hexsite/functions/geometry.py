@@ -231,12 +231,32 @@ def measure_batch(parsed):
     return lon, lat, area, length
 
 
-def _segments_cross(p1, p2, q1, q2):
-    def orient(a, b, c):
-        return (b[0] - a[0]) * (c[1] - a[1]) - (b[1] - a[1]) * (c[0] - a[0])
-    d1, d2 = orient(q1, q2, p1), orient(q1, q2, p2)
-    d3, d4 = orient(p1, p2, q1), orient(p1, p2, q2)
-    return (d1 * d2 < 0) and (d3 * d4 < 0)
+def _ring_crosses_itself(ring) -> bool:
+    """Whether two non-adjacent segments of a closed ring cross.
+
+    Segments are ordered by their least longitude, so each is tested only
+    against those whose longitude range overlaps its own.
+    """
+    start, end = np.asarray(ring[:-1], dtype=float), np.asarray(ring[1:], dtype=float)
+    n = len(start)
+    left, right = np.minimum(start[:, 0], end[:, 0]), np.maximum(start[:, 0], end[:, 0])
+    order = np.argsort(left, kind="stable")
+    start, end, right, left = start[order], end[order], right[order], left[order]
+    until = np.searchsorted(left, right, side="right")
+
+    def side(a, b, c):
+        return (b[..., 0] - a[..., 0]) * (c[..., 1] - a[..., 1]) - (b[..., 1] - a[..., 1]) * (c[..., 0] - a[..., 0])
+
+    for k in range(n):
+        o = slice(k + 1, until[k])
+        if o.start >= o.stop:
+            continue
+        p, q, s, e = start[k], end[k], start[o], end[o]
+        crossing = (side(s, e, p) * side(s, e, q) < 0) & (side(p, q, s) * side(p, q, e) < 0)
+        gap = np.abs(order[o] - order[k])
+        if (crossing & (gap > 1) & (gap < n - 1)).any():
+            return True
+    return False
 
 
 def is_valid(parsed) -> bool:
@@ -244,20 +264,8 @@ def is_valid(parsed) -> bool:
     kind, parts = parsed
     if kind not in ("POLYGON", "MULTIPOLYGON"):
         return True
-    for rings in parts:
-        for ring in rings:
-            if len(ring) < 4 or not np.array_equal(ring[0], ring[-1]):
-                return False
-            n = len(ring) - 1
-            if n > 400:
-                continue
-            for a in range(n):
-                for b in range(a + 2, n):
-                    if a == 0 and b == n - 1:
-                        continue
-                    if _segments_cross(ring[a], ring[a + 1], ring[b], ring[b + 1]):
-                        return False
-    return True
+    return all(len(ring) >= 4 and np.array_equal(ring[0], ring[-1]) and not _ring_crosses_itself(ring)
+               for rings in parts for ring in rings)
 
 
 GEOM_TYPE = T.StructType([

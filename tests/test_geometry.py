@@ -53,3 +53,13 @@ def test_small_building_area_matches_local_plane():
     planar = abs(np.sum(x[:-1] * y[1:] - x[1:] * y[:-1])) / 2
     assert abs(ring_area_m2(ring) - planar) / planar < 1e-6
     assert abs(measure(parse_wkt(w))[2] - planar) / planar < 1e-6
+
+
+def test_long_outlines_are_tested_for_crossings():
+    turn = np.linspace(0, 2 * np.pi, 1001)[:-1]
+    ring = np.column_stack([10 + np.cos(turn), 50 + np.sin(turn)])
+    crossing = ring.copy()
+    crossing[[300, 320]] = crossing[[320, 300]]
+    for points, valid in ((ring, True), (crossing, False)):
+        closed = np.vstack([points, points[:1]])
+        assert is_valid(("POLYGON", [[closed]])) is valid

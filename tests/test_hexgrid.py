@@ -109,3 +109,34 @@ def test_column_expression_indexing_matches(spark):
         got = add_cell_column(df, "lat", "lng", res, "c").toPandas()
         want = H.to_string(H.latlng_to_cell(got.lat.to_numpy(), got.lng.to_numpy(), res))
         assert got.c.tolist() == want
+
+
+def _stepped_disk(cell, res, k):
+    """Cells within ``k`` steps, found by stepping across the edges of outlines, not by the grid's own disk."""
+    seen, edge = {int(cell)}, [int(cell)]
+    for _ in range(k):
+        found = set()
+        for c in edge:
+            lat0, lng0 = (x[0] for x in H.cell_to_latlng(np.array([c]), res))
+            outline = np.asarray(H.cell_to_boundary(np.array([c]), res)[0])
+            mid = (outline + np.roll(outline, -1, axis=0)) / 2
+            lat, lng = lat0 + 1.5 * (mid[:, 0] - lat0), lng0 + 1.5 * (mid[:, 1] - lng0)
+            found |= set(H.latlng_to_cell(lat, lng, res).tolist())
+        edge = list(found - seen)
+        seen |= found
+    return seen
+
+
+def test_disks_hold_the_cells_reached_across_shared_edges():
+    rng = np.random.default_rng(5)
+    for res in (7, 10):
+        cells = H.latlng_to_cell(rng.uniform(42, 58, 12), rng.uniform(0, 25, 12), res)
+        for k in (1, 2, 4):
+            for cell, disk in zip(cells, H.grid_disk(cells, res, k)):
+                assert set(disk.tolist()) == _stepped_disk(cell, res, k)
+
+
+def test_disk_of_the_documented_example_cell():
+    disk = H.to_string(H.grid_disk(H.from_string(["87283472bffffff"]), 7, 1)[0])
+    assert set(disk) == {"87283472bffffff", "87283472affffff", "87283470cffffff", "87283470dffffff",
+                         "872834776ffffff", "872834729ffffff", "872834728ffffff"}
