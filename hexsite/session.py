@@ -35,12 +35,15 @@ _LOCAL_ROOTS: dict = {}
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state: the session's ``spark.checkpoint.dir``.
 
-    Only a session that names none (a local run or a test) gets a fresh
-    local folder, registered as the context's checkpoint folder.
+    Only a session on one machine that names none (a local run or a test)
+    gets a fresh local folder, registered as the context's checkpoint folder.
+    On a cluster the setting is required, as executors share no local folder.
     """
     sc = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not folder:
+        if sc.master != "local" and not sc.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         folder = _LOCAL_ROOTS.get(sc.applicationId)
         if folder is None:
             folder = tempfile.mkdtemp(prefix="hexsite-ckpt-")
