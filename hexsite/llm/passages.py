@@ -44,7 +44,7 @@ def _marked(words: Words, places: list, before: int, after: int) -> np.ndarray:
     change = np.zeros(len(words.start) + 1, dtype=np.int64)
     for d, packed in enumerate(places):
         if packed:
-            at = np.frombuffer(b"".join(packed), dtype=np.int32) + words.first[d]
+            at = np.frombuffer(packed, dtype=np.int32) + words.first[d]
             np.add.at(change, np.maximum(at - before, words.first[d]), 1)
             np.add.at(change, np.minimum(at + after, words.first[d + 1]), -1)
     return np.cumsum(change[:-1]) > 0
@@ -90,7 +90,7 @@ def _cut(width: int):
                 n = len(words)
                 if places:
                     change = np.zeros(n + 1, dtype=np.int64)
-                    at = np.frombuffer(b"".join(places), dtype=np.int32)
+                    at = np.frombuffer(places, dtype=np.int32)
                     np.add.at(change, at, 1)
                     np.add.at(change, at + width, -1)
                     words = list(compress(words, np.cumsum(change[:n]) == 0))
@@ -116,8 +116,10 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35) -> DataFrame:
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     n_words = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / BYTES_PER_WORD
     period, members = cover_for(width)
-    anchors = texts.mapInArrow(_anchors(width, n_ranges(n_words * len(members) / period)), POSTINGS)
-    near = texts.join(shared_places(anchors).withColumnRenamed("owner", "row_key"), "row_key")
-    windows = near.mapInArrow(_windows(width, n_ranges(n_words)), POSTINGS)
-    marked = texts.join(shared_places(windows).withColumnRenamed("owner", "row_key"), "row_key", "left")
+    ranges = n_ranges(n_words * len(members) / period)
+    anchors = texts.mapInArrow(_anchors(width, ranges), POSTINGS)
+    near = texts.join(shared_places(anchors, ranges).withColumnRenamed("owner", "row_key"), "row_key")
+    ranges = n_ranges(n_words / 2)
+    windows = near.mapInArrow(_windows(width, ranges), POSTINGS)
+    marked = texts.join(shared_places(windows, ranges).withColumnRenamed("owner", "row_key"), "row_key", "left")
     return marked.mapInArrow(_cut(width), "doc_id long, n_words long, n_removed long, kept_text string")

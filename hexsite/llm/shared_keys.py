@@ -15,12 +15,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 KEYS_PER_RANGE = 2_000_000
 POSTINGS = ("range int, owners array<long>, counts array<int>, places binary, keys binary, witnesses binary, "
             "wide boolean")
-SHARED = "owner long, places binary, n int"
+REPLIES = "bucket int, owners array<long>, counts array<int>, places binary"
+SHARED = "owner long, places binary, n_shared long"
 
 
 def n_ranges(n_keys: float) -> int:
@@ -96,40 +96,66 @@ def _joined(column: pa.ChunkedArray, kind) -> np.ndarray:
     return np.frombuffer(b"".join(x for x in column.to_pylist() if x), dtype=kind)
 
 
-def _shared_in_range(table: pa.Table) -> pa.Table:
-    """Places of one range whose key some other place of the corpus holds too."""
-    kind = np.uint64 if table["wide"][0].as_py() else np.uint32
-    known = table.filter(pc.is_null(table["keys"]))
-    table = table.filter(pc.is_valid(table["keys"]))
-    owner, places, counts = [], [], []
-    if table.num_rows:
+def _flat(column: pa.ChunkedArray) -> np.ndarray:
+    return column.combine_chunks().flatten().to_numpy()
+
+
+def _places_of(runs: np.ndarray, counts: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Places of the given runs, in that order, where run ``i`` owns the next ``counts[i]`` places."""
+    first = np.cumsum(counts) - counts
+    n = counts[runs]
+    return places[np.repeat(first[runs] - (np.cumsum(n) - n), n) + np.arange(n.sum())]
+
+
+def _shared_in_range(buckets: int):
+    def search(table: pa.Table) -> pa.Table:
+        """Places of one range whose key some other place of the corpus holds too, dealt to buckets of owners."""
+        kind = np.uint64 if table["wide"][0].as_py() else np.uint32
+        known = table.filter(pc.is_null(table["keys"]))
+        table = table.filter(pc.is_valid(table["keys"]))
         keys = _joined(table["keys"], kind)
         every = np.sort(np.concatenate([keys, _joined(table["witnesses"], kind)]))
         shared = np.unique(every[1:][every[1:] == every[:-1]])
         at = np.searchsorted(shared, keys)
         hit = np.zeros(len(keys), dtype=bool)
         hit[at < len(shared)] = shared[at[at < len(shared)]] == keys[at < len(shared)]
-        length = table["counts"].combine_chunks().flatten().to_numpy()
-        run = np.repeat(np.arange(len(length)), length)[hit]
-        n = np.bincount(run, minlength=len(length))
-        owner.append(table["owners"].combine_chunks().flatten().to_numpy()[n > 0])
-        places.append(_joined(table["places"], np.int32)[hit])
-        counts.append(n[n > 0])
-    if known.num_rows:
-        owner.append(known["owners"].combine_chunks().flatten().to_numpy())
-        places.append(_joined(known["places"], np.int32))
-        counts.append(known["counts"].combine_chunks().flatten().to_numpy())
-    owner, places, counts = (np.concatenate(x) for x in (owner, places, counts))
-    return pa.table({"owner": pa.array(owner, type=pa.int64()),
-                     "places": _packed(places, np.append(0, np.cumsum(counts))),
-                     "n": pa.array(counts, type=pa.int32())})
-
-
-def shared_places(found: DataFrame) -> DataFrame:
-    """``owner, places, n``: per document the places of keys that occur elsewhere too.
-
-    ``found`` has the rows of ``postings`` from all blocks.  ``places`` is a
-    list of packed 32-bit integers in no order, ``n`` their number.
+        length = _flat(table["counts"])
+        n = np.bincount(np.repeat(np.arange(len(length)), length)[hit], minlength=len(length))
+        owner = np.concatenate([_flat(table["owners"])[n > 0], _flat(known["owners"])])
+        counts = np.concatenate([n[n > 0], _flat(known["counts"])]).astype(np.int32)
+        places = np.concatenate([_joined(table["places"], np.int32)[hit], _joined(known["places"], np.int32)])
+
+        bucket = (owner % buckets).astype(np.int32)
+        order = np.argsort(bucket, kind="stable")
+        used, start = np.unique(bucket[order], return_index=True)
+        edge = np.append(start, len(order))
+        lists = pa.array(edge, type=pa.int32())
+        ends = np.append(0, np.cumsum(counts[order]))
+        return pa.table({"bucket": pa.array(used, type=pa.int32()),
+                         "owners": pa.ListArray.from_arrays(lists, pa.array(owner[order], type=pa.int64())),
+                         "counts": pa.ListArray.from_arrays(lists, pa.array(counts[order], type=pa.int32())),
+                         "places": _packed(_places_of(order, counts, places), ends[edge])})
+
+    return search
+
+
+def _by_owner(table: pa.Table) -> pa.Table:
+    """One row for each owner of a bucket, with its places from all ranges."""
+    owner, counts = _flat(table["owners"]), _flat(table["counts"])
+    order = np.argsort(owner, kind="stable")
+    owners, start = np.unique(owner[order], return_index=True)
+    ends = np.append(0, np.cumsum(counts[order]))[np.append(start, len(order))]
+    return pa.table({"owner": pa.array(owners, type=pa.int64()),
+                     "places": _packed(_places_of(order, counts, _joined(table["places"], np.int32)), ends),
+                     "n_shared": pa.array(np.diff(ends), type=pa.int64())})
+
+
+def shared_places(found: DataFrame, ranges: int) -> DataFrame:
+    """``owner, places, n_shared``: per document the places of keys that occur elsewhere too.
+
+    ``found`` has the rows of ``postings`` from all blocks.  ``places`` packs
+    32-bit integers in no order, ``n_shared`` is their number.  Ranges answer
+    in one row for each bucket of documents, not one for each document.
     """
-    return (found.groupBy("range").applyInArrow(_shared_in_range, SHARED)
-            .groupBy("owner").agg(F.collect_list("places").alias("places"), F.sum("n").alias("n_shared")))
+    return (found.groupBy("range").applyInArrow(_shared_in_range(ranges), REPLIES)
+            .groupBy("bucket").applyInArrow(_by_owner, SHARED))
