@@ -2,18 +2,76 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hexsite.llm import archive
+from hexsite.llm.byte_pairs import check_round_trip
+from hexsite.llm.decontamination import find_benchmark_passages
 from hexsite.llm.exact_copies import mark_exact_copies
 from hexsite.llm.passages import remove_repeated_passages
 from hexsite.llm.repeated_lines import drop_repeated_lines
+from hexsite.llm.shards import write_shards
+from hexsite.llm.token_files import read_token_files, write_token_files
+from hexsite.session import checkpoint_root
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _new_folder(spark: SparkSession, name: str) -> str:
+    """A folder of this run alone, in storage that all executors share."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4()}"
+
+
+def _vocabulary(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded to token ids and back, as digests of both."""
+    return check_round_trip(_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.tiktoken"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as its record in a web archive says, after writing the archive and reading it back."""
+    to = _new_folder(spark, "archive")
+    archive.store_records(archive.page_records(_table(spark, folder, "pages")), to)
+    return archive.read_records(spark, to).select(
+        archive.page_of("WARC-Record-ID").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"), archive.header_field("WARC-Type").alias("record_type"),
+        archive.page_of("WARC-Refers-To").alias("refers_to"))
+
+
+def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document in 16 shuffled shards with equal numbers of rows."""
+    to = _new_folder(spark, "shards")
+    write_shards(_table(spark, folder, "documents"), to)
+    text = F.coalesce("row.text", F.lit(""))
+    return spark.read.parquet(to).select(
+        "row.doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the token ids of every document lie in the token files, with their checksum."""
+    to = _new_folder(spark, "tokens")
+    write_token_files(_table(spark, folder, "documents"), to, _vocabulary("byte_bpe_50k.json"))
+    return read_token_files(spark, to).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in passages of benchmark items, and of which items."""
+    found = find_benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    n_hit = F.size("hits").cast("long")
+    return found.select("row.doc_id", "n_words", n_hit.alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays of each group of equal texts."""
     return mark_exact_copies(_table(spark, folder, "documents"))
