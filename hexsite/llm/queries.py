@@ -12,6 +12,7 @@ from hexsite.llm import archive
 from hexsite.llm.byte_pairs import check_round_trip
 from hexsite.llm.decontamination import find_benchmark_passages
 from hexsite.llm.exact_copies import mark_exact_copies
+from hexsite.llm.near_copies import group_near_copies
 from hexsite.llm.passages import remove_repeated_passages
 from hexsite.llm.repeated_lines import drop_repeated_lines
 from hexsite.llm.shards import write_shards
@@ -72,6 +73,11 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return group_near_copies(_table(spark, folder, "documents"))
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays of each group of equal texts."""
     return mark_exact_copies(_table(spark, folder, "documents"))

@@ -37,7 +37,7 @@ def _power_table(base: int, n: int) -> np.ndarray:
     return have[:n]
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
+def remix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit value."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
@@ -98,7 +98,7 @@ def split_words(texts: pa.Array, fold_case: bool = False) -> Words:
         s, e = start[at:to] - base, end[at:to] - base
         sums = np.zeros(e[-1] + 1, dtype=np.uint64)
         np.cumsum(values[data[base:base + e[-1]]] * _power_table(_BASE, e[-1]), out=sums[1:])
-        hashes[at:to] = _mix((sums[e] - sums[s]) * _power_table(_BASE_INVERSE, e[-1])[s])
+        hashes[at:to] = remix((sums[e] - sums[s]) * _power_table(_BASE_INVERSE, e[-1])[s])
         at = to
     return Words(data, start, end, np.searchsorted(start, offsets), hashes)
 
@@ -112,7 +112,7 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     if width <= 8:
         for k in range(width):
             out = (out + hashes[k:k + n]) * np.uint64(_BASE)
-        return _mix(out)
+        return remix(out)
     step = _PIECE_BYTES
     for at in range(0, n, step):
         part = hashes[at:min(n, at + step) + width - 1]
@@ -120,4 +120,4 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
         np.cumsum(part * _power_table(_BASE, len(part)), out=sums[1:])
         m = len(part) - width + 1
         out[at:at + m] = (sums[width:] - sums[:m]) * _power_table(_BASE_INVERSE, m)
-    return _mix(out)
+    return remix(out)
