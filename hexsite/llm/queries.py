@@ -12,6 +12,7 @@ from hexsite.llm import archive
 from hexsite.llm.byte_pairs import check_round_trip
 from hexsite.llm.decontamination import find_benchmark_passages
 from hexsite.llm.exact_copies import mark_exact_copies
+from hexsite.llm.language import UNKNOWN, identify_languages
 from hexsite.llm.near_copies import group_near_copies
 from hexsite.llm.passages import remove_repeated_passages
 from hexsite.llm.repeated_lines import drop_repeated_lines
@@ -78,6 +79,13 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return group_near_copies(_table(spark, folder, "documents"))
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, and whether it is one that the corpus keeps."""
+    found = identify_languages(_table(spark, folder, "documents"))
+    return found.select("doc_id", "language", "probability",
+                        F.coalesce(F.col("language") != UNKNOWN, F.lit(False)).alias("kept"))
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays of each group of equal texts."""
     return mark_exact_copies(_table(spark, folder, "documents"))
