@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hexsite.llm.sample import pick_rows
 from hexsite.llm.words import blocks, text_buffer
 from hexsite.session import checkpoint_root
 
@@ -109,8 +110,8 @@ def identify_languages(docs: DataFrame, declared: str | None = "lang", address:
     host = F.regexp_extract(place, r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/@]*@)?([^/:?#]+)", 1)
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("doc_id", "text").alias("row_key"),
                        tag.alias("declared"), F.when(host != "", host).alias("host"))
-    sample = (rows.where(F.col("declared").isNotNull() & F.octet_length("text").between(3, SAMPLE_DOC_BYTES))
-              .orderBy(F.xxhash64("row_key"), "row_key").limit(SAMPLE_DOCS).select("declared", "text").collect())
+    labelled = rows.where(F.col("declared").isNotNull() & F.octet_length("text").between(3, SAMPLE_DOC_BYTES))
+    sample = pick_rows(labelled, "row_key", SAMPLE_DOCS).select("declared", "text").collect()
     model = train_model([tuple(x) for x in sample])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,8 +26,9 @@ from hexsite.session import checkpoint_root
 BYTES_PER_WORD = 5
 #: N-gram bytes of one block of rows in a product.
 BLOCK_BYTES = 16 << 20
-#: N-grams of highest count that the order of rarity knows; it bears on speed alone.
-KNOWN_COMMON = 50_000
+#: The order of rarity knows at most so many n-grams, each in such a share of documents; it bears on speed alone.
+KNOWN_COMMON = 20_000
+COMMON_SHARE = 1e-4
 
 
 def ngram_sets(words: Words, width: int) -> list[np.ndarray]:
@@ -83,11 +84,12 @@ def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _rare_ngrams(common: np.ndarray, percent: int):
-    """The rarest n-grams of each set, one of which any similar set has among its own rarest."""
-    known = np.sort(common)
-    rank = np.argsort(np.argsort(common)) if len(common) else common
-    places = np.empty(len(common), dtype=np.int64)
-    places[rank] = len(common) - np.arange(len(common))
+    """The rarest n-grams of each set, one of which any similar set has among its own rarest.
+
+    ``common`` lists the known n-grams from the most frequent down; all others count as equally rare.
+    """
+    order = np.argsort(common)
+    known, places = common[order], len(common) - order
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "ngrams"):
@@ -162,27 +164,29 @@ def _multiply(percent: int):
 
 
 def _links(nodes: DataFrame, percent: int) -> DataFrame:
-    """Links between similar ``nodes (node, ngrams)``, enough to connect every component."""
-    top = (nodes.mapInArrow(_common, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "ngram").limit(KNOWN_COMMON).select("ngram").toPandas()["ngram"].to_numpy(dtype=np.int64))
-    rare = nodes.mapInArrow(_rare_ngrams(top, percent), "node long, ngram long")
+    """Links between similar ``nodes (node, ngrams, size)``, enough to connect every component."""
+    spread = nodes.mapInArrow(_common, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
+    top = (spread.where(F.col("n") > COMMON_SHARE * nodes.count()).orderBy(F.desc("n"), "ngram").limit(KNOWN_COMMON)
+           .agg(F.collect_list(F.struct("n", "ngram")).alias("top")).first()["top"])
+    common = np.array([ngram for _, ngram in sorted(top, reverse=True)], dtype=np.int64)
+    rare = nodes.mapInArrow(_rare_ngrams(common, percent), "node long, ngram long")
     hubs = rare.groupBy("ngram").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub <> last")
     near = connected_components(rare.join(hubs, "ngram").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct())
-    sizes = (nodes.join(near, "node").groupBy("root").agg(F.sum(F.octet_length("ngrams")).alias("size")))
+
     # A neighbourhood beyond one block is cut into parts, and every two parts meet in a block.
-    parts = (1 + F.floor(2 * F.col("size") / BLOCK_BYTES)).cast("int")
-    total = sizes.agg(F.sum("size")).first()[0] or 0
-    small = F.pmod(F.xxhash64("root"), F.lit(1 + int(2 * total / BLOCK_BYTES)))
-    own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    other = F.explode(F.when(F.col("parts") <= 2, F.array(F.lit(-1))).otherwise(
-        F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), F.col("own"))))
-    placed = (nodes.join(near, "node").join(sizes.select("root", parts.alias("parts")), "root")
-              .withColumn("own", own).withColumn("other", other)
-              .select("root", "node", "ngrams", F.when(F.col("other") < 0, F.struct(
-                  small.alias("block"), F.lit(-1).alias("low"), F.lit(-1).alias("high"))).otherwise(F.struct(
-                      F.col("root").alias("block"), F.least("own", "other").alias("low"),
-                      F.greatest("own", "other").alias("high"))).alias("block")))
-    return placed.groupBy("block").applyInArrow(_multiply(percent), "a long, b long")
+    sized = near.join(nodes.select("node", "size"), "node")
+    total = sized.agg(F.sum("size")).first()[0] or 0
+    parts = (sized.groupBy("root").agg(F.sum("size").alias("size"))
+             .select("root", F.ceil(2 * F.col("size") / BLOCK_BYTES).cast("int").alias("parts")))
+    own, other = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"), F.col("other")
+    whole = F.struct(F.pmod(F.xxhash64("root"), F.lit(1 + int(2 * total / BLOCK_BYTES))).alias("block"),
+                     F.lit(-1).alias("low"), F.lit(-1).alias("high"))
+    pair = F.struct(F.col("root").alias("block"), F.least("own", other).alias("low"), F.greatest("own", other).alias("high"))
+    others = F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), F.col("own"))
+    places = (sized.join(parts, "root").withColumn("own", own)
+              .withColumn("other", F.explode(F.when(F.col("parts") <= 2, F.array(F.lit(-1))).otherwise(others)))
+              .select("root", "node", F.when(other < 0, whole).otherwise(pair).alias("block")))
+    return nodes.join(places, "node").groupBy("block").applyInArrow(_multiply(percent), "a long, b long")
 
 
 def group_near_copies(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
@@ -210,7 +214,8 @@ def group_near_copies(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     members = described.where("ngrams is not null").select("row_key", "doc_id", "content").distinct()
     first = members.groupBy("content").agg(F.min("row_key").alias("node"))
     (described.select("row_key", "ngrams").join(first.select(F.col("node").alias("row_key")), "row_key")
-     .dropDuplicates(["row_key"]).withColumnRenamed("row_key", "node").write.parquet(f"{folder}/nodes"))
+     .dropDuplicates(["row_key"]).select(F.col("row_key").alias("node"), "ngrams", F.octet_length("ngrams").alias("size"))
+     .write.parquet(f"{folder}/nodes"))
     tied = connected_components(_links(spark.read.parquet(f"{folder}/nodes"), percent))
     rooted = (members.join(first, "content").join(tied, "node", "left")
               .select("row_key", "doc_id", F.coalesce("root", "node").alias("root")))

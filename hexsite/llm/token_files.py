@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hexsite.llm.pieces import PieceTable
+from hexsite.llm.sample import pick_rows
 from hexsite.llm.words import blocks
 
 DICTIONARY_BYTES = 64 << 10
@@ -74,8 +75,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         definition = file.read()
     end = np.array([end_id], dtype=np.int32).tobytes()
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    sample = (texts.where(F.octet_length("text") <= SAMPLE_DOC_BYTES).orderBy(F.xxhash64("doc_id"))
-              .limit(SAMPLE_DOCS).collect())
+    short = texts.where(F.octet_length("text") <= SAMPLE_DOC_BYTES).withColumn("row_key", F.xxhash64("doc_id", "text"))
+    sample = pick_rows(short, "row_key", SAMPLE_DOCS).select("text").collect()
     dictionary = train_dictionary([ids.tobytes() + end for ids in encoder(definition).encode([r.text for r in sample])])
     digest = hashlib.sha256(dictionary).hexdigest()
     docs.sparkSession.range(1).select(F.lit(digest).alias("sha256"), F.lit(dictionary).alias("data")).write.parquet(
