@@ -128,12 +128,11 @@ def identify_languages(docs: DataFrame, declared: str | None = "lang", address:
      .withColumn("suffix", F.regexp_extract("host", r"\.([a-z]+)$", 1)).write.parquet(folder))
     scored = spark.read.parquet(folder).withColumn("by_text", _normalised(F.col("scores")))
 
-    n = len(model.languages)
+    # Sources speak for and against known languages only.
+    n = len(model.languages) - 1
     sums = F.array(*(F.sum(F.when(F.col("has_text"), F.get("by_text", F.lit(i))).otherwise(0.0)) for i in range(n)))
-    total = scored.agg(sums).first()[0]
-    weight = np.array([x or 0.0 for x in total]) + 1.0
-    share = weight / weight.sum()
-    share[-1] = min(share[-1], UNKNOWN_SHARE)
+    weight = np.array([x or 0.0 for x in scored.agg(sums).first()[0]]) + 1.0
+    everywhere = F.array(*map(F.lit, (weight / weight.sum()).tolist())).cast("array<double>")
 
     def leaning(counts: Column, wider: Column) -> Column:
         """Shares of the languages, drawn towards those of the wider group."""
@@ -143,20 +142,18 @@ def identify_languages(docs: DataFrame, declared: str | None = "lang", address:
     def likelihoods(column: str) -> DataFrame:
         """How likely each language's documents have a value, in proportion to its share of all documents."""
         counts = scored.where(F.col(column) != "").groupBy(column).agg(sums.alias("counts"))
-        every = F.array(*map(F.lit, (share / share.sum()).tolist()))
-        fit = F.zip_with(leaning(F.col("counts"), every), every, lambda x, w: F.log(x / w))
+        fit = F.zip_with(leaning(F.col("counts"), everywhere), everywhere, lambda x, w: F.log(x / w))
         return counts.select(column, fit.alias(f"{column}_fit"))
 
-    everywhere = F.array(*map(F.lit, share.tolist()))
     sites = scored.where("site <> ''").groupBy("site").agg(sums.alias("site_counts"))
     hosts = scored.where("host is not null").groupBy("host").agg(F.first("site").alias("site"), sums.alias("counts"))
     hosts = hosts.join(sites, "site", "left").select("host", leaning(
         F.col("counts"), F.coalesce(leaning(F.col("site_counts"), everywhere), everywhere)).alias("host_share"))
-    nothing = F.array(*[F.lit(0.0)] * n)
     fused = F.transform(F.coalesce("host_share", everywhere), lambda x: F.log(x))
-    for part in ("scores", "declared_fit", "suffix_fit"):
-        fused = F.zip_with(fused, F.coalesce(part, nothing), lambda a, b: a + b)
-    told = F.col("has_text") & F.lit(n > 1)
+    for part in ("declared_fit", "suffix_fit"):
+        fused = F.zip_with(fused, F.coalesce(part, F.array_repeat(F.lit(0.0), n)), lambda a, b: a + b)
+    fused = F.zip_with(F.concat(fused, F.array(F.lit(float(np.log(UNKNOWN_SHARE))))), "scores", lambda a, b: a + b)
+    told = F.col("has_text") & F.lit(n > 0)
     return (scored.join(hosts, "host", "left").join(likelihoods("declared"), "declared", "left")
             .join(likelihoods("suffix"), "suffix", "left").withColumn("fused", _normalised(fused))
             .withColumn("probability", F.when(told, F.array_max("fused")))

@@ -10,12 +10,13 @@ product for each document outside it, and no list of pairs ever forms.
 
 from __future__ import annotations
 
+import gc
 import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexsite.llm.components import connected_components
@@ -48,6 +49,11 @@ def _least_overlap(n, percent: int):
     return -(-n * percent // 100)
 
 
+def size_band(n: int, percent: int) -> int:
+    """A band of set sizes, so wide that similar sets lie in the same band or in neighbouring ones."""
+    return int(np.log(n) / np.log(100.001 / percent)) if percent < 100 else n
+
+
 def _probe(width: int, percent: int, ranges: int):
     """Of each set the first n-grams by hash, enough to hold a fixed part of what any similar pair shares."""
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,9 +73,11 @@ def _describe(width: int, percent: int):
             sets = ngram_sets(split_words(block.column("text"), fold_case=True), width)
             shared = block.column("n_shared").fill_null(0).to_pylist()
             kept = [s.tobytes() if k and k >= len(s) * (100 - percent) // 100 else None for s, k in zip(sets, shared)]
+            bands = [size_band(len(s), percent) if k else None for s, k in zip(sets, kept)]
             yield pa.RecordBatch.from_arrays(
                 [block.column("row_key"), block.column("doc_id"), pa.array([len(s) for s in sets], type=pa.int64()),
-                 pa.array(kept, type=pa.binary())], names=["row_key", "doc_id", "n_shingles", "ngrams"])
+                 pa.array(kept, type=pa.binary()), pa.array(bands, type=pa.int32())],
+                names=["row_key", "doc_id", "n_shingles", "ngrams", "band"])
 
     return describe
 
@@ -93,7 +101,7 @@ def _rare_ngrams(common: np.ndarray, percent: int):
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "ngrams"):
-            found = []
+            found, bands = [], []
             for packed in block.column("ngrams").to_pylist():
                 ngrams = np.frombuffer(packed, dtype=np.int64)
                 commonness = np.zeros(len(ngrams), dtype=np.int64)
@@ -102,9 +110,12 @@ def _rare_ngrams(common: np.ndarray, percent: int):
                     commonness = np.where(known[at] == ngrams, places[at], 0)
                 order = np.lexsort((ngrams, commonness))
                 found.append(ngrams[order[:len(ngrams) - _least_overlap(len(ngrams), percent) + 1]])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(block.column("node").to_numpy(), [len(f) for f in found])),
-                 pa.array(np.concatenate(found))], names=["node", "ngram"])
+                bands.append(size_band(len(ngrams), percent))
+            length = [len(f) for f in found]
+            node, band = np.repeat(block.column("node").to_numpy(), length), np.repeat(np.array(bands, dtype=np.int32), length)
+            for step in (0, 1):
+                yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(band + np.int32(step)), pa.array(np.concatenate(found))],
+                                                 names=["node", "band", "ngram"])
 
     return rarest
 
@@ -164,17 +175,19 @@ def _multiply(percent: int):
 
 
 def _links(nodes: DataFrame, percent: int) -> DataFrame:
-    """Links between similar ``nodes (node, ngrams, size)``, enough to connect every component."""
+    """Links between similar ``nodes (node, ngrams, size, band)``, enough to connect every component."""
     spread = nodes.mapInArrow(_common, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
     top = (spread.where(F.col("n") > COMMON_SHARE * nodes.count()).orderBy(F.desc("n"), "ngram").limit(KNOWN_COMMON)
            .agg(F.collect_list(F.struct("n", "ngram")).alias("top")).first()["top"])
     common = np.array([ngram for _, ngram in sorted(top, reverse=True)], dtype=np.int64)
-    rare = nodes.mapInArrow(_rare_ngrams(common, percent), "node long, ngram long")
-    hubs = rare.groupBy("ngram").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub <> last")
-    near = connected_components(rare.join(hubs, "ngram").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct())
+    rare = (nodes.mapInArrow(_rare_ngrams(common, percent), "node long, band int, ngram long")
+            .select(F.xxhash64("node", "band").alias("place"), F.xxhash64("ngram", "band").alias("ngram")))
+    hubs = rare.groupBy("ngram").agg(F.min("place").alias("hub"), F.max("place").alias("last")).where("hub <> last")
+    near = connected_components(rare.join(hubs, "ngram").select(F.col("place").alias("a"), F.col("hub").alias("b")).distinct())
 
     # A neighbourhood beyond one block is cut into parts, and every two parts meet in a block.
-    sized = near.join(nodes.select("node", "size"), "node")
+    sized = (nodes.select("node", "size", F.explode(F.array("band", F.col("band") + 1)).alias("band"))
+             .select("node", "size", F.xxhash64("node", "band").alias("place")).join(near.withColumnRenamed("node", "place"), "place"))
     total = sized.agg(F.sum("size")).first()[0] or 0
     parts = (sized.groupBy("root").agg(F.sum("size").alias("size"))
              .select("root", F.ceil(2 * F.col("size") / BLOCK_BYTES).cast("int").alias("parts")))
@@ -186,7 +199,13 @@ def _links(nodes: DataFrame, percent: int) -> DataFrame:
     places = (sized.join(parts, "root").withColumn("own", own)
               .withColumn("other", F.explode(F.when(F.col("parts") <= 2, F.array(F.lit(-1))).otherwise(others)))
               .select("root", "node", F.when(other < 0, whole).otherwise(pair).alias("block")))
-    return nodes.join(places, "node").groupBy("block").applyInArrow(_multiply(percent), "a long, b long")
+    return nodes.select("node", "ngrams").join(places, "node").groupBy("block").applyInArrow(_multiply(percent), "a long, b long")
+
+
+def _release_shuffles(spark: SparkSession) -> None:
+    """Let the shuffles of finished steps leave the disks now: Spark removes them once the JVM has collected their owners."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
 
 
 def group_near_copies(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
@@ -206,16 +225,18 @@ def group_near_copies(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     ranges = n_ranges(n_words / 2)
     shared = shared_places(texts.mapInArrow(_probe(width, percent, ranges), POSTINGS), ranges)
     (texts.join(shared.select(F.col("owner").alias("row_key"), "n_shared"), "row_key", "left")
-     .mapInArrow(_describe(width, percent), "row_key long, doc_id long, n_shingles long, ngrams binary")
+     .mapInArrow(_describe(width, percent), "row_key long, doc_id long, n_shingles long, ngrams binary, band int")
      .withColumn("content", F.md5("ngrams")).write.parquet(f"{folder}/documents"))
+    _release_shuffles(spark)
     described = spark.read.parquet(f"{folder}/documents")
 
     # Equal sets are one node.
     members = described.where("ngrams is not null").select("row_key", "doc_id", "content").distinct()
     first = members.groupBy("content").agg(F.min("row_key").alias("node"))
-    (described.select("row_key", "ngrams").join(first.select(F.col("node").alias("row_key")), "row_key")
-     .dropDuplicates(["row_key"]).select(F.col("row_key").alias("node"), "ngrams", F.octet_length("ngrams").alias("size"))
+    (described.select("row_key", "ngrams", "band").join(first.select(F.col("node").alias("row_key")), "row_key")
+     .dropDuplicates(["row_key"]).select(F.col("row_key").alias("node"), "ngrams", "band", F.octet_length("ngrams").alias("size"))
      .write.parquet(f"{folder}/nodes"))
+    _release_shuffles(spark)
     tied = connected_components(_links(spark.read.parquet(f"{folder}/nodes"), percent))
     rooted = (members.join(first, "content").join(tied, "node", "left")
               .select("row_key", "doc_id", F.coalesce("root", "node").alias("root")))
