@@ -137,8 +137,9 @@ def _merge_ranks(ranks: bytes) -> MergeRanks:
     return MergeRanks(ranks)
 
 
+@lru_cache(maxsize=1)
 def encoder(ranks: bytes) -> PieceTable:
-    """An encoder of whole texts that replays the merges over the distinct words of each call."""
+    """An encoder of whole texts that replays the merges over the new words of each call; a worker keeps it between tasks."""
     vocabulary, pattern = _merge_ranks(ranks), regex.compile(PATTERN)
 
     def encode(pieces: list[str]) -> Iterator[bytes]:

@@ -18,7 +18,7 @@ Encode = Callable[[list[str]], Iterable[bytes]]
 class PieceTable:
     """Packed token ids of the pieces seen so far; it forgets them when they exceed ``limit``."""
 
-    def __init__(self, encode: Encode, limit: int = 400_000):
+    def __init__(self, encode: Encode, limit: int = 1_000_000):
         self._encode, self._limit, self._ids = encode, limit, {}
 
     def _learn(self, texts: list[str]) -> None:

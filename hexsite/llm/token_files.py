@@ -39,14 +39,31 @@ def _tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+@lru_cache(maxsize=1)
 def encoder(definition: str) -> PieceTable:
-    """An encoder of whole texts; the strings of special tokens are ordinary text."""
+    """An encoder of whole texts; the strings of special tokens are ordinary text.  A worker keeps it between tasks."""
     tokenizer = _tokenizer(definition)
 
+    def ids(texts: list[str]) -> Iterator[np.ndarray]:
+        for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+            yield np.array(encoding.ids, dtype=np.int32)
+
+    line_end, = next(ids(["\n"]))
+
     def encode(pieces: list[str]) -> Iterator[bytes]:
-        for at in range(0, len(pieces), 10_000):
-            for encoding in tokenizer.encode_batch_fast(pieces[at:at + 10_000], add_special_tokens=False):
-                yield np.array(encoding.ids, dtype=np.int32).tobytes()
+        """Pieces led by a space go in lines of many: a line end between a word and a space is a token of its own."""
+        simple = [p for p in pieces if p[:1] == " " and p.isprintable()]
+        found = {}
+        for at in range(0, len(simple), 200):
+            line = simple[at:at + 200]
+            joined, = ids(["\n".join(line) + "\n"])
+            packed, start = joined.tobytes(), 0
+            for piece, end in zip(line, np.flatnonzero(joined == line_end).tolist()):
+                found[piece] = packed[4 * start:4 * end]
+                start = end + 1
+        others = [p for p in pieces if p not in found]
+        found.update(zip(others, (x.tobytes() for x in ids(others))))
+        return map(found.__getitem__, pieces)
 
     return PieceTable(encode)
 
@@ -84,7 +101,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, start = encoder(definition), 0
-        compressor = zstandard.ZstdCompressor(level=3, dict_data=_zstd_dictionary(dictionary))
+        compressor = zstandard.ZstdCompressor(level=1, dict_data=_zstd_dictionary(dictionary))
         for block in blocks(batches):
             counts, frames = [], []
             for ids in table.encode(block.column("text").to_pylist()):
