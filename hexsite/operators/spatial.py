@@ -9,13 +9,18 @@ exact test.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexsite.functions.geometry import bbox, haversine_m, polygon_contains
 
+EARTH_RADIUS_M = 6_371_000.0
+
 
 def _tile(x, size: float):
     return F.floor(x / F.lit(size)).cast("long")
@@ -45,7 +50,9 @@ def point_in_polygon_join(points: DataFrame, polygons: DataFrame, lon: str, lat:
     if how == "inner":
         return matched
     key = list(point_key) if point_key else list(points.columns)
-    unmatched = points.join(matched.select(*key).distinct(), key, "left_anti")
+    found = matched.select(*(F.col(k).alias(f"_found_{k}") for k in key)).distinct()
+    same = reduce(and_, (points[k].eqNullSafe(found[f"_found_{k}"]) for k in key))
+    unmatched = points.join(found, same, "left_anti")
     poly_cols = [c for c in matched.columns if c not in points.columns]
     for c in poly_cols:
         unmatched = unmatched.withColumn(c, F.lit(None).cast(matched.schema[c].dataType))
@@ -56,18 +63,24 @@ def distance_join(left: DataFrame, right: DataFrame, left_lonlat: tuple[str, str
                   right_lonlat: tuple[str, str], radius_m: float, on: Sequence[str] = ()) -> DataFrame:
     """Pairs of points at most ``radius_m`` apart (great circle), optionally also equal on ``on``.
 
-    The right side is keyed by its tile; the left side is exploded over the
-    3 x 3 tiles around its own, with tiles at least as large as the radius.
-    Adds ``dist_m``.
+    The right side is keyed by its tile, the left side exploded over all tiles
+    within the radius.  A degree of longitude shrinks towards the poles, so
+    that range widens with latitude; it wraps around the date line.  Adds
+    ``dist_m``.
     """
-    tile_deg = max(radius_m / 111_000.0 * 2.0, 0.01)
+    reach = radius_m / EARTH_RADIUS_M * 1.001
+    n_around = max(1, int(360 / max(2 * math.degrees(reach), 0.01)))
+    tile_deg = 360 / n_around
     llon, llat = left_lonlat
     rlon, rlat = right_lonlat
-    lt = (left.withColumn("_tx", F.explode(F.sequence(_tile(F.col(llon), tile_deg) - 1,
-                                                      _tile(F.col(llon), tile_deg) + 1)))
-          .withColumn("_ty", F.explode(F.sequence(_tile(F.col(llat), tile_deg) - 1,
-                                                  _tile(F.col(llat), tile_deg) + 1))))
-    rt = right.withColumn("_tx", _tile(F.col(rlon), tile_deg)).withColumn("_ty", _tile(F.col(rlat), tile_deg))
+    lat, width = F.radians(F.col(llat)), F.lit(math.sin(min(reach, math.pi / 2)))
+    lon_reach = F.when(F.cos(lat) > width, F.degrees(F.asin(width / F.cos(lat)))).otherwise(180.0)
+    around = F.sequence(_tile(F.col(llon) - lon_reach, tile_deg), _tile(F.col(llon) + lon_reach, tile_deg))
+    lt = (left.withColumn("_tx", F.explode(F.array_distinct(F.transform(around, lambda x: F.pmod(x, F.lit(n_around))))))
+          .withColumn("_ty", F.explode(F.sequence(_tile(F.col(llat) - math.degrees(reach), tile_deg),
+                                                  _tile(F.col(llat) + math.degrees(reach), tile_deg)))))
+    rt = (right.withColumn("_tx", F.pmod(_tile(F.col(rlon), tile_deg), F.lit(n_around)))
+          .withColumn("_ty", _tile(F.col(rlat), tile_deg)))
     joined = lt.join(rt, ["_tx", "_ty", *on], "inner").drop("_tx", "_ty")
     joined = joined.withColumn("dist_m", haversine_m(F.col(llon), F.col(llat), F.col(rlon), F.col(rlat)))
     return joined.filter(F.col("dist_m") <= F.lit(radius_m))

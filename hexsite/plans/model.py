@@ -24,6 +24,10 @@ _CELL_SOURCES = ["ev_chargers", "poi_points", "poi_areas", "transit_points", "tr
                  "activity_places", "road_segments"]
 
 
+#: Tables that the latest model keeps.
+_kept: list[DataFrame] = []
+
+
 class SiteModel:
     """Lazy table graph over the raw tables under ``root``."""
 
@@ -32,6 +36,9 @@ class SiteModel:
         self.root = root
         self.persist = persist
         self._tables: dict[str, DataFrame] = {}
+        # Spark answers any equal plan from a kept table, so an earlier model's would hide files that came since.
+        while _kept:
+            _kept.pop().unpersist()
 
     def raw(self, table: str) -> DataFrame:
         return read_raw(self.spark, self.root, table)
@@ -41,6 +48,7 @@ class SiteModel:
             df = build()
             if self.persist and shared:
                 df = df.persist(StorageLevel.MEMORY_AND_DISK)
+                _kept.append(df)
                 if eager:
                     df.count()
             self._tables[name] = df
