@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import string
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -21,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hexsite.llm.pieces import PieceTable
 from hexsite.llm.sample import pick_rows
 from hexsite.llm.words import blocks
 
@@ -31,41 +32,74 @@ RUN = ("part int, start long, n_tokens long, dictionary_sha256 string, doc_ids a
        "offsets array<long>, frames binary")
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(definition: str) -> Tokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+#: Byte-level vocabularies write a byte as a character: its own if that is printable, else the next one from U+0100.
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_CHARACTERS = {byte: 0x100 + n for n, byte in enumerate(b for b in range(0x100) if b not in _PRINTABLE)}
+
+
+class TokenTable(dict):
+    """Packed 32-bit token ids of the pieces seen so far, each as it reads after a space.
+
+    The split pattern takes one space together with what follows it, so a
+    text may be cut before every space, unless blanks stand on both sides.
+    Such a piece has None for its ids, and its text is encoded as a whole.
+    The strings of special tokens are ordinary text.
+    """
+
+    def __init__(self, definition: str, limit: int = 1_000_000):
+        super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = True
+        self._merge, self._limit = self._tokenizer.model.tokenize, limit
+        self._marks = lru_cache(maxsize=10_000)(self._whole)
+
+    def _part(self, text: str) -> bytes:
+        """Ids of a printable text that the split pattern leaves in one part."""
+        if text.isascii():
+            written = text.replace(" ", chr(BYTE_CHARACTERS[0x20]))
+        else:
+            written = text.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        return array("i", [token.id for token in self._merge(written)]).tobytes()
+
+    def _whole(self, text: str) -> bytes:
+        return array("i", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _word(self, before: str, text: str) -> bytes:
+        """Ids of ``text`` after ``before``, a space or nothing: letters and then punctuation are two parts."""
+        word = text.rstrip(string.punctuation)
+        if not word.isalpha() or max(word) > "\u052f":  # Beyond Cyrillic, libraries may differ on what a letter is.
+            return self._whole(before + text)
+        return self._part(before + word) + (self._marks(text[len(word):]) if len(word) < len(text) else b"")
+
+    def __missing__(self, piece: str) -> bytes | None:
+        first, line_end, second = piece.partition("\n")
+        if not piece or piece[0].isspace():
+            ids = None
+        elif not line_end:
+            ids = self._word(" ", piece)
+        elif first[-1].isspace() or not second or second[0].isspace():
+            ids = self._whole(" " + piece)
+        else:
+            ids = self[first] + self._marks(line_end) + self._word("", second)
+        self[piece] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """Packed token ids of a whole text."""
+        if len(self) > self._limit:
+            self.clear()
+        head, *tail = text.split(" ")
+        try:
+            return self._whole(head) + b"".join(map(self.__getitem__, tail))
+        except TypeError:
+            return self._whole(text)
 
 
 @lru_cache(maxsize=1)
-def encoder(definition: str) -> PieceTable:
-    """An encoder of whole texts; the strings of special tokens are ordinary text.  A worker keeps it between tasks."""
-    tokenizer = _tokenizer(definition)
-
-    def ids(texts: list[str]) -> Iterator[np.ndarray]:
-        for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield np.array(encoding.ids, dtype=np.int32)
-
-    line_end, = next(ids(["\n"]))
-
-    def encode(pieces: list[str]) -> Iterator[bytes]:
-        """Pieces led by a space go in lines of many: a line end between a word and a space is a token of its own."""
-        simple = [p for p in pieces if p[:1] == " " and p.isprintable()]
-        found = {}
-        for at in range(0, len(simple), 200):
-            line = simple[at:at + 200]
-            joined, = ids(["\n".join(line) + "\n"])
-            packed, start = joined.tobytes(), 0
-            for piece, end in zip(line, np.flatnonzero(joined == line_end).tolist()):
-                found[piece] = packed[4 * start:4 * end]
-                start = end + 1
-        others = [p for p in pieces if p not in found]
-        found.update(zip(others, (x.tobytes() for x in ids(others))))
-        return map(found.__getitem__, pieces)
-
-    return PieceTable(encode)
+def token_table(definition: str) -> TokenTable:
+    """The table of a tokenizer; a worker keeps it between tasks."""
+    return TokenTable(definition)
 
 
 def train_dictionary(samples: list[bytes]) -> bytes:
@@ -94,19 +128,20 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     short = texts.where(F.octet_length("text") <= SAMPLE_DOC_BYTES).withColumn("row_key", F.xxhash64("doc_id", "text"))
     sample = pick_rows(short, "row_key", SAMPLE_DOCS).select("text").collect()
-    dictionary = train_dictionary([ids.tobytes() + end for ids in encoder(definition).encode([r.text for r in sample])])
+    dictionary = train_dictionary([token_table(definition).encode(r.text) + end for r in sample])
     digest = hashlib.sha256(dictionary).hexdigest()
     docs.sparkSession.range(1).select(F.lit(digest).alias("sha256"), F.lit(dictionary).alias("data")).write.parquet(
         f"{folder}/dictionary")
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, start = encoder(definition), 0
+        table, start = token_table(definition), 0
         compressor = zstandard.ZstdCompressor(level=1, dict_data=_zstd_dictionary(dictionary))
         for block in blocks(batches):
             counts, frames = [], []
-            for ids in table.encode(block.column("text").to_pylist()):
-                counts.append(len(ids) + 1)
-                frames.append(compressor.compress(ids.tobytes() + end))
+            for text in block.column("text").to_pylist():
+                ids = table.encode(text) + end
+                counts.append(len(ids) // 4)
+                frames.append(compressor.compress(ids))
             offsets = np.cumsum([0, *map(len, frames)]).tolist()
             yield pa.RecordBatch.from_pylist(
                 [{"part": TaskContext.get().partitionId(), "start": start, "n_tokens": sum(counts),

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from hexsite.llm import archive, byte_pairs
 from hexsite.llm.decontamination import WORD, find_benchmark_passages
 from hexsite.llm.shards import write_shards
-from hexsite.llm.token_files import read_token_files, write_token_files
+from hexsite.llm.token_files import TokenTable, read_token_files, write_token_files
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -146,3 +146,17 @@ def test_benchmark_passages(spark, odd_docs, odd_rows, no_docs, monkeypatch):
             assert all(texts[r.row.doc_id][h.start:h.end].translate(LOWER) == w[h.word] for h in r.hits)
     assert find_benchmark_passages(no_docs, benchmark).collect() == []
     assert all(not r.hits for r in find_benchmark_passages(odd_docs, benchmark.limit(0)).collect())
+
+
+def test_token_table_equals_whole_text_encoding():
+    with open(DEFINITION, encoding="utf-8") as file:
+        definition = file.read()
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True
+    table, some = TokenTable(definition, limit=500), random.Random(5)
+    # Made-up fragments that stand next to each other in every way.
+    parts = list("ab' .,!\n\t é ß漢1９²Ж…<|>s　​🙂ǅʰº͸\x1c\x85_") + ["<|endoftext|>", " the", "'s", "n't", "  ", "\r\n"]
+    for _ in range(5000):
+        text = "".join(some.choice(parts) for _ in range(some.randrange(25)))
+        assert np.frombuffer(table.encode(text), dtype=np.int32).tolist() == tokenizer.encode(
+            text, add_special_tokens=False).ids, ascii(text)
