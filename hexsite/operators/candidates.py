@@ -6,6 +6,8 @@ the side that is broadcast; road and station tables are never collected.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -112,3 +114,42 @@ def fine_cells_in_shortlist(fine_cells: DataFrame, shortlist: DataFrame, fine_re
     sl = F.broadcast(shortlist.select("region_code", "region", cell_col(coarse_res)))
     out = fine.join(sl, ["region_code", "region", cell_col(coarse_res)], "inner")
     return out.select("region_code", "region", cell_col(fine_res), cell_col(coarse_res), *CELL_COLUMNS)
+
+
+def candidate_road_traffic(candidates: DataFrame, traffic: DataFrame) -> DataFrame:
+    """How congested each candidate road is: usual speed ratio, delay and closures over all landed responses.
+
+    Responses are summed per road before the join, so a road polled often
+    stays one row.  Roads without traffic keep counts of 0.
+    """
+    per_road = traffic.groupBy("road_feature_id").agg(
+        F.count(F.lit(1)).alias("responses_cnt"), F.count("speed_ratio").alias("measured_cnt"),
+        F.avg("speed_ratio").alias("speed_ratio_avg"), F.min("speed_ratio").alias("speed_ratio_min"),
+        F.avg("delay_sec").alias("delay_sec_avg"), F.max("delay_sec").alias("delay_sec_max"),
+        F.count_if("road_closure").alias("closures_cnt"), F.max("snapshot_ts").alias("last_snapshot_ts"))
+    return (candidates.select("region_code", "region", "h3_r7", "road_feature_id", "degurba", "macro_score",
+                              "traffic_scope", "near_ev_station", "ev_station_id", "highway")
+            .join(per_road, "road_feature_id", "left")
+            .select("region_code", "region", "h3_r7", "road_feature_id", "degurba", "macro_score", "traffic_scope",
+                    "near_ev_station", "ev_station_id", "highway",
+                    *(F.coalesce(c, F.lit(0)).alias(c) for c in ["responses_cnt", "measured_cnt"]),
+                    "speed_ratio_avg", "speed_ratio_min", "delay_sec_avg", "delay_sec_max",
+                    F.coalesce("closures_cnt", F.lit(0)).alias("closures_cnt"), "last_snapshot_ts"))
+
+
+def shortlist_features(fine_cells: DataFrame, shortlist: DataFrame, urbanisation: DataFrame,
+                       marts: Sequence[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
+    """One wide row per fine cell inside the shortlist: its coarse cell's score and columns of the fine marts.
+
+    ``marts`` pairs a table of one row per fine cell with the columns to
+    take; a cell without a row there, or with a null, gets 0.
+    """
+    keys = key_cols(10)
+    out = (fine_cells.select(*keys, "h3_r7")
+           .join(F.broadcast(shortlist.select("region_code", "region", "h3_r7", "macro_score")),
+                 ["region_code", "region", "h3_r7"])
+           .join(urbanisation.select(*keys, "degurba"), keys, "left"))
+    for mart, columns in marts:
+        out = out.join(mart.select(*keys, *columns), keys, "left")
+    taken = [c for _, columns in marts for c in columns]
+    return out.select(*keys, "h3_r7", "macro_score", "degurba", *(F.coalesce(c, F.lit(0)).alias(c) for c in taken))

@@ -7,10 +7,16 @@ nothing because rows already present by key are skipped.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hexsite.functions.dedup import latest_per_key
+from hexsite.operators.quarantine import TRAFFIC_RULES, broken_rules
+
 S, L, I, D, B, TS = (T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType(), T.BooleanType(),
                      T.TimestampNTZType())
 V = T.VariantType()
@@ -48,19 +54,27 @@ def conform(df: DataFrame, columns) -> DataFrame:
     return df.select(*out)
 
 
-def _append_new(delivery: DataFrame, existing: DataFrame | None, key) -> DataFrame:
-    d = delivery.dropDuplicates(key)
-    return d if existing is None else d.join(existing.select(*key), key, "left_anti")
+def _append_new(delivery: DataFrame, existing: DataFrame | None, columns, key) -> DataFrame:
+    """One row per key, of differing ones the smallest, without those in ``existing``; nulls in a key are equal."""
+    d = conform(latest_per_key(delivery, [k for k in key if k in delivery.columns], [], [
+        f.name for f in delivery.schema if isinstance(f.dataType, T.AtomicType) and f.name not in key]), columns)
+    if existing is None:
+        return d
+    landed = existing.select(*(F.col(k).alias(f"landed_{k}") for k in key))
+    return d.join(landed, reduce(and_, (d[k].eqNullSafe(landed[f"landed_{k}"]) for k in key)), "left_anti")
 
 
 def land_station_matches(delivery: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Rows of a station-match delivery to append: candidate cell, query point, station, distance and rank."""
-    return _append_new(conform(delivery, STATION_MATCH_COLUMNS), existing, STATION_MATCH_KEY)
+    return _append_new(delivery, existing, STATION_MATCH_COLUMNS, STATION_MATCH_KEY)
 
 
 def land_traffic(delivery: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """Rows of a traffic-flow delivery to append, with speed ratio, delay seconds and delay ratio derived."""
-    d = delivery
+    """Rows of a traffic-flow delivery to append, with speed ratio, delay seconds and delay ratio derived.
+
+    Rows that break a rule of ``TRAFFIC_RULES`` are left to the quarantine.
+    """
+    d = delivery.where(broken_rules(r for r in TRAFFIC_RULES if r[0] in delivery.columns) == "")
     if "speed_ratio" not in d.columns:
         d = d.withColumn("speed_ratio", F.try_divide(F.col("current_speed").cast("double"),
                                                      F.col("free_flow_speed").cast("double")))
@@ -69,4 +83,4 @@ def land_traffic(delivery: DataFrame, existing: DataFrame | None = None) -> Data
     if "delay_ratio" not in d.columns:
         d = d.withColumn("delay_ratio", F.try_divide(F.col("current_travel_time").cast("double"),
                                                      F.col("free_flow_travel_time").cast("double")))
-    return _append_new(conform(d, TRAFFIC_COLUMNS), existing, TRAFFIC_KEY)
+    return _append_new(d, existing, TRAFFIC_COLUMNS, TRAFFIC_KEY)

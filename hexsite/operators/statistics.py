@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hexsite.functions.cells import cell_shape
 from hexsite.functions.dedup import latest_load_order, latest_per_key
@@ -13,17 +12,6 @@ from hexsite.operators.entities import level4_areas
 from hexsite.operators.grid import cell_col, key_cols
 from hexsite.operators.spatial import point_in_polygon_join
 
-S, L, I, D, TS = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType(), T.TimestampNTZType()
-
-NUTS_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
-    ("nuts_id", S), ("cntr_code", S), ("name_latn", S), ("levl_code", S), ("level", I), ("year", S),
-    ("scale", S), ("crs", S), ("geom_wkt", S), ("source_file", S), ("load_ts", TS)]])
-
-VEHICLE_STOCK_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
-    ("snapshot", S), ("dataset", S), ("freq", S), ("vehicle", S), ("unit", S), ("geo", S), ("year", I),
-    ("value", D), ("ingest_ts", TS), ("source_file", S), ("load_ts", TS)]])
-
-
 def nuts_regions(nuts: DataFrame) -> DataFrame:
     """Statistical-region outlines: latest row per (level, country, id, year, scale, projection), then valid WKT.
 

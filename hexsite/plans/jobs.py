@@ -14,17 +14,28 @@ from hexsite.functions.tags import parse_tags
 from hexsite.operators import availability as AV
 from hexsite.operators import candidates as C
 from hexsite.operators import features as FT
+from hexsite.operators import landing as LD
 from hexsite.operators import overlay as OV
 from hexsite.operators import quality as Q
 from hexsite.operators import scoring as SC
+from hexsite.operators import statistics as ST
+from hexsite.operators.quarantine import provider_quarantine as provider_rejects
 from hexsite.plans.model import SiteModel
 from hexsite.sources.schemas import ENTITY_SOURCES
+from hexsite.sources.sinks import write_version
+from hexsite.streaming.refresh import run_folder
 
 
 def _m(spark: SparkSession, root: str) -> SiteModel:
     return SiteModel(spark, root, persist=True)
 
 
+def _written(spark: SparkSession, table: DataFrame, name: str, by=()) -> DataFrame:
+    """``table`` written to a fresh folder under the session's ``spark.checkpoint.dir`` and read back."""
+    path = write_version(table, run_folder(spark, name), by)
+    return spark.read.schema(table.schema).parquet(path).select(*table.columns)
+
+
 # --- entities ---------------------------------------------------------------------
 
 def admin_areas(spark, root):
@@ -298,6 +309,28 @@ def candidate_roads_r7(spark, root):
     return C.candidate_roads(_area_roads(m), _station_roads(m))
 
 
+def candidate_road_traffic_r7(spark, root):
+    m = _m(spark, root)
+    return C.candidate_road_traffic(C.candidate_roads(_area_roads(m), _station_roads(m)),
+                                    LD.land_traffic(m.raw("traffic_snapshots")))
+
+
+def shortlist_features_r10(spark, root):
+    """Fine features of the shortlisted areas, written by region; the marts are built for those cells alone."""
+    m = _m(spark, root)
+    shortlist = _shortlist(m)
+    fine = _written(spark, C.fine_cells_in_shortlist(m.cells(10), shortlist), "fine_cells_in_shortlist")
+    m._tables["cells_r10"] = fine.drop("h3_r7")
+    marts = [(OV.population_per_cell(_population(m, 10), 10), ["pop_total", "emp_total"]),
+             (_charging(m, 10), ["chargers_cnt", "sockets_cnt_sum"]),
+             (_poi_points(m, 10), ["poi_points_cnt", "parking_cnt"]),
+             (_building(m, 10), ["buildings_cnt", "floor_area_m2_est_sum", "built_up_share"]),
+             (_road(m, 10), ["roads_len_m_sum", "roads_major_len_m_sum"]),
+             (_transit_network(m, 10), ["transit_points_cnt", "transit_lines_len_m_sum"])]
+    return _written(spark, C.shortlist_features(fine, shortlist, _urbanisation(m, 10), marts),
+                    "shortlist_features_r10", ["region_code", "region"])
+
+
 def fine_cells_in_shortlist(spark, root):
     m = _m(spark, root)
     return C.fine_cells_in_shortlist(m.cells(10), _shortlist(m))
@@ -322,6 +355,45 @@ def station_availability_by_cell_r7(spark, root):
     return AV.station_availability_by_cell(_stations(m), AV.distinct_snapshots(m.raw("ev_availability")), 7)
 
 
+def land_traffic(spark, root):
+    return LD.land_traffic(_m(spark, root).raw("traffic_snapshots"))
+
+
+def provider_quarantine(spark, root):
+    """Every provider row that the landing jobs reject, written as the quarantine table."""
+    m = _m(spark, root)
+    return _written(spark, provider_rejects(m.raw("ev_stations"), m.raw("ev_availability"),
+                                            m.raw("traffic_snapshots")), "provider_quarantine")
+
+
+# --- statistics ---------------------------------------------------------------------
+
+def nuts_regions(spark, root):
+    return ST.nuts_regions(_m(spark, root).raw("stat_region_outlines"))
+
+
+def vehicle_stock(spark, root):
+    return ST.vehicle_stock(_m(spark, root).raw("vehicle_stock_series"))
+
+
+def latest_stock_pivot(spark, root):
+    return ST.latest_stock_pivot(vehicle_stock(spark, root))
+
+
+def _ev_stock(m: SiteModel, res: int) -> DataFrame:
+    return ST.ev_stock_features(ST.latest_stock_pivot(ST.vehicle_stock(m.raw("vehicle_stock_series"))),
+                                ST.nuts_regions(m.raw("stat_region_outlines")), m.entity("admin_areas"),
+                                m.cells(res), res)
+
+
+def ev_stock_features_r7(spark, root):
+    return _ev_stock(_m(spark, root), 7)
+
+
+def ev_stock_features_r10(spark, root):
+    return _ev_stock(_m(spark, root), 10)
+
+
 # --- quality and audits ---------------------------------------------------------------
 
 def quality_report_ev_chargers(spark, root):

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-S, L, I, D, TS = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType(), T.TimestampNTZType()
+S, L, I, D, B, TS = (T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType(), T.BooleanType(),
+                     T.TimestampNTZType())
 
 
 def _schema(*fields):
@@ -46,6 +47,17 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "ev_availability": _schema(("charging_availability_id", S), ("snapshot_ts", TS), ("connector_type", S),
                                ("power_kw", D), ("total", L), ("available", L), ("occupied", L),
                                ("reserved", L), ("unknown", L), ("out_of_service", L), ("raw_avail_json", S)),
+    "stat_region_outlines": _schema(("nuts_id", S), ("cntr_code", S), ("name_latn", S), ("levl_code", S),
+                                    ("level", I), ("year", S), ("scale", S), ("crs", S), ("geom_wkt", S),
+                                    ("source_file", S), ("load_ts", TS)),
+    "vehicle_stock_series": _schema(("snapshot", S), ("dataset", S), ("freq", S), ("vehicle", S), ("unit", S),
+                                    ("geo", S), ("year", I), ("value", D), ("ingest_ts", TS), ("source_file", S),
+                                    ("load_ts", TS)),
+    "traffic_snapshots": _schema(("run_id", S), ("snapshot_ts", TS), ("request_point_key", S),
+                                 ("request_point_lat", D), ("request_point_lon", D), ("road_feature_id", S),
+                                 ("road_osm_id", S), ("frc", S), ("current_speed", I), ("free_flow_speed", I),
+                                 ("current_travel_time", I), ("free_flow_travel_time", I), ("confidence", D),
+                                 ("road_closure", B), ("http_status", I), ("error_message", S), ("raw_json", S)),
 }
 
 # Raw map layer behind each cleaned map entity.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from hexsite.operators import landing as LD
 from hexsite.operators import statistics as ST
+from hexsite.sources.schemas import RAW_SCHEMAS
 
 T1 = dt.datetime(2025, 9, 1)
 T2 = dt.datetime(2025, 10, 1)
@@ -18,7 +19,7 @@ def test_nuts_latest_then_geometry(spark):
             ("DE2", "DE", "Zwei", "2", 2, "2024", "01m", "4326", SQ, "a", T1),
             ("DE2", "DE", "Zwei", "2", 2, "2024", "01m", "4326", SQ.replace("6.2", "6.3"), "b", T2),
             (None, "DE", "Nix", "2", 2, "2024", "01m", "4326", SQ, "a", T1)]
-    out = {r.nuts_id: r for r in ST.nuts_regions(spark.createDataFrame(rows, ST.NUTS_SCHEMA)).collect()}
+    out = {r.nuts_id: r for r in ST.nuts_regions(spark.createDataFrame(rows, RAW_SCHEMAS["stat_region_outlines"])).collect()}
     # the newest DE1 version is unreadable, so DE1 vanishes instead of falling back
     assert set(out) == {"DE2"}
     assert out["DE2"].feature_id == "NUTS:2024:01m:4326:2:DE2" and out["DE2"].source_file == "b"
@@ -33,7 +34,7 @@ def test_vehicle_stock_and_pivot(spark):
             ("s1", "d", "A", "VG_LE3P5", "PC", "DE1", 2022, 0.4, T1, "a", T1),
             ("s1", "d", "Q", "CAR", "NR", "DE1", 2024, 99.0, T1, "a", T1),
             ("s1", "d", "A", None, "NR", "DE1", 2024, 1.0, T1, "a", T1)]
-    stock = ST.vehicle_stock(spark.createDataFrame(rows, ST.VEHICLE_STOCK_SCHEMA))
+    stock = ST.vehicle_stock(spark.createDataFrame(rows, RAW_SCHEMAS["vehicle_stock_series"]))
     got = {(r.year, r.vehicle, r.unit, r.freq): r for r in stock.collect()}
     assert len(got) == 6
     assert got[(2023, "CAR", "NR", "A")].value == 13.0
