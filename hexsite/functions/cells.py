@@ -197,14 +197,19 @@ def overlap_area_m2(parts, cell_h: int, res: int, boundary=None, center=None) ->
     area2 = (hexagon[:, 0] * np.roll(hexagon[:, 1], -1) - np.roll(hexagon[:, 0], -1) * hexagon[:, 1]).sum()
     if area2 < 0:
         hexagon = hexagon[::-1]
+    # A cell with extra corners on an icosahedron edge may be concave: clip by its triangles around the centre.
+    windows = [hexagon] if len(hexagon) <= 6 else [
+        np.array([(0.0, 0.0), a, b]) for a, b in zip(hexagon, np.roll(hexagon, -1, axis=0))]
     total = 0.0
     for rings in parts:
         for n, ring in enumerate(rings):
-            clipped = _clip_convex(_gnomonic(_open(ring), lon0, lat0), hexagon)
-            if len(clipped) < 3:
-                continue
-            a = ring_area_m2(_inverse_gnomonic(clipped, lon0, lat0), H.EARTH_RADIUS_M)
-            total += a if n == 0 else -a
+            flat = _gnomonic(_open(ring), lon0, lat0)
+            for window in windows:
+                clipped = _clip_convex(flat, window)
+                if len(clipped) < 3:
+                    continue
+                a = ring_area_m2(_inverse_gnomonic(clipped, lon0, lat0), H.EARTH_RADIUS_M)
+                total += a if n == 0 else -a
     return max(total, 0.0)
 
 

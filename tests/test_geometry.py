@@ -1,5 +1,7 @@
 import numpy as np
 
+from hexsite.functions import hexgrid as H
+from hexsite.functions.cells import cover_cells, overlap_area_m2
 from hexsite.functions.geometry import is_valid, measure, parse_wkt, ring_area_m2
 
 
@@ -63,3 +65,15 @@ def test_long_outlines_are_tested_for_crossings():
     for points, valid in ((ring, True), (crossing, False)):
         closed = np.vstack([points, points[:1]])
         assert is_valid(("POLYGON", [[closed]])) is valid
+
+
+def test_cells_cover_polygons_without_gaps():
+    some = np.random.default_rng(4)
+    places = [(-16.8877, 61.8411, 0.0107, 0.1128)]  # Crosses an icosahedron edge, where cells have extra corners.
+    places += [(some.uniform(-20, 30), some.uniform(35, 69), *some.uniform(0.0005, 0.05, 2)) for _ in range(15)]
+    for lon, lat, w, h in places:
+        ring = np.array([(lon, lat), (lon + w, lat), (lon + w, lat + h), (lon, lat + h), (lon, lat)])
+        found = dict(cover_cells([[ring]], 7))
+        assert abs(sum(found.values()) / ring_area_m2(ring) - 1) < 1e-4
+        near = H.grid_disk(H.latlng_to_cell(ring[:1, 1], ring[:1, 0], 7), 7, 8).ravel()
+        assert {format(int(c), "x") for c in near if c >= 0 and overlap_area_m2([[ring]], int(c), 7) > 0} == set(found)
