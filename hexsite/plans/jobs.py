@@ -556,7 +556,7 @@ def entity_load_audit(spark, root):
 
 def _refresh(spark, root, entity: str, keys):
     from hexsite.operators import entities as E
-    from hexsite.sources.raw import raw_path
+    from hexsite.sources.raw import raw_path, read_raw
     from hexsite.streaming.refresh import read_buckets, refresh_latest, run_folder
 
     raw_table = ENTITY_SOURCES[entity]
@@ -564,7 +564,10 @@ def _refresh(spark, root, entity: str, keys):
     target = f"{run}/table"
     refresh_latest(spark, raw_path(root, raw_table), raw_table, getattr(E, entity), keys, target,
                    f"{run}/checkpoint")
-    return read_buckets(spark, target)
+    table = read_buckets(spark, target)
+    if table is None:  # No raw row survived cleaning.
+        return getattr(E, entity)(read_raw(spark, root, raw_table).limit(0))
+    return table
 
 
 def refresh_ev_chargers_stream(spark, root):

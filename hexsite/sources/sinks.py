@@ -8,6 +8,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hexsite.sources.folders import complete_versions
+
 
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str] = ("region_code", "region")) -> None:
     """Rebuild a table in full, one folder per partition value (readers prune by region)."""
@@ -38,9 +40,7 @@ def write_version(df: DataFrame, table_root: str, partition_by: Sequence[str] =
 
 def read_current(spark: SparkSession, table_root: str) -> DataFrame:
     """The newest complete version of a table written with ``write_version``."""
-    root = table_root[len("file:"):] if table_root.startswith("file:") else table_root
-    done = sorted(n for n in os.listdir(root)
-                  if n.startswith("v=") and os.path.exists(os.path.join(root, n, "_SUCCESS")))
+    done = complete_versions(spark, table_root)
     if not done:
         raise FileNotFoundError(f"no complete version under {table_root}")
     return spark.read.parquet(os.path.join(table_root, done[-1]))

@@ -21,30 +21,22 @@ from pyspark.sql import types as T
 
 from hexsite.functions.dedup import latest_load_order, latest_per_key
 from hexsite.operators import availability as AV
+from hexsite.sources.folders import complete_versions, list_names
 from hexsite.sources.schemas import RAW_SCHEMAS
 
-_SUCCESS = "_SUCCESS"
-
 
 def _local(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-def _versions(target: str) -> list[int]:
-    """Complete version ids under ``target`` (local or mounted paths)."""
-    root = _local(target)
-    if not os.path.isdir(root):
-        return []
-    out = []
-    for name in os.listdir(root):
-        if name.startswith("v=") and os.path.exists(os.path.join(root, name, _SUCCESS)):
-            out.append(int(name[2:]))
-    return sorted(out)
+def _versions(spark: SparkSession, target: str) -> list[int]:
+    """Complete version ids under ``target``."""
+    return [int(name[2:]) for name in complete_versions(spark, target)]
 
 
 def latest_version(spark: SparkSession, target: str, before: int | None = None) -> DataFrame | None:
     """The newest complete version of a versioned table (optionally older than ``before``)."""
-    vs = [v for v in _versions(target) if before is None or v < before]
+    vs = [v for v in _versions(spark, target) if before is None or v < before]
     if not vs:
         return None
     return spark.read.parquet(os.path.join(target, f"v={vs[-1]:010d}"))
@@ -83,14 +75,13 @@ def key_bucket(keys: Sequence[str], buckets: int):
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets))
 
 
-def _bucket_paths(target: str, before: int | None = None, only=None) -> list[str]:
+def _bucket_paths(spark: SparkSession, target: str, before: int | None = None, only=None) -> list[str]:
     """Newest complete version folder of every bucket (older than ``before``)."""
     chosen = {}
-    for v in _versions(target):
+    for v in _versions(spark, target):
         if before is not None and v >= before:
             continue
-        folder = os.path.join(_local(target), f"v={v:010d}")
-        for name in os.listdir(folder):
+        for name in list_names(spark, os.path.join(target, f"v={v:010d}")):
             if name.startswith(f"{BUCKET}="):
                 chosen[name[len(BUCKET) + 1:]] = os.path.join(target, f"v={v:010d}", name)
     if only is not None:
@@ -101,7 +92,7 @@ def _bucket_paths(target: str, before: int | None = None, only=None) -> list[str
 
 def read_buckets(spark: SparkSession, target: str, before: int | None = None, only=None) -> DataFrame | None:
     """Current rows of a bucketed table: per bucket, its newest complete version."""
-    paths = _bucket_paths(target, before, only)
+    paths = _bucket_paths(spark, target, before, only)
     return spark.read.parquet(*paths) if paths else None
 
 
@@ -153,11 +144,11 @@ def _fact_increments(spark: SparkSession, facts: str, before: int, dates: Sequen
     smallest raw JSON per key."""
     paths = []
     wanted = {f"snapshot_date={d}" for d in dates}
-    for v in _versions(facts):
+    for v in _versions(spark, facts):
         if v >= before:
             continue
-        folder = os.path.join(_local(facts), f"v={v:010d}")
-        paths += [os.path.join(facts, f"v={v:010d}", n) for n in os.listdir(folder) if n in wanted]
+        folder = os.path.join(facts, f"v={v:010d}")
+        paths += [os.path.join(folder, n) for n in list_names(spark, folder) if n in wanted]
     if not paths:
         return None
     parts = spark.read.parquet(*paths)
@@ -270,8 +261,11 @@ def refresh_availability(spark: SparkSession, source: str, state: str, checkpoin
 
 
 def read_latest_status(spark: SparkSession, state: str) -> DataFrame:
-    """The latest-status table of an availability state folder (raw JSON dropped)."""
-    return read_buckets(spark, os.path.join(state, "latest_status")).drop("raw_avail_json")
+    """The latest-status table of an availability state folder (raw JSON dropped); empty before the first valid row."""
+    found = read_buckets(spark, os.path.join(state, "latest_status"))
+    if found is None:
+        return AV.latest_status(spark.createDataFrame([], RAW_SCHEMAS["ev_availability"]))
+    return found.drop("raw_avail_json")
 
 
 def read_hourly_occupancy(spark: SparkSession, state: str) -> DataFrame:
