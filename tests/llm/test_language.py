@@ -34,6 +34,19 @@ def test_evidence_beside_the_text(spark):
     assert identify_languages(docs.limit(0), "tag", "url").collect() == []
 
 
+def test_rare_languages_are_known(spark, monkeypatch):
+    """Invented pages: one language has a single page among many, another only pages longer than what is learned from."""
+    monkeypatch.setattr("hexsite.llm.language.TRAINING_DOCS", 5)
+    monkeypatch.setattr("hexsite.llm.language.TRAINING_CHARS", 2000)
+    rng = random.Random(6)
+    sounds = {"en": ["the", "and", "tion", "ing"], "fi": ["yksi", "kaksi", "hyvää", "talo"], "cy": ["llan", "ddwr", "wyth", "ffordd"]}
+    languages = ["en"] * 600 + ["fi"] + ["cy"] * 3
+    rows = [(k, " ".join(rng.choices(sounds[x], k=9000 if x == "cy" else 60)), x) for k, x in enumerate(languages)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.language for r in identify_languages(docs, address=None).collect()}
+    assert [found[k] for k in range(len(rows))] == languages
+
+
 def test_pipeline_stages(spark, data_root):
     folder = f"{data_root}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
