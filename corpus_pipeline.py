@@ -23,8 +23,11 @@ from hexsite.session import checkpoint_root
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose text is in a known language; those without text go too."""
-    rejected = identify_languages(docs).where(F.col("language").isNull() | (F.col("language") == UNKNOWN))
+    """Documents without those in no known language and those without text.
+
+    Where no document declares a language, none can be judged, and all with text stay.
+    """
+    rejected = identify_languages(docs).where(~F.col("has_text") | (F.col("language") == UNKNOWN))
     key = F.xxhash64("doc_id", "text")
     return docs.join(rejected.select("row_key").distinct(), key == F.col("row_key"), "left_anti")
 

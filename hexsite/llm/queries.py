@@ -83,7 +83,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each document, and whether it is one that the corpus keeps."""
     found = identify_languages(_table(spark, folder, "documents"))
     return found.select("doc_id", "language", "probability",
-                        F.coalesce(F.col("language") != UNKNOWN, F.lit(False)).alias("kept"))
+                        (F.col("has_text") & F.coalesce(F.col("language") != UNKNOWN, F.lit(True))).alias("kept"))
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

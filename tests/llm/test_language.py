@@ -3,6 +3,7 @@
 import random
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from hexsite.llm.language import identify_languages, train_model
@@ -47,6 +48,12 @@ def test_rare_languages_are_known(spark, monkeypatch):
     assert [found[k] for k in range(len(rows))] == languages
 
 
+def test_documents_stay_where_no_language_is_declared(spark):
+    rows = [(1, "the first page", None), (2, "the second page", None), (3, None, None), (4, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("source", F.lit("site.com"))
+    assert sorted(r.doc_id for r in corpus_pipeline.known_languages(spark, docs, "").collect()) == [1, 2]
+
+
 def test_pipeline_stages(spark, data_root):
     folder = f"{data_root}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
