@@ -10,11 +10,12 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hexsite.llm.words import blocks
@@ -97,7 +98,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     A null text has no words, an item without an id counts under the empty id.
 
     An automaton holds at most ``AUTOMATON_BYTES`` of item text, or one item.
-    A larger benchmark is searched in that many passes, whose hits are united.
+    A larger benchmark is searched in that many passes, whose hits are united
+    for each row.
     """
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"),
                              F.coalesce("text", F.lit("")).alias("text"))
@@ -105,17 +107,23 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     parts = 1 + int(size / AUTOMATON_BYTES)
     rows = docs.select(F.struct("*").alias("row"), "text")
     shape = f"row {rows.schema['row'].dataType.simpleString()}, {HITS}"
-    passes = []
-    for part in range(parts):
+
+    def search(part: int) -> DataFrame:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        passes.append(rows.mapInArrow(_scan([tuple(x) for x in own], window), shape))
+        return rows.mapInArrow(_scan([tuple(x) for x in own], window), shape)
+
+    found = search(0)
     if parts == 1:
-        return passes[0]
-    every = passes[0]
-    for more in passes[1:]:
-        every = every.unionByName(more.where(F.size("hits") > 0))
-    key = F.xxhash64("row")
-    return every.groupBy(key.alias("row_key")).agg(
-        F.first("row").alias("row"), F.max("n_words").alias("n_words"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("hits")))).alias("hits"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids")).drop("row_key")
+        return found
+    # Hits depend on the text alone, so those of later passes are kept once for each text and reach all its rows.
+    more = reduce(DataFrame.unionByName, (
+        search(part).where(F.size("hits") > 0).select(F.md5("row.text").alias("text_key"), "hits", "item_ids")
+        .dropDuplicates(["text_key"]) for part in range(1, parts)))
+    more = more.groupBy("text_key").agg(F.flatten(F.collect_list("hits")).alias("more_hits"),
+                                        F.flatten(F.collect_list("item_ids")).alias("more_ids"))
+
+    def united(own: str, others: str) -> Column:
+        return F.when(F.col(others).isNull(), F.col(own)).otherwise(F.array_sort(F.array_union(own, others))).alias(own)
+
+    return (found.withColumn("text_key", F.md5("row.text")).join(more, "text_key", "left")
+            .select("row", "n_words", united("hits", "more_hits"), united("item_ids", "more_ids")))
