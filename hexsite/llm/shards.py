@@ -26,6 +26,12 @@ def _shuffle_bucket(seed: int):
     return shuffle
 
 
+def deal_positions(rows: DataFrame, n_rows: int, shards: int) -> DataFrame:
+    """``rows`` with the ``shard`` and ``slot`` of their ``position`` among ``n_rows``."""
+    return (rows.withColumn("shard", F.expr(f"cast(((position + 1) * {shards} - 1) div {max(n_rows, 1)} as int)"))
+            .withColumn("slot", F.expr(f"position - cast(shard as long) * {n_rows} div {shards}")).drop("position"))
+
+
 def write_shards(docs: DataFrame, folder: str, shards: int = 16, seed: int = 0) -> None:
     """Write every row of ``docs (doc_id, text)`` to ``folder`` as ``row, slot``, partitioned by ``shard``.
 
@@ -43,9 +49,6 @@ def write_shards(docs: DataFrame, folder: str, shards: int = 16, seed: int = 0)
     counts = rows.groupBy("bucket").agg(F.count("*").alias("n"))
     before = counts.select("bucket", (F.sum("n").over(Window.orderBy("bucket")) - F.col("n")).alias("before"))
     shape = f"bucket int, place long, row {rows.schema['row'].dataType.simpleString()}"
-    position = F.col("before") + F.col("place")
-    shard = F.expr(f"((before + place + 1) * {shards} - 1) div {max(n_rows, 1)}")
-    (rows.groupBy("bucket").applyInArrow(_shuffle_bucket(seed), shape).join(F.broadcast(before), "bucket")
-     .select("row", shard.cast("int").alias("shard"), position.alias("position"))
-     .withColumn("slot", F.col("position") - F.expr(f"shard * {n_rows} div {shards}")).drop("position")
-     .write.partitionBy("shard").parquet(folder))
+    placed = (rows.groupBy("bucket").applyInArrow(_shuffle_bucket(seed), shape).join(F.broadcast(before), "bucket")
+              .select("row", (F.col("before") + F.col("place")).alias("position")))
+    deal_positions(placed, n_rows, shards).write.partitionBy("shard").parquet(folder)

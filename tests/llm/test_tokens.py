@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from hexsite.llm import archive, byte_pairs
 from hexsite.llm.decontamination import WORD, find_benchmark_passages
-from hexsite.llm.shards import write_shards
+from hexsite.llm.shards import deal_positions, write_shards
 from hexsite.llm.token_files import TokenTable, read_token_files, write_token_files
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -83,6 +83,13 @@ def test_shards(odd_docs, odd_rows, no_docs, tmp_path, spark, monkeypatch):
     write_shards(no_docs, f"{tmp_path}/none")
 
 
+def test_slots_of_many_rows(spark):
+    n_rows = 1_000_000_007
+    ends = spark.createDataFrame([(0,), (n_rows - 1,)], "position long")
+    found = deal_positions(ends, n_rows, 16).collect()
+    assert [(r.shard, r.slot) for r in found] == [(0, 0), (15, n_rows - 1 - 15 * n_rows // 16)]
+
+
 def test_archive_rebuilds_records(spark, tmp_path):
     page = "<html>é\r\n\r\nWARC/1.1\r\n</html>" * 60
     rows = [(1, "http://a.example/x\r\nWARC-Type: fake", page), (2, None, page), (3, "http://b.example", page), (4, "http://c.example", "short"),
