@@ -9,10 +9,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 BUCKET_BYTES = 24 << 20
+#: What a row takes besides its values of varying length.
+ROW_BYTES = 128
 
 
 def _shuffle_bucket(seed: int):
@@ -26,6 +29,19 @@ def _shuffle_bucket(seed: int):
     return shuffle
 
 
+def row_bytes(row: StructType) -> Column:
+    """About how many bytes the column ``row`` of this type takes."""
+    size = F.lit(ROW_BYTES).cast("long")
+    for field in row:
+        value = F.col("row").getField(field.name)
+        if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            value = value.cast("string")
+        elif not isinstance(field.dataType, (StringType, BinaryType)):
+            continue
+        size += F.coalesce(F.octet_length(value), F.lit(0))
+    return size
+
+
 def deal_positions(rows: DataFrame, n_rows: int, shards: int) -> DataFrame:
     """``rows`` with the ``shard`` and ``slot`` of their ``position`` among ``n_rows``."""
     return (rows.withColumn("shard", F.expr(f"cast(((position + 1) * {shards} - 1) div {max(n_rows, 1)} as int)"))
@@ -40,11 +56,10 @@ def write_shards(docs: DataFrame, folder: str, shards: int = 16, seed: int = 0)
     neither copies of one text nor rows without an id meet in one bucket;
     only rows equal in both do.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("tie"),
-                       F.coalesce(F.octet_length("text"), F.lit(0)).alias("size"))
-    n_rows, n_bytes = rows.agg(F.count("*"), F.sum("size")).first()
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("tie"))
+    n_rows, n_bytes = rows.agg(F.count("*"), F.sum(row_bytes(rows.schema["row"].dataType))).first()
     n_buckets = 1 + int((n_bytes or 0) / BUCKET_BYTES)
-    rows = rows.withColumn("bucket", F.pmod("tie", F.lit(n_buckets)).cast("int")).drop("size")
+    rows = rows.withColumn("bucket", F.pmod("tie", F.lit(n_buckets)).cast("int"))
     # One row for each bucket, of BUCKET_BYTES each.
     counts = rows.groupBy("bucket").agg(F.count("*").alias("n"))
     before = counts.select("bucket", (F.sum("n").over(Window.orderBy("bucket")) - F.col("n")).alias("before"))

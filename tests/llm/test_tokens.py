@@ -10,11 +10,12 @@ import zlib
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hexsite.llm import archive, byte_pairs
 from hexsite.llm.decontamination import WORD, find_benchmark_passages
-from hexsite.llm.shards import deal_positions, write_shards
+from hexsite.llm.shards import deal_positions, row_bytes, write_shards
 from hexsite.llm.token_files import TokenTable, read_token_files, write_token_files
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -90,6 +91,13 @@ def test_slots_of_many_rows(spark):
     assert [(r.shard, r.slot) for r in found] == [(0, 0), (15, n_rows - 1 - 15 * n_rows // 16)]
 
 
+def test_rows_without_text_have_a_size(spark):
+    rows = [(1, None, None, None), (2, None, b"x" * 5000, None), (3, "é", None, ["y" * 3000])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, image binary, tags array<string>").select(F.struct("*").alias("row"))
+    bare, image, tags = (r[0] for r in docs.orderBy("row.doc_id").select(row_bytes(docs.schema["row"].dataType)).collect())
+    assert bare > 0 and image == bare + 5000 and tags >= bare + 3002
+
+
 def test_archive_rebuilds_records(spark, tmp_path):
     page = "<html>é\r\n\r\nWARC/1.1\r\n</html>" * 60
     rows = [(1, "http://a.example/x\r\nWARC-Type: fake", page), (2, None, page), (3, "http://b.example", page), (4, "http://c.example", "short"),
