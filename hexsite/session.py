@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -51,3 +52,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(folder)
     return folder
+
+
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new folder of this run alone in shared storage, for tables that a result is still read from.
+
+    It is deleted when the application ends.
+    """
+    folder = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4()}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return f"{folder}/tables"
