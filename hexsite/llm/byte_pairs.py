@@ -24,7 +24,7 @@ from hexsite.llm.words import blocks
 
 #: The published split pattern of the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 
 
 class MergeRanks:
@@ -137,6 +137,16 @@ def _merge_ranks(ranks: bytes) -> MergeRanks:
     return MergeRanks(ranks)
 
 
+def _slices(words: list[str]) -> Iterator[list[str]]:
+    """Cut ``words`` so that a part has at most ``BLOCK_BYTES`` characters, or one word."""
+    size = np.cumsum([len(w) for w in words])
+    at = 0
+    while at < len(words):
+        to = max(at + 1, int(np.searchsorted(size, (size[at - 1] if at else 0) + BLOCK_BYTES, side="right")))
+        yield words[at:to]
+        at = to
+
+
 @lru_cache(maxsize=1)
 def encoder(ranks: bytes) -> PieceTable:
     """An encoder of whole texts that replays the merges over the new words of each call; a worker keeps it between tasks."""
@@ -146,8 +156,9 @@ def encoder(ranks: bytes) -> PieceTable:
         words = set()
         for piece in pieces:
             words.update(pattern.findall(piece))
-        words = list(words)
-        ids = dict(zip(words, vocabulary.encode_words([w.encode() for w in words])))
+        ids = {}
+        for some in _slices(list(words)):
+            ids.update(zip(some, vocabulary.encode_words([w.encode() for w in some])))
         return (b"".join(map(ids.__getitem__, pattern.findall(piece))) for piece in pieces)
 
     return PieceTable(encode)

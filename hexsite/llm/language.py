@@ -8,7 +8,6 @@ site, and these on all documents, the more the fewer documents a host has.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -20,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hexsite.llm.words import blocks, text_buffer
-from hexsite.session import checkpoint_root
+from hexsite.session import scratch_folder
 
 UNKNOWN = "und"
 #: About so many documents of each language train its model, each with so many of its first characters.
@@ -162,7 +161,7 @@ def identify_languages(docs: DataFrame, declared: str | None = "lang", address:
                  pa.array(np.diff(text_buffer(block.column("text"))[1]) > 0)],
                 names=["doc_id", "row_key", "declared", "host", "scores", "by_text", "has_text"])
 
-    folder = f"{checkpoint_root(spark)}/language-scores-{uuid.uuid4()}"
+    folder = scratch_folder(spark, "language-scores")
     (rows.mapInArrow(score, "doc_id long, row_key long, declared string, host string, scores array<double>, "
                             "by_text array<double>, has_text boolean")
      .withColumn("site", F.regexp_extract("host", r"([^.]+\.[^.]+)$", 1))

@@ -11,7 +11,6 @@ product for each document outside it, and no list of pairs ever forms.
 from __future__ import annotations
 
 import gc
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from hexsite.llm.components import connected_components
 from hexsite.llm.shared_keys import POSTINGS, n_ranges, postings, shared_places
 from hexsite.llm.words import Words, blocks, remix, split_words, window_hashes
-from hexsite.session import checkpoint_root
+from hexsite.session import scratch_folder
 
 BYTES_PER_WORD = 5
 #: N-gram bytes of one block of rows in a product.
@@ -219,7 +218,7 @@ def group_near_copies(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     link as copies do; a null ``doc_id`` gives way to any other.
     """
     spark = docs.sparkSession
-    folder = f"{checkpoint_root(spark)}/near-copies-{uuid.uuid4()}"
+    folder = scratch_folder(spark, "near-copies")
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     n_words = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / BYTES_PER_WORD
     ranges = n_ranges(n_words / 2)

@@ -15,25 +15,30 @@ import numpy as np
 Encode = Callable[[list[str]], Iterable[bytes]]
 
 
+#: What the table takes for a piece besides its characters and ids.
+_ENTRY_BYTES = 120
+
+
 class PieceTable:
-    """Packed token ids of the pieces seen so far; it forgets them when they exceed ``limit``."""
+    """Packed token ids of the pieces seen so far; it forgets them once they take more than ``limit`` bytes."""
 
-    def __init__(self, encode: Encode, limit: int = 1_000_000):
-        self._encode, self._limit, self._ids = encode, limit, {}
+    def __init__(self, encode: Encode, limit: int = 80 << 20):
+        self._encode, self._limit, self._ids, self._bytes = encode, limit, {}, 0
 
     def _learn(self, texts: list[str]) -> None:
         pieces = set()
         for text in texts:
             pieces.update(text.split(" ")[1:])
         new = pieces - self._ids.keys()
-        if len(self._ids) + len(new) > self._limit:
+        if self._bytes > self._limit:
             self._ids.clear()
-            new = pieces
+            new, self._bytes = pieces, 0
         # No ids: a blank stands after the space, and perhaps one before it.
         tangled = {p for p in new if not p or p[0].isspace()}
         self._ids.update(dict.fromkeys(tangled))
         new = list(new - tangled)
         self._ids.update(zip(new, self._encode([" " + p for p in new])))
+        self._bytes += sum(len(p) + len(self._ids[p]) + _ENTRY_BYTES for p in new)
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Token ids of each text, in order."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,23 +12,21 @@ from hexsite.llm.byte_pairs import check_round_trip
 from hexsite.llm.decontamination import find_benchmark_passages
 from hexsite.llm.exact_copies import mark_exact_copies
 from hexsite.llm.language import UNKNOWN, identify_languages
+from hexsite.llm.metric_tree import highest_inner_products
 from hexsite.llm.near_copies import group_near_copies
 from hexsite.llm.passages import remove_repeated_passages
+from hexsite.llm.phrases import collocations
 from hexsite.llm.repeated_lines import drop_repeated_lines
-from hexsite.llm.shards import write_shards
+from hexsite.llm.shards import read_shards, write_shards
+from hexsite.llm.token_alignment import align_tokenizers
 from hexsite.llm.token_files import read_token_files, write_token_files
-from hexsite.session import checkpoint_root
+from hexsite.session import scratch_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _new_folder(spark: SparkSession, name: str) -> str:
-    """A folder of this run alone, in storage that all executors share."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4()}"
-
-
 def _vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -41,7 +38,7 @@ def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as its record in a web archive says, after writing the archive and reading it back."""
-    to = _new_folder(spark, "archive")
+    to = scratch_folder(spark, "archive")
     archive.store_records(archive.page_records(_table(spark, folder, "pages")), to)
     return archive.read_records(spark, to).select(
         archive.page_of("WARC-Record-ID").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"),
@@ -51,17 +48,18 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document in 16 shuffled shards with equal numbers of rows."""
-    to = _new_folder(spark, "shards")
-    write_shards(_table(spark, folder, "documents"), to)
+    to = scratch_folder(spark, "shards")
+    docs = _table(spark, folder, "documents")
+    write_shards(docs, to)
     text = F.coalesce("row.text", F.lit(""))
-    return spark.read.parquet(to).select(
+    return read_shards(spark, to, docs.schema).select(
         "row.doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Where the token ids of every document lie in the token files, with their checksum."""
-    to = _new_folder(spark, "tokens")
+    to = scratch_folder(spark, "tokens")
     write_token_files(_table(spark, folder, "documents"), to, _vocabulary("byte_bpe_50k.json"))
     return read_token_files(spark, to).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
@@ -101,3 +99,18 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without lines that an earlier document holds, as a digest of the kept text."""
     return drop_repeated_lines(_table(spark, folder, "documents")).select(
         "row.doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth vector the 20 others with the highest inner product."""
+    return highest_inner_products(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level tokenizer and a sentencepiece model cut each document, and how usual its pairs of ids are."""
+    return align_tokenizers(_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.json"), _vocabulary("piece_bpe_32k.model"))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words keep company most."""
+    return collocations(_table(spark, folder, "documents"))

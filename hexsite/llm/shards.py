@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, MapType, StringType, StructType
 
 BUCKET_BYTES = 24 << 20
 #: What a row takes besides its values of varying length.
@@ -67,3 +67,8 @@ def write_shards(docs: DataFrame, folder: str, shards: int = 16, seed: int = 0)
     placed = (rows.groupBy("bucket").applyInArrow(_shuffle_bucket(seed), shape).join(F.broadcast(before), "bucket")
               .select("row", (F.col("before") + F.col("place")).alias("position")))
     deal_positions(placed, n_rows, shards).write.partitionBy("shard").parquet(folder)
+
+
+def read_shards(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """``row, slot, shard`` of all rows in ``folder``, given their schema: shards of an empty table have no file to tell it."""
+    return spark.read.schema(StructType().add("row", schema).add("slot", LongType()).add("shard", IntegerType())).parquet(folder)

@@ -73,3 +73,15 @@ def test_pipeline_stages_on_odd_documents(spark, data_root, odd_docs, no_docs):
         for _, stage in corpus_pipeline.STAGES:
             docs = stage(spark, docs, folder).checkpoint()
     assert docs.columns[0] == "doc_id"
+
+
+def test_one_row_of_each_group_stays(spark):
+    """Invented copies with clashing, missing and repeated ids."""
+    copy = "one two three four five six seven eight nine ten"
+    rows = [(1, copy, "a"), (2, copy, "b"), (2, "another text that shares its id", "c"), (None, copy, "d"), (None, "text without an id", "e"),
+            (3, "the same row twice", "f"), (3, "the same row twice", "f"), (4, None, "g"), (4, None, "g"), (5, " ", "h")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row_key string")
+    found = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert found.columns == docs.columns
+    assert sorted(str(r.text) for r in found.collect()) == sorted(
+        [" ", "None", "None", "another text that shares its id", copy, "text without an id", "the same row twice"])

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from hexsite.llm import archive, byte_pairs
 from hexsite.llm.decontamination import WORD, find_benchmark_passages
-from hexsite.llm.shards import deal_positions, row_bytes, write_shards
+from hexsite.llm.shards import deal_positions, read_shards, row_bytes, write_shards
 from hexsite.llm.token_files import TokenTable, read_token_files, write_token_files
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -82,6 +82,7 @@ def test_shards(odd_docs, odd_rows, no_docs, tmp_path, spark, monkeypatch):
     assert all(s == list(range(len(s))) for s in slots)
     assert max(map(len, slots)) - min(map(len, slots)) <= 1
     write_shards(no_docs, f"{tmp_path}/none")
+    assert read_shards(spark, f"{tmp_path}/none", no_docs.schema).select("row.doc_id", "slot", "shard").collect() == []
 
 
 def test_slots_of_many_rows(spark):
