@@ -9,7 +9,6 @@ result is written before the next stage reads it.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from hexsite.llm.decontamination import find_benchmark_passages
 from hexsite.llm.language import UNKNOWN, identify_languages
 from hexsite.llm.near_copies import group_near_copies
 from hexsite.llm.repeated_lines import drop_repeated_lines
-from hexsite.session import checkpoint_root
+from hexsite.session import scratch_folder
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,26 +32,35 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the lines that an earlier document holds."""
+    """Documents without the lines that an earlier document holds; one that loses all its lines stays with an empty text."""
     changed = {"text": F.col("kept_text"), "n_chars": F.char_length("kept_text").cast("long")}
     return drop_repeated_lines(docs).select(
         *(changed[c].alias(c) if c in changed else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near copies the document with the smallest id."""
-    others = group_near_copies(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near copies, and all rows without words.
+
+    Rows are told apart by id and text together, so texts that share an id are
+    not lost.  Of rows equal in both one stays.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
+    groups = group_near_copies(docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row_key")
+    others = groups.where("component_id <> row_key").select("row_key").distinct()
+    repeated = groups.where("component_id = row_key and n_shingles > 0").groupBy("row_key").count().where("count > 1").select("row_key")
+    kept = rows.join(others, "row_key", "left_anti")
+    once = kept.join(repeated, "row_key", "left_anti")
+    return once.unionByName(kept.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])).select("row.*")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item."""
+    """Documents that hold no passage of a benchmark item, those without text among them."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
     return find_benchmark_passages(docs, benchmark).where(F.size("hits") == 0).select("row.*")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document."""
+    """Token ids of every row; one without text has none."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return encode_texts(docs, ranks).select("doc_id", F.size("ids").alias("n_tokens"), "ids")
 
@@ -67,9 +75,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the ``documents`` of ``folder``; what each returns is kept in the shared checkpoint folder."""
+    """All stages over the ``documents`` of ``folder``; what each returns is kept until the application ends."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    to = f"{checkpoint_root(spark)}/corpus-{uuid.uuid4()}"
+    to = scratch_folder(spark, "corpus")
     for k, (_, stage) in enumerate(STAGES):
         stage(spark, docs, folder).write.parquet(f"{to}/{k}")
         docs = spark.read.parquet(f"{to}/{k}")
