@@ -7,11 +7,13 @@ runs before the shuffle) rather than a window over the whole station.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexsite.functions.cells import cell_of
 from hexsite.functions.dedup import latest_per_key
+from hexsite.sources.schemas import RAW_SCHEMAS
+from hexsite.sources.sinks import merge_into
 
 COUNT_COLUMNS = ["total", "available", "occupied", "reserved", "unknown", "out_of_service"]
 AVAIL_KEY = ["charging_availability_id", "connector_type", "snapshot_ts"]
@@ -88,6 +90,46 @@ def land_availability(rows: DataFrame) -> DataFrame:
                     F.try_parse_json(F.col("raw_avail_json")).alias("raw_avail_json"))
 
 
+#: A station lies in one of so many partitions of the station table.
+STATION_BUCKETS = 32
+
+
+def store_stations(delivery: DataFrame, folder: str) -> None:
+    """Upsert a station delivery into the tables under ``folder``: ``stations``, and ``rejected`` with the rule broken.
+
+    Deliveries give the same tables in any order and however often they come.
+    """
+    rows = delivery.select(*STATION_COLUMNS)
+    merge_into(station_quarantine(rows), f"{folder}/rejected", "rule", DataFrame.distinct)
+    bucket = F.pmod(F.xxhash64("provider_poi_id"), F.lit(STATION_BUCKETS)).cast("int")
+    merge_into(rows.filter(station_problem().isNull()).withColumn("bucket", bucket), f"{folder}/stations", "bucket", latest_stations)
+
+
+def read_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """The station table that ``store_stations`` keeps, raw JSON as variant."""
+    rows = spark.read.schema(RAW_SCHEMAS["ev_stations"]).parquet(f"{folder}/stations")
+    return rows.select(*STATION_COLUMNS).withColumn("raw_poi_json", F.try_parse_json("raw_poi_json"))
+
+
+def store_availability(rows: DataFrame, folder: str) -> None:
+    """Add availability rows to the tables under ``folder``: ``snapshots`` by date, and ``rejected`` with the rule broken.
+
+    A late row goes to its own date, and rows that are there already add
+    nothing.  Only the dates of a delivery are read.
+    """
+    merge_into(availability_quarantine(rows), f"{folder}/rejected", "rule", DataFrame.distinct)
+    day = F.to_date("snapshot_ts")
+    merge_into(valid_availability(rows).withColumn("snapshot_date", day), f"{folder}/snapshots", "snapshot_date",
+               lambda both: distinct_snapshots(both).withColumn("snapshot_date", day))
+
+
+def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table that ``store_availability`` keeps, raw JSON as variant."""
+    rows = spark.read.schema(RAW_SCHEMAS["ev_availability"]).parquet(f"{folder}/snapshots")
+    return rows.select("charging_availability_id", "snapshot_ts", "connector_type", "power_kw", *COUNT_COLUMNS,
+                       F.try_parse_json("raw_avail_json").alias("raw_avail_json"))
+
+
 def latest_status(rows: DataFrame) -> DataFrame:
     """Latest valid status per (station feed, connector type) and the count of distinct snapshots."""
     d = distinct_snapshots(rows)

@@ -16,7 +16,7 @@ from hexsite.functions.geometry import point_wkt
 from hexsite.operators.features import CANDIDATE_ROADS
 from hexsite.operators.grid import CELL_COLUMNS, cell_col, key_cols
 from hexsite.operators.scoring import DEFAULT_PARAMS, ScoreParams
-from hexsite.operators.spatial import distance_join
+from hexsite.operators.spatial import distance_join, nearest_join
 
 ROAD_OUT = ["road_feature_id", "road_osm_id", "highway", "maxspeed_kph", "lanes", "road_len_m",
             "road_centroid_wkt_4326"]
@@ -153,3 +153,18 @@ def shortlist_features(fine_cells: DataFrame, shortlist: DataFrame, urbanisation
         out = out.join(mart.select(*keys, *columns), keys, "left")
     taken = [c for _, columns in marts for c in columns]
     return out.select(*keys, "h3_r7", "macro_score", "degurba", *(F.coalesce(c, F.lit(0)).alias(c) for c in taken))
+
+
+def nearest_chargers(stations: DataFrame, chargers: DataFrame) -> DataFrame:
+    """Every provider station with the nearest mapped charger and its distance in metres.
+
+    Of chargers at the same distance the one with the smallest ``osm_id`` as
+    text counts.  Where no charger is mapped at all, its columns are NULL.
+    """
+    places = chargers.select("osm_id", F.col("geom.cen_lon").alias("lon"), F.col("geom.cen_lat").alias("lat"))
+    nearest = nearest_join(stations, places, "provider_poi_id", "osm_id", ("lon", "lat"), ("lon", "lat"))
+    described = chargers.select("osm_id", F.col("operator").alias("charger_operator"), F.col("total_sockets_cnt").alias("charger_sockets_cnt"))
+    return (stations.select("provider_poi_id", "name", "brand", "country_code")
+            .join(nearest.join(described, "osm_id"), "provider_poi_id", "left")
+            .select("provider_poi_id", "name", "brand", "country_code", F.col("osm_id").alias("charger_osm_id"),
+                    "charger_operator", "charger_sockets_cnt", "dist_m"))

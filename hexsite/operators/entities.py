@@ -306,7 +306,7 @@ def lau_degurba(lau: DataFrame, admin: DataFrame) -> DataFrame:
         F.col("geom.cen_lon").alias("_lon"), F.col("geom.cen_lat").alias("_lat"),
     )
     areas = level4_areas(admin).select(F.col("geom_wkt_4326").alias("_poly"), "region_code", "region")
-    joined = point_in_polygon_join(df, areas, "_lon", "_lat", "_poly", how="left")
+    joined = point_in_polygon_join(df, areas, "_lon", "_lat", "_poly", how="left", point_key=["feature_id"])
     return joined.select(
         "feature_id", "gisco_id", "cntr_code", "lau_id", "lau_name", "degurba", "fid", "year", "is_valid",
         "geom_wkt_4326", "region_code", "region", "source_file", "load_ts")
@@ -336,7 +336,7 @@ def census_grid_admin4(grid: DataFrame, admin: DataFrame, cell_res: int = 10) ->
     areas = level4_areas(admin).select(
         F.col("geom_wkt_4326").alias("_poly"), F.col("osm_id").alias("admin4_osm_id"),
         F.col("name").alias("admin4_name"), F.col("region_code").alias("admin4_region_code"))
-    joined = point_in_polygon_join(df, areas, "_lon", "_lat", "_poly", how="inner")
+    joined = point_in_polygon_join(df, areas, "_lon", "_lat", "_poly", point_key=["grid_id", "load_ts", "_lon", "_lat"])
     joined = latest_per_key(joined, ["grid_id"], latest_load_order(), tiebreak=["admin4_osm_id"])
     return joined.select(
         "grid_id", *CENSUS_MEASURES.values(), "land_surface", "populated",

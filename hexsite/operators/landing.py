@@ -10,10 +10,11 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hexsite.functions.cells import cell_of
 from hexsite.functions.dedup import latest_per_key
 from hexsite.operators.quarantine import TRAFFIC_RULES, broken_rules
 
@@ -64,6 +65,22 @@ def _append_new(delivery: DataFrame, existing: DataFrame | None, columns, key) -
     return d.join(landed, reduce(and_, (d[k].eqNullSafe(landed[f"landed_{k}"]) for k in key)), "left_anti")
 
 
+def station_matches(answers: DataFrame) -> DataFrame:
+    """Stations found by the provider's searches, with the coarse cell of the search point and the rank by distance.
+
+    An answer without a station matches nothing and is left out.  Rows equal
+    in search, station and time are one match; a missing or negative distance
+    is unknown and ranks last.
+    """
+    search = ["query_lat", "query_lon", "radius_m", "load_ts"]
+    found = latest_per_key(answers.where(F.col("provider_poi_id").isNotNull()), [*search, "provider_poi_id"], [])
+    nearest = Window.partitionBy(*search).orderBy(F.col("dist_m").asc_nulls_last(), "provider_poi_id")
+    return (found.withColumn("region_code", F.upper("region_code"))
+            .withColumn("dist_m", F.when(F.col("dist_m") >= 0, F.col("dist_m")))
+            .withColumn("h3_r7", cell_of(F.col("query_lat"), F.col("query_lon"), 7))
+            .withColumn("rank_by_dist", F.row_number().over(nearest)))
+
+
 def land_station_matches(delivery: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Rows of a station-match delivery to append: candidate cell, query point, station, distance and rank."""
     return _append_new(delivery, existing, STATION_MATCH_COLUMNS, STATION_MATCH_KEY)

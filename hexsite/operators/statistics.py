@@ -82,17 +82,17 @@ def ev_stock_features(pivot: DataFrame, nuts: DataFrame, admin: DataFrame, cells
                      & (F.col("crs") == crs))
     areas = level4_areas(admin).select(F.col("geom_wkt_4326").alias("_a4"), F.col("region_code").alias("_rc"),
                                        F.col("region").alias("_rg"))
-    placed = point_in_polygon_join(n2, areas, "centroid_lon", "centroid_lat", "_a4", how="inner")
+    region = ["cntr_code", "nuts_id"]
+    placed = point_in_polygon_join(n2, areas, "centroid_lon", "centroid_lat", "_a4", point_key=region)
     keys = key_cols(res)
     centres = cells.withColumn("_s", cell_shape(F.col(cell_col(res)), res)).select(
         *keys, F.col("_s.center_lng").alias("_lon"), F.col("_s.center_lat").alias("_lat"))
-    polys = placed.select("nuts_id", "cntr_code", F.col("level").alias("nuts_level"),
-                          F.col("name_latn").alias("nuts_name"), F.col("geom_wkt_4326").alias("nuts_wkt_4326"),
-                          "_rc", "_rg")
-    hit = point_in_polygon_join(centres, polys, "_lon", "_lat", "nuts_wkt_4326", how="inner")
+    hit = point_in_polygon_join(centres, placed.select(*region, "_rc", "_rg", "geom_wkt_4326"), "_lon", "_lat", "geom_wkt_4326")
     hit = hit.filter((F.col("_rc") == F.col("region_code")) & (F.col("_rg") == F.col("region")))
     out = hit.join(pivot, hit.nuts_id == pivot.geo, "inner").dropna(subset=PIVOT_COLUMNS)
     w = Window.partitionBy(*keys).orderBy(F.col("nuts_id"))
     out = out.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
-    return out.select(*keys, "cntr_code", "nuts_id", "nuts_level", "nuts_name", "nuts_wkt_4326",
-                      "car_year_latest", *PIVOT_COLUMNS)
+    named = n2.select(*region, F.col("level").alias("nuts_level"), F.col("name_latn").alias("nuts_name"),
+                      F.col("geom_wkt_4326").alias("nuts_wkt_4326"))
+    return out.join(named, region).select(*keys, "cntr_code", "nuts_id", "nuts_level", "nuts_name", "nuts_wkt_4326",
+                                          "car_year_latest", *PIVOT_COLUMNS)

@@ -93,25 +93,26 @@ def h3_r10_cells(spark, root):
 
 
 def _building(m, res, approx=False):
-    return FT.building_features(m.entity_geo("activity_places"), m.cells(res), res, approx=approx)
+    return m._memo(f"building_r{res}_{approx}", lambda: FT.building_features(
+        m.entity_geo("activity_places"), m.cells(res), res, approx=approx))
 
 
 def _road(m, res, approx=False):
-    return FT.road_features(m.entity_geo("road_segments"), m.cells(res), res, approx=approx,
-                            with_classes=not approx)
+    return m._memo(f"road_r{res}_{approx}", lambda: FT.road_features(
+        m.entity_geo("road_segments"), m.cells(res), res, approx=approx, with_classes=not approx))
 
 
 def _poi_points(m, res):
-    return FT.poi_point_features(m.entity_geo("poi_points"), m.cells(res), res)
+    return m._memo(f"poi_points_r{res}", lambda: FT.poi_point_features(m.entity_geo("poi_points"), m.cells(res), res))
 
 
 def _transit_network(m, res):
-    return FT.transit_network_features(m.entity_geo("transit_points"), m.entity_geo("transit_lines"),
-                                       m.cells(res), res)
+    return m._memo(f"transit_network_r{res}", lambda: FT.transit_network_features(
+        m.entity_geo("transit_points"), m.entity_geo("transit_lines"), m.cells(res), res))
 
 
 def _urbanisation(m, res):
-    return FT.urbanisation_features(m.entity("lau_degurba"), m.cells(res), res)
+    return m._memo(f"urbanisation_r{res}", lambda: FT.urbanisation_features(m.entity("lau_degurba"), m.cells(res), res))
 
 
 def _population(m, res):
@@ -120,11 +121,11 @@ def _population(m, res):
 
 
 def _charging(m, res):
-    return OV.charging_features(m.entity_geo("ev_chargers"), _population(m, res), res)
+    return m._memo(f"charging_r{res}", lambda: OV.charging_features(m.entity_geo("ev_chargers"), _population(m, res), res))
 
 
 def _buckets(m, res):
-    return OV.poi_class_buckets(m.entity_geo("poi_areas"), m.cells(res), res)
+    return m._memo(f"poi_buckets_r{res}", lambda: OV.poi_class_buckets(m.entity_geo("poi_areas"), m.cells(res), res))
 
 
 def building_features_r7(spark, root):
@@ -339,11 +340,28 @@ def fine_cells_in_shortlist(spark, root):
 # --- provider data ------------------------------------------------------------------
 
 def land_stations(spark, root):
-    return _stations(_m(spark, root))
+    """The station table after landing the delivery in a fresh folder."""
+    folder = run_folder(spark, "stations")
+    AV.store_stations(_m(spark, root).raw("ev_stations"), folder)
+    return AV.read_stations(spark, folder)
 
 
 def land_availability(spark, root):
-    return AV.land_availability(_m(spark, root).raw("ev_availability"))
+    """The snapshot fact table after landing the delivery in a fresh folder."""
+    folder = run_folder(spark, "availability")
+    AV.store_availability(_m(spark, root).raw("ev_availability"), folder)
+    return AV.read_snapshots(spark, folder)
+
+
+def land_station_matches(spark, root):
+    """Stations that the provider's searches around candidate areas found."""
+    return LD.land_station_matches(LD.station_matches(_m(spark, root).raw("station_matches")))
+
+
+def station_nearest_charger(spark, root):
+    """For each provider station the nearest mapped charger, however far away."""
+    m = _m(spark, root)
+    return C.nearest_chargers(_stations(m), m.entity_geo("ev_chargers"))
 
 
 def availability_hourly_occupancy(spark, root):

@@ -3,8 +3,8 @@
 Each table is written as a new version folder and read back before the
 tables that depend on it are planned, which cuts the lineage (an executor
 lost late in the run recomputes from the last written table, not from the
-raw files) and keeps every plan small.  The previous versions stay readable
-until a run completes; readers pick the newest complete version.
+raw files) and keeps every plan small.  Readers (``read_published``) see the
+tables of the previous run until all of this one are complete.
 """
 
 from __future__ import annotations
@@ -15,9 +15,11 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 
 from hexsite.operators import candidates as C
+from hexsite.operators import features as FT
+from hexsite.operators import overlay as OV
 from hexsite.plans import jobs
 from hexsite.plans.model import SiteModel
-from hexsite.sources.sinks import write_clustered, write_version
+from hexsite.sources.sinks import publish_build, write_clustered, write_version
 
 GEO_ENTITIES = ["ev_chargers", "poi_points", "poi_areas", "transit_points", "transit_lines",
                 "activity_places", "road_segments"]
@@ -29,7 +31,7 @@ def build_site_ranking(spark: SparkSession, root: str, out_root: str) -> DataFra
 
     Returns the candidate road table of this run.
     """
-    run = time.strftime("%Y%m%dT%H%M%S")
+    run = time.strftime("%Y%m%dT%H%M%S") + f"{time.time_ns() % 10**9:09d}"
     m = SiteModel(spark, root)
 
     def put(key: str, df: DataFrame, name: str, partition_by=()) -> DataFrame:
@@ -49,19 +51,28 @@ def build_site_ranking(spark: SparkSession, root: str, out_root: str) -> DataFra
         m._tables[f"cells_r{res}"] = spark.read.parquet(path)
     put("population_r7", jobs._population(m, 7), "population_features_r7", REGION)
     marts = {
-        "building_features_r7": jobs._building(m, 7), "road_features_r7": jobs._road(m, 7),
-        "poi_point_features_r7": jobs._poi_points(m, 7), "charging_features_r7": jobs._charging(m, 7),
-        "transit_network_features_r7": jobs._transit_network(m, 7),
-        "urbanisation_features_r7": jobs._urbanisation(m, 7),
+        "building_r7_False": ("building_features_r7", lambda: jobs._building(m, 7)),
+        "road_r7_False": ("road_features_r7", lambda: jobs._road(m, 7)),
+        "poi_points_r7": ("poi_point_features_r7", lambda: jobs._poi_points(m, 7)),
+        "charging_r7": ("charging_features_r7", lambda: jobs._charging(m, 7)),
+        "transit_network_r7": ("transit_network_features_r7", lambda: jobs._transit_network(m, 7)),
+        "urbanisation_r7": ("urbanisation_features_r7", lambda: jobs._urbanisation(m, 7)),
+        "poi_buckets_r7": ("poi_class_buckets_r7", lambda: jobs._buckets(m, 7)),
+        "poi_buckets_dense_r7": ("poi_class_buckets_dense_r7", lambda: OV.poi_class_buckets_dense(jobs._buckets(m, 7), m.cells(7), 7)),
+        "poi_overlap_r7": ("poi_area_overlap_r7", lambda: OV.poi_area_overlap(m.entity_geo("poi_areas"), m.cells(7), 7)),
+        "poi_areas_r7": ("poi_area_counts_r7", lambda: FT.poi_area_counts(m.entity_geo("poi_areas"), m.cells(7), 7)),
+        "transit_points_r7": ("transit_point_features_r7", lambda: FT.transit_point_features(m.entity_geo("transit_points"), m.cells(7), 7)),
     }
-    for name, df in marts.items():
-        write_version(df, os.path.join(out_root, name), REGION, version=run)
+    for key, (name, mart) in marts.items():
+        put(key, mart(), name, REGION)
     put("neighbourhoods_r7", jobs._neighbourhoods(m), "neighbourhood_features_r7", REGION)
     put("scores_r7", jobs._scores(m), "site_scores_r7", REGION)
     put("shortlist_r7", jobs._shortlist(m), "shortlist_cells_r7")
     put("stations", jobs._stations(m), "stations")
     roads = C.candidate_roads(jobs._area_roads(m), jobs._station_roads(m))
-    return put("candidate_roads_r7", roads, "candidate_roads_r7")
+    found = put("candidate_roads_r7", roads, "candidate_roads_r7")
+    publish_build(spark, out_root, run)
+    return found
 
 
 def site_ranking_build(spark: SparkSession, root: str) -> DataFrame:

@@ -58,6 +58,8 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
                                  ("road_osm_id", S), ("frc", S), ("current_speed", I), ("free_flow_speed", I),
                                  ("current_travel_time", I), ("free_flow_travel_time", I), ("confidence", D),
                                  ("road_closure", B), ("http_status", I), ("error_message", S), ("raw_json", S)),
+    "station_matches": _schema(("region_code", S), ("region", S), ("query_lat", D), ("query_lon", D), ("radius_m", L),
+                               ("provider_poi_id", S), ("dist_m", D), ("score", D), ("load_ts", TS), ("raw_search_json", S)),
 }
 
 # Raw map layer behind each cleaned map entity.

@@ -1,19 +1,16 @@
-"""Table writers: partitioned marts, clustered cell tables and replace-after-success versions."""
+"""Table writers: clustered cell tables, versions that a whole build publishes at once, and tables that deliveries are merged into."""
 
 from __future__ import annotations
 
 import os
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hexsite.sources.folders import complete_versions
-
-
-def write_partitioned(df: DataFrame, path: str, by: Sequence[str] = ("region_code", "region")) -> None:
-    """Rebuild a table in full, one folder per partition value (readers prune by region)."""
-    df.write.mode("overwrite").partitionBy(*by).parquet(path)
+from hexsite.session import scratch_folder
+from hexsite.sources.folders import complete_versions, list_names
 
 
 def write_clustered(df: DataFrame, path: str, by: Sequence[str], files: int | None = None) -> None:
@@ -44,3 +41,44 @@ def read_current(spark: SparkSession, table_root: str) -> DataFrame:
     if not done:
         raise FileNotFoundError(f"no complete version under {table_root}")
     return spark.read.parquet(os.path.join(table_root, done[-1]))
+
+
+BUILDS = "_builds"
+
+
+def publish_build(spark: SparkSession, root: str, version: str) -> None:
+    """Make ``version`` the current one of all tables under ``root`` at once, by one row in the list of finished builds."""
+    spark.range(1).select(F.lit(version).alias("version")).coalesce(1).write.mode("append").parquet(f"{root}/{BUILDS}")
+
+
+def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """A table under ``root`` as the latest finished build left it, whatever later builds have written so far."""
+    if not list_names(spark, f"{root}/{BUILDS}"):
+        raise FileNotFoundError(f"no finished build under {root}")
+    version = spark.read.schema("version string").parquet(f"{root}/{BUILDS}").agg(F.max("version")).first()[0]
+    return spark.read.parquet(f"{root}/{table}/v={version}")
+
+
+def merge_into(rows: DataFrame, folder: str, by: str, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Fold ``rows`` into the table in ``folder``, which is partitioned by the column ``by``.
+
+    Only partitions that ``rows`` fall in are read and rewritten; ``merge``
+    makes their new content of old and new rows together.  It must give the
+    same for rows that are there already, so that a delivery can be merged
+    again after a failure.  The new content is complete before any of the old
+    is replaced.
+    """
+    spark = rows.sparkSession
+    names = rows.columns
+    # One value for each partition that the delivery touches.
+    touched = [r[0] for r in rows.select(by).distinct().collect()]
+    if not touched:
+        return
+    if list_names(spark, folder):
+        old = spark.read.schema(rows.schema).parquet(folder).where(F.col(by).isin(touched))
+        rows = old.select(names).unionByName(rows)
+    merged = merge(rows).select(names)
+    staged = scratch_folder(spark, "merge")
+    merged.hint("rebalance", by).write.partitionBy(by).parquet(staged)
+    (spark.read.schema(merged.schema).parquet(staged).select(names).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(folder))
