@@ -27,7 +27,7 @@ from hexsite.llm.token_files import BYTE_CHARACTERS, token_table
 from hexsite.llm.words import blocks
 from hexsite.session import scratch_folder
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 #: A pair of ids as one number: the first tokenizer's id above these bits, the other's below.
 PAIR_BITS = 24
 BLOCK = ("block long, doc_ids array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, groups array<string>, "
