@@ -67,13 +67,17 @@ def _frequent_places(keys: DataFrame, size: int) -> np.ndarray:
     return rows["row"].to_numpy()[which] * 64 + bit
 
 
-def count_due(since: np.ndarray, scan: int, shards: int, longest: int):
+def count_due(table: np.ndarray, scan: int, shards: int, longest: int):
     """Phrases of each block that are due in this scan, with their counts.
 
-    ``since`` tells in which scan the phrases of a place reached the threshold.
+    ``table`` tells in which scan the phrases of a place reached the threshold.
     A phrase is due in the ``shards`` scans after both its parts have.
     """
+    # Most places are alike, so little is sent to the tasks.
+    packed = zlib.compress(table.tobytes(), 1)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        since = np.frombuffer(zlib.decompress(packed), dtype=np.uint8)
         for block in blocks(batches, limit=BLOCK_BYTES):
             langs, counted = block.column("lang").dictionary_encode(), [pa.array([], type=pa.large_binary())]
             numbers = [np.zeros(0, dtype=np.int64)]
