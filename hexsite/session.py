@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import tempfile
 import uuid
@@ -65,3 +66,9 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     files.mkdirs(path)
     files.deleteOnExit(path)
     return f"{folder}/tables"
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let the shuffles of finished steps leave the disks now: Spark removes them once the JVM has collected their owners."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
