@@ -10,18 +10,17 @@ product for each document outside it, and no list of pairs ever forms.
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexsite.llm.components import connected_components
 from hexsite.llm.shared_keys import POSTINGS, n_ranges, postings, shared_places
 from hexsite.llm.words import Words, blocks, remix, split_words, window_hashes
-from hexsite.session import scratch_folder
+from hexsite.session import release_shuffles, scratch_folder
 
 BYTES_PER_WORD = 5
 #: N-gram bytes of one block of rows in a product.
@@ -201,12 +200,6 @@ def _links(nodes: DataFrame, percent: int) -> DataFrame:
     return nodes.select("node", "ngrams").join(places, "node").groupBy("block").applyInArrow(_multiply(percent), "a long, b long")
 
 
-def _release_shuffles(spark: SparkSession) -> None:
-    """Let the shuffles of finished steps leave the disks now: Spark removes them once the JVM has collected their owners."""
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
-
-
 def group_near_copies(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs (doc_id, text)``.
 
@@ -226,7 +219,7 @@ def group_near_copies(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     (texts.join(shared.select(F.col("owner").alias("row_key"), "n_shared"), "row_key", "left")
      .mapInArrow(_describe(width, percent), "row_key long, doc_id long, n_shingles long, ngrams binary, band int")
      .withColumn("content", F.md5("ngrams")).write.parquet(f"{folder}/documents"))
-    _release_shuffles(spark)
+    release_shuffles(spark)
     described = spark.read.parquet(f"{folder}/documents")
 
     # Equal sets are one node.
@@ -235,7 +228,7 @@ def group_near_copies(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     (described.select("row_key", "ngrams", "band").join(first.select(F.col("node").alias("row_key")), "row_key")
      .dropDuplicates(["row_key"]).select(F.col("row_key").alias("node"), "ngrams", "band", F.octet_length("ngrams").alias("size"))
      .write.parquet(f"{folder}/nodes"))
-    _release_shuffles(spark)
+    release_shuffles(spark)
     tied = connected_components(_links(spark.read.parquet(f"{folder}/nodes"), percent))
     rooted = (members.join(first, "content").join(tied, "node", "left")
               .select("row_key", "doc_id", F.coalesce("root", "node").alias("root")))

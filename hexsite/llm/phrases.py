@@ -3,8 +3,9 @@
 The corpus lies in shards that are scanned one after another, round and round.
 Counting starts with single words.  A longer phrase is counted from the next
 scan on, once the phrases without its last and without its first word have both
-reached the threshold, and until it has been counted in every shard once.  So
-lengths are counted side by side, and rare phrases never are.
+reached the threshold, be it in one scan or in a full cycle of them, and until it
+has been counted in every shard once.  So lengths are counted side by side, and
+few rare phrases are.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hexsite.llm.words import blocks, text_buffer
-from hexsite.session import scratch_folder
+from hexsite.session import release_shuffles, scratch_folder
 
 SHARDS = 3
 BLOCK_BYTES = 4 << 20
@@ -54,14 +55,13 @@ def split_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def _places(keys: pa.Array, size: int) -> np.ndarray:
-    """Places of phrases in the table of frequent ones, as ``_frequent_places`` finds them."""
+    """Places of phrases in the table of frequent ones."""
     return np.fromiter((zlib.crc32(k) for k in keys.to_pylist()), dtype=np.int64, count=len(keys)) % size
 
 
-def _frequent_places(keys: DataFrame, size: int) -> np.ndarray:
-    """Places of the column ``key`` in the table; rows hold 64 places, so the table bounds their number."""
-    place = F.crc32("key") % size
-    rows = (keys.select(F.shiftright(place, 6).alias("row"), F.expr(f"shiftleft(1L, cast(crc32(key) % {size} % 64 as int))").alias("bit"))
+def _frequent_places(places: DataFrame) -> np.ndarray:
+    """The distinct values of the column ``place``; rows sent hold 64 places, so the table bounds their number."""
+    rows = (places.select(F.shiftright("place", 6).alias("row"), F.expr("shiftleft(1L, cast(place % 64 as int))").alias("bit"))
             .groupBy("row").agg(F.bit_or("bit").alias("bits")).toArrow())
     which, bit = np.nonzero((rows["bits"].to_numpy()[:, None] >> np.arange(64)) & 1)
     return rows["row"].to_numpy()[which] * 64 + bit
@@ -129,10 +129,19 @@ def frequent_phrases(docs: DataFrame, longest: int, threshold: int, shards: int
     while scan <= last + shards:
         (corpus.where(F.col("shard") == scan % shards).select("lang", "text")
          .mapInArrow(count_due(since, scan, shards, longest), "key string, n long")
-         .groupBy("key").agg(F.sum("n").alias("n")).withColumn("length", length).write.parquet(f"{folder}/counts/scan={scan}"))
-        counts = spark.read.parquet(f"{folder}/counts")
-        reached = counts.where(F.col("length") < longest).groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= threshold)
-        places = _frequent_places(reached, table_size)
+         .groupBy("key").agg(F.sum("n").alias("n")).withColumn("length", length)
+         .write.option("compression", "zstd").parquet(f"{folder}/counts/scan={scan}"))
+        reached = spark.read.parquet(f"{folder}/counts/scan={scan}").where((F.col("length") < longest) & (F.col("n") >= threshold))
+        places = [_frequent_places(reached.select((F.crc32("key") % table_size).alias("place")))]
+        complete, rest = divmod(scan + 1, shards)
+        if not rest and complete < longest:
+            # Hashes stand for the phrases here: two that share one may be counted needlessly later.
+            total = (spark.read.parquet(f"{folder}/counts").where(F.col("length") == complete)
+                     .select(F.xxhash64("key").alias("hash"), (F.crc32("key") % table_size).alias("place"), "n")
+                     .groupBy("hash", "place").agg(F.sum("n").alias("n")).where(F.col("n") >= threshold))
+            places.append(_frequent_places(total))
+        release_shuffles(spark)
+        places = np.concatenate(places)
         new = places[since[places] == _NEVER]
         since[new] = scan
         if len(new):
@@ -143,6 +152,7 @@ def frequent_phrases(docs: DataFrame, longest: int, threshold: int, shards: int
     n_words = total.where("length = 1").groupBy(lang.alias("lang")).agg(F.sum("n").alias("n"))
     (total.groupBy("key", "length").agg(F.sum("n").alias("n")).where(F.col("n") >= threshold)
      .select(lang.alias("lang"), phrase.alias("phrase"), "length", "n").write.parquet(f"{folder}/frequent"))
+    release_shuffles(spark)
     return spark.read.parquet(f"{folder}/frequent"), n_words
 
 
