@@ -124,6 +124,14 @@ def frequent_phrases(docs: DataFrame, longest: int, threshold: int, shards: int
      .write.partitionBy("shard").parquet(f"{folder}/shards"))
     corpus = spark.read.schema("lang string, text string, shard int").parquet(f"{folder}/shards")
     length = F.size(F.split(F.substring_index("key", "\n", -1), " "))
+    place = (F.crc32("key") % table_size).alias("place")
+
+    def total(complete: int) -> DataFrame:
+        """Frequent phrases of a length that has been counted in every shard."""
+        (spark.read.parquet(f"{folder}/counts").where(F.col("length") == complete)
+         .groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= threshold).write.parquet(f"{folder}/frequent/length={complete}"))
+        return spark.read.parquet(f"{folder}/frequent/length={complete}")
+
     since = np.full(table_size, _NEVER, dtype=np.uint8)
     scan, last = 0, -1
     while scan <= last + shards:
@@ -132,14 +140,10 @@ def frequent_phrases(docs: DataFrame, longest: int, threshold: int, shards: int
          .groupBy("key").agg(F.sum("n").alias("n")).withColumn("length", length)
          .write.option("compression", "zstd").parquet(f"{folder}/counts/scan={scan}"))
         reached = spark.read.parquet(f"{folder}/counts/scan={scan}").where((F.col("length") < longest) & (F.col("n") >= threshold))
-        places = [_frequent_places(reached.select((F.crc32("key") % table_size).alias("place")))]
+        places = [_frequent_places(reached.select(place))]
         complete, rest = divmod(scan + 1, shards)
         if not rest and complete < longest:
-            # Hashes stand for the phrases here: two that share one may be counted needlessly later.
-            total = (spark.read.parquet(f"{folder}/counts").where(F.col("length") == complete)
-                     .select(F.xxhash64("key").alias("hash"), (F.crc32("key") % table_size).alias("place"), "n")
-                     .groupBy("hash", "place").agg(F.sum("n").alias("n")).where(F.col("n") >= threshold))
-            places.append(_frequent_places(total))
+            places.append(_frequent_places(total(complete).select(place)))
         release_shuffles(spark)
         places = np.concatenate(places)
         new = places[since[places] == _NEVER]
@@ -147,13 +151,14 @@ def frequent_phrases(docs: DataFrame, longest: int, threshold: int, shards: int
         if len(new):
             last = scan
         scan += 1
-    total = spark.read.parquet(f"{folder}/counts")
-    lang, phrase = F.expr("left(key, length(key) - length(substring_index(key, '\\n', -1)) - 1)"), F.substring_index("key", "\n", -1)
-    n_words = total.where("length = 1").groupBy(lang.alias("lang")).agg(F.sum("n").alias("n"))
-    (total.groupBy("key", "length").agg(F.sum("n").alias("n")).where(F.col("n") >= threshold)
-     .select(lang.alias("lang"), phrase.alias("phrase"), "length", "n").write.parquet(f"{folder}/frequent"))
+    for complete in range(1, longest + 1):
+        if complete * shards > scan or complete == longest:
+            total(complete)
     release_shuffles(spark)
-    return spark.read.parquet(f"{folder}/frequent"), n_words
+    lang, phrase = F.expr("left(key, length(key) - length(substring_index(key, '\\n', -1)) - 1)"), F.substring_index("key", "\n", -1)
+    n_words = (spark.read.parquet(f"{folder}/counts").where("length = 1").groupBy(lang.alias("lang")).agg(F.sum("n").alias("n")))
+    frequent = spark.read.schema("key string, n long, length int").parquet(f"{folder}/frequent")
+    return frequent.select(lang.alias("lang"), phrase.alias("phrase"), "length", "n"), n_words
 
 
 def collocations(docs: DataFrame, longest: int = 3, threshold: int = 10, top: int = 2000, contained_percent: int = 50) -> DataFrame:
