@@ -45,7 +45,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     not lost.  Of rows equal in both one stays.
     """
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
-    groups = group_near_copies(docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row_key")
+    # Three steps read the groups, so they are found once and written: keys and numbers only.
+    folder = scratch_folder(spark, "groups")
+    group_near_copies(docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text")).write.parquet(folder)
+    groups = spark.read.parquet(folder).withColumnRenamed("doc_id", "row_key")
     others = groups.where("component_id <> row_key").select("row_key").distinct()
     repeated = groups.where("component_id = row_key and n_shingles > 0").groupBy("row_key").count().where("count > 1").select("row_key")
     kept = rows.join(others, "row_key", "left_anti")
