@@ -231,41 +231,61 @@ def measure_batch(parsed):
     return lon, lat, area, length
 
 
-def _ring_crosses_itself(ring) -> bool:
-    """Whether two non-adjacent segments of a closed ring cross.
+def _rings_clash(rings) -> bool:
+    """Whether a closed ring meets itself, or crosses another one.
 
-    Segments are ordered by their least longitude, so each is tested only
-    against those whose longitude range overlaps its own.
+    A ring may pass each place once; different rings may touch.  Edges are
+    ordered by their least longitude, so each is tested only against those
+    whose longitude range overlaps its own.
     """
-    start, end = np.asarray(ring[:-1], dtype=float), np.asarray(ring[1:], dtype=float)
-    n = len(start)
-    left, right = np.minimum(start[:, 0], end[:, 0]), np.maximum(start[:, 0], end[:, 0])
-    order = np.argsort(left, kind="stable")
-    start, end, right, left = start[order], end[order], right[order], left[order]
-    until = np.searchsorted(left, right, side="right")
+    rings = [r[np.r_[True, (r[1:] != r[:-1]).any(axis=1)]] for r in rings]  # Without points given twice in a row.
+    if any(len(r) < 4 for r in rings):
+        return True
+    start, end = np.concatenate([r[:-1] for r in rings]), np.concatenate([r[1:] for r in rings])
+    size = np.repeat([len(r) - 1 for r in rings], [len(r) - 1 for r in rings])
+    ring = np.repeat(np.arange(len(rings)), [len(r) - 1 for r in rings])
+    place = np.concatenate([np.arange(len(r) - 1) for r in rings])
+    order = np.argsort(np.minimum(start[:, 0], end[:, 0]), kind="stable")
+    start, end, size, ring, place = start[order], end[order], size[order], ring[order], place[order]
+    low, high = np.minimum(start, end), np.maximum(start, end)
+    until = np.searchsorted(low[:, 0], high[:, 0], side="right")
 
     def side(a, b, c):
         return (b[..., 0] - a[..., 0]) * (c[..., 1] - a[..., 1]) - (b[..., 1] - a[..., 1]) * (c[..., 0] - a[..., 0])
 
-    for k in range(n):
+    for k in range(len(start)):
         o = slice(k + 1, until[k])
         if o.start >= o.stop:
             continue
         p, q, s, e = start[k], end[k], start[o], end[o]
-        crossing = (side(s, e, p) * side(s, e, q) < 0) & (side(p, q, s) * side(p, q, e) < 0)
-        gap = np.abs(order[o] - order[k])
-        if (crossing & (gap > 1) & (gap < n - 1)).any():
+        sides = side(s, e, p), side(s, e, q), side(p, q, s), side(p, q, e)
+        cross = (sides[0] * sides[1] < 0) & (sides[2] * sides[3] < 0)
+        on = lambda point, a, b: ((point >= a) & (point <= b)).all(axis=-1)
+        touch = ((sides[0] == 0) & on(p, low[o], high[o])) | ((sides[1] == 0) & on(q, low[o], high[o])) \
+            | ((sides[2] == 0) & on(s, low[k], high[k])) | ((sides[3] == 0) & on(e, low[k], high[k]))
+        gap = np.abs(place[o] - place[k])
+        next_to = (gap == 1) | (gap == size[k] - 1)
+        # Edges next to each other share a point; they clash only where one runs back along the other.
+        back = (sides[0] == 0) & (sides[1] == 0) & (((q - p) * (e - s)).sum(axis=-1) < 0)
+        if np.where(ring[o] == ring[k], np.where(next_to, back, cross | touch), cross).any():
             return True
     return False
 
 
+def _lies_in(hole, shell) -> bool:
+    """Whether a ring that does not cross ``shell`` lies inside it; points where the two touch are outvoted."""
+    points = np.concatenate([hole[:-1], (hole[:-1] + hole[1:]) / 2])
+    return 2 * sum(_point_in_parts(x, y, [[shell]]) for x, y in points) > len(points)
+
+
 def is_valid(parsed) -> bool:
-    """Closed rings of at least four points without self-crossings; lines and points are valid."""
+    """Closed rings that do not meet themselves or cross others, with holes inside their shell; lines and points are valid."""
     kind, parts = parsed
     if kind not in ("POLYGON", "MULTIPOLYGON"):
         return True
-    return all(len(ring) >= 4 and np.array_equal(ring[0], ring[-1]) and not _ring_crosses_itself(ring)
-               for rings in parts for ring in rings)
+    rings = [ring for part in parts for ring in part]
+    return (all(len(ring) >= 4 and np.array_equal(ring[0], ring[-1]) for ring in rings) and not _rings_clash(rings)
+            and all(_lies_in(hole, part[0]) for part in parts for hole in part[1:]))
 
 
 GEOM_TYPE = T.StructType([

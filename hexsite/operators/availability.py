@@ -7,7 +7,7 @@ runs before the shuffle) rather than a window over the whole station.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hexsite.functions.cells import cell_of
@@ -229,3 +229,68 @@ def station_availability_by_cell(stations: DataFrame, snapshots: DataFrame, res:
     return g.select("country_code", c, "stations_cnt", "fed_stations_cnt", "snapshots_cnt",
                     F.when(F.col("_tot") != 0, F.col("_occ") / F.col("_tot")).alias("occupancy_ratio"),
                     "last_snapshot_ts")
+
+
+def full_spells(snapshots: DataFrame, longest_gap_min: int = 15) -> DataFrame:
+    """Unbroken runs of snapshots without a free connector, per station feed and connector type.
+
+    A snapshot is full when nothing is available and something is occupied.
+    Runs are found day by day, each day seeing the snapshots just before and
+    after it, so no task sorts the whole history of a busy station.  Only runs
+    that reach over midnight, at most two a day, are then put together.
+    """
+    feed, gap = ["charging_availability_id", "connector_type"], F.make_dt_interval(mins=F.lit(longest_gap_min))
+    ts, day = F.col("snapshot_ts"), F.col("_day")
+    seen = snapshots.select(*feed, "snapshot_ts", "occupied", ((F.col("available") == 0) & (F.col("occupied") > 0)).alias("_full"))
+    seen = seen.withColumn("_day", F.explode(F.array_distinct(F.array(F.to_date(ts - gap), F.to_date(ts), F.to_date(ts + gap)))))
+    in_day = Window.partitionBy(*feed, "_day").orderBy("snapshot_ts")
+    snapshot = F.struct("snapshot_ts", "_full")
+    seen = seen.withColumns({"_last": F.lag(snapshot).over(in_day), "_next": F.lead(snapshot).over(in_day)})
+    follows = F.coalesce(F.col("_last._full") & (F.col("_last.snapshot_ts") >= ts - gap), F.lit(False))
+    in_time = F.coalesce(F.col("_next.snapshot_ts") <= ts + gap, F.lit(False))
+    seen = seen.withColumns({"_follows": follows, "_run": F.count_if(F.col("_full") & ~follows).over(in_day)})
+    runs = seen.where(F.col("_full") & (F.to_date(ts) == day)).groupBy(*feed, "_day", "_run").agg(
+        F.min(ts).alias("spell_start"), F.max(ts).alias("spell_end"), F.count("*").alias("snapshots_cnt"),
+        F.max("occupied").alias("occupied_max"),
+        F.max(F.when(in_time & ~F.col("_next._full"), F.col("_next.snapshot_ts"))).alias("freed_ts"),
+        F.bool_or(F.col("_follows") & (F.to_date("_last.snapshot_ts") < day)).alias("_from_before"),
+        F.bool_or(in_time & F.col("_next._full") & (F.to_date("_next.snapshot_ts") > day)).alias("_goes_on"))
+    runs = runs.withColumn("_day", F.when(~F.col("_from_before") & ~F.col("_goes_on"), day))
+    order = Window.partitionBy(*feed, "_day").orderBy("spell_start")
+    return (runs.withColumn("_spell", F.count_if(~F.col("_from_before")).over(order)).groupBy(*feed, "_day", "_spell")
+            .agg(F.min("spell_start").alias("spell_start"), F.max("spell_end").alias("spell_end"),
+                 F.sum("snapshots_cnt").alias("snapshots_cnt"), F.max("occupied_max").alias("occupied_max"),
+                 F.max("freed_ts").alias("freed_ts")).drop("_day", "_spell"))
+
+
+# The spells without a free connector stated in SQL over the raw ``ev_availability`` table.
+FULL_STATION_SPELLS_SQL = """
+with valid as (
+  select * from ev_availability
+  where charging_availability_id is not null and snapshot_ts is not null and connector_type is not null
+    and (power_kw is null or power_kw >= 0)
+    and total >= 0 and available >= 0 and occupied >= 0 and reserved >= 0 and unknown >= 0
+    and out_of_service >= 0
+),
+snap as (
+  select *, available = 0 and occupied > 0 as is_full
+  from valid
+  qualify row_number() over (partition by charging_availability_id, connector_type, snapshot_ts
+                             order by raw_avail_json, power_kw, total, available, occupied, reserved,
+                                      unknown, out_of_service) = 1
+),
+near as (
+  select *, lag(snapshot_ts) over feed as last_ts, lag(is_full) over feed as last_full,
+         lead(snapshot_ts) over feed as next_ts, lead(is_full) over feed as next_full
+  from snap window feed as (partition by charging_availability_id, connector_type order by snapshot_ts)
+),
+numbered as (
+  select *, sum(case when last_full and snapshot_ts - last_ts <= interval 15 minute then 0 else 1 end) over (
+    partition by charging_availability_id, connector_type order by snapshot_ts) as spell
+  from near where is_full
+)
+select charging_availability_id, connector_type, min(snapshot_ts) as spell_start, max(snapshot_ts) as spell_end,
+       cast(count(*) as bigint) as snapshots_cnt, cast(max(occupied) as bigint) as occupied_max,
+       max(case when not next_full and next_ts - snapshot_ts <= interval 15 minute then next_ts end) as freed_ts
+from numbered group by charging_availability_id, connector_type, spell
+"""

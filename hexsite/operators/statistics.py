@@ -9,7 +9,7 @@ from hexsite.functions.cells import cell_shape
 from hexsite.functions.dedup import latest_load_order, latest_per_key
 from hexsite.functions.geometry import ingest_geometry
 from hexsite.operators.entities import level4_areas
-from hexsite.operators.grid import cell_col, key_cols
+from hexsite.operators.grid import CELL_COLUMNS, cell_col, key_cols
 from hexsite.operators.spatial import point_in_polygon_join
 
 def nuts_regions(nuts: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def ev_stock_features(pivot: DataFrame, nuts: DataFrame, admin: DataFrame, cells
     placed = point_in_polygon_join(n2, areas, "centroid_lon", "centroid_lat", "_a4", point_key=region)
     keys = key_cols(res)
     centres = cells.withColumn("_s", cell_shape(F.col(cell_col(res)), res)).select(
-        *keys, F.col("_s.center_lng").alias("_lon"), F.col("_s.center_lat").alias("_lat"))
+        *keys, *CELL_COLUMNS, F.col("_s.center_lng").alias("_lon"), F.col("_s.center_lat").alias("_lat"))
     hit = point_in_polygon_join(centres, placed.select(*region, "_rc", "_rg", "geom_wkt_4326"), "_lon", "_lat", "geom_wkt_4326")
     hit = hit.filter((F.col("_rc") == F.col("region_code")) & (F.col("_rg") == F.col("region")))
     out = hit.join(pivot, hit.nuts_id == pivot.geo, "inner").dropna(subset=PIVOT_COLUMNS)
@@ -94,5 +94,5 @@ def ev_stock_features(pivot: DataFrame, nuts: DataFrame, admin: DataFrame, cells
     out = out.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
     named = n2.select(*region, F.col("level").alias("nuts_level"), F.col("name_latn").alias("nuts_name"),
                       F.col("geom_wkt_4326").alias("nuts_wkt_4326"))
-    return out.join(named, region).select(*keys, "cntr_code", "nuts_id", "nuts_level", "nuts_name", "nuts_wkt_4326",
+    return out.join(named, region).select(*keys, *CELL_COLUMNS, "cntr_code", "nuts_id", "nuts_level", "nuts_name", "nuts_wkt_4326",
                                           "car_year_latest", *PIVOT_COLUMNS)

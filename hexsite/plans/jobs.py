@@ -6,6 +6,8 @@ These are the entry points a scheduler calls; each builds one lazy plan over
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from hexsite.operators import features as FT
 from hexsite.operators import landing as LD
 from hexsite.operators import overlay as OV
 from hexsite.operators import quality as Q
+from hexsite.operators import ranking_review as RR
+from hexsite.operators import reach as RE
 from hexsite.operators import scoring as SC
 from hexsite.operators import statistics as ST
 from hexsite.operators.quarantine import provider_quarantine as provider_rejects
@@ -332,6 +336,21 @@ def shortlist_features_r10(spark, root):
                     "shortlist_features_r10", ["region_code", "region"])
 
 
+def score_vs_occupancy(spark, root):
+    """Whether the parts of the site score agree with how full stations are."""
+    m = _m(spark, root)
+    return RR.score_vs_occupancy(_scores(m), _occupancy_by_cell(m))
+
+
+def site_ranking_changes(spark, root, as_of: str = "2026-01-01 00:00:00"):
+    """Each coarse cell's score and place in the shortlist without the loads since ``as_of`` (UTC) and with them."""
+    states = []
+    for name, before in (("before", datetime.fromisoformat(as_of)), ("after", None)):
+        m = SiteModel(spark, root, persist=True, loaded_before=before)
+        states.append((_written(spark, _scores(m), f"scores-{name}"), _written(spark, _shortlist(m), f"shortlist-{name}")))
+    return RR.ranking_changes(*states)
+
+
 def fine_cells_in_shortlist(spark, root):
     m = _m(spark, root)
     return C.fine_cells_in_shortlist(m.cells(10), _shortlist(m))
@@ -364,15 +383,41 @@ def station_nearest_charger(spark, root):
     return C.nearest_chargers(_stations(m), m.entity_geo("ev_chargers"))
 
 
+def charging_sites(spark, root):
+    """Mapped chargers and provider stations as one register of places."""
+    m = _m(spark, root)
+    return RE.charging_sites(m.entity_geo("ev_chargers"), _stations(m))
+
+
+def charger_access_by_municipality(spark, root):
+    """How far people live from the nearest mapped charger."""
+    m = _m(spark, root)
+    return RE.charger_access(m.entity("lau_degurba"), m.entity("census_grid_admin4"), m.entity_geo("ev_chargers"))
+
+
+def station_search_gaps(spark, root):
+    """Known stations that the provider's searches should have returned."""
+    m = _m(spark, root)
+    return RE.search_gaps(m.raw("station_matches"), _stations(m))
+
+
+def full_station_spells(spark, root):
+    """When and how long stations had no free connector."""
+    return AV.full_spells(AV.distinct_snapshots(_m(spark, root).raw("ev_availability")))
+
+
 def availability_hourly_occupancy(spark, root):
     return AV.hourly_occupancy(_m(spark, root).raw("ev_availability"))
 
 
-def station_availability_by_cell_r7(spark, root):
-    m = _m(spark, root)
+def _occupancy_by_cell(m: SiteModel) -> DataFrame:
     return AV.station_availability_by_cell(_stations(m), AV.distinct_snapshots(m.raw("ev_availability")), 7)
 
 
+def station_availability_by_cell_r7(spark, root):
+    return _occupancy_by_cell(_m(spark, root))
+
+
 def land_traffic(spark, root):
     return LD.land_traffic(_m(spark, root).raw("traffic_snapshots"))
 
@@ -614,3 +659,10 @@ def site_ranking_build(spark, root):
     from hexsite.plans.site_ranking import site_ranking_build as build
 
     return build(spark, root)
+
+
+def fine_marts_build(spark, root):
+    """Rebuild the fine marts of the shortlisted areas in one run; returns one row per mart."""
+    from hexsite.plans.site_ranking import fine_marts_build as build
+
+    return build(spark, root)

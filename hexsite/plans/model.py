@@ -13,8 +13,11 @@ lineage by writing each table (``hexsite.plans.site_ranking``).
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hexsite.operators import entities as E
 from hexsite.operators.grid import cell_dimension
@@ -29,19 +32,21 @@ _kept: list[DataFrame] = []
 
 
 class SiteModel:
-    """Lazy table graph over the raw tables under ``root``."""
+    """Lazy table graph over the raw tables under ``root``, of which ``loaded_before`` leaves out newer loads."""
 
-    def __init__(self, spark: SparkSession, root: str, persist: bool = False):
+    def __init__(self, spark: SparkSession, root: str, persist: bool = False, loaded_before: datetime | None = None):
         self.spark = spark
         self.root = root
         self.persist = persist
+        self.loaded_before = loaded_before
         self._tables: dict[str, DataFrame] = {}
         # Spark answers any equal plan from a kept table, so an earlier model's would hide files that came since.
         while _kept:
             _kept.pop().unpersist()
 
     def raw(self, table: str) -> DataFrame:
-        return read_raw(self.spark, self.root, table)
+        rows = read_raw(self.spark, self.root, table)
+        return rows if self.loaded_before is None else rows.where(F.col("load_ts") < F.lit(self.loaded_before).cast("timestamp_ntz"))
 
     def _memo(self, name, build, shared=False, eager=False):
         if name not in self._tables:

@@ -11,12 +11,15 @@ from __future__ import annotations
 
 import os
 import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hexsite.operators import candidates as C
 from hexsite.operators import features as FT
 from hexsite.operators import overlay as OV
+from hexsite.operators.grid import key_cols
 from hexsite.plans import jobs
 from hexsite.plans.model import SiteModel
 from hexsite.sources.sinks import publish_build, write_clustered, write_version
@@ -75,6 +78,54 @@ def build_site_ranking(spark: SparkSession, root: str, out_root: str) -> DataFra
     return found
 
 
+def build_fine_marts(spark: SparkSession, root: str, out_root: str) -> DataFrame:
+    """Rebuild the fine marts for the cells inside shortlisted areas and publish them together.
+
+    Returns one row per mart: ``mart, rows_cnt, cells_cnt, last_load_ts``.
+    The vehicle stock of the same cells is published with them.
+    """
+    run = time.strftime("%Y%m%dT%H%M%S") + f"{time.time_ns() % 10**9:09d}"
+    m = SiteModel(spark, root, persist=True)
+    keys = key_cols(10)
+    path = write_version(C.fine_cells_in_shortlist(m.cells(10), jobs._shortlist(m)), os.path.join(out_root, "fine_cells_in_shortlist"), version=run)
+    fine = spark.read.parquet(path)
+    m._tables["cells_r10"] = fine.drop("h3_r7")  # Marts are computed for these cells alone.
+    areas, cells = m.entity_geo("poi_areas"), m.cells(10)
+    marts = {
+        "building_features_r10": lambda: jobs._building(m, 10),
+        "road_features_r10": lambda: jobs._road(m, 10),
+        "poi_point_features_r10": lambda: jobs._poi_points(m, 10),
+        "poi_area_counts_r10": lambda: FT.poi_area_counts(areas, cells, 10),
+        "poi_area_overlap_r10": lambda: OV.poi_area_overlap(areas, cells, 10),
+        "poi_class_buckets_r10": lambda: jobs._buckets(m, 10),
+        "poi_class_buckets_dense_r10": lambda: OV.poi_class_buckets_dense(jobs._buckets(m, 10), cells, 10),
+        "population_features_r10": lambda: jobs._population(m, 10),
+        "charging_features_r10": lambda: jobs._charging(m, 10),
+        "transit_point_features_r10": lambda: FT.transit_point_features(m.entity_geo("transit_points"), cells, 10),
+        "transit_network_features_r10": lambda: jobs._transit_network(m, 10),
+        "urbanisation_features_r10": lambda: jobs._urbanisation(m, 10),
+        "ev_stock_features_r10": lambda: jobs._ev_stock(m, 10),
+    }
+    written = []
+    for name, build in marts.items():
+        mart = build().join(fine.select(*keys), keys, "left_semi")
+        path = write_version(mart, os.path.join(out_root, name), REGION, version=run)
+        if name != "ev_stock_features_r10":
+            loaded = F.max("last_load_ts") if "last_load_ts" in mart.columns else F.lit(None)
+            written.append(spark.read.schema(mart.schema).parquet(path).agg(
+                F.lit(name).alias("mart"), F.count("*").alias("rows_cnt"), F.count_distinct(*keys).alias("cells_cnt"),
+                loaded.cast("timestamp_ntz").alias("last_load_ts")))
+    publish_build(spark, out_root, run)
+    return reduce(DataFrame.unionByName, written)
+
+
+def fine_marts_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build the fine marts into a fresh folder under the session's ``spark.checkpoint.dir``."""
+    from hexsite.streaming.refresh import run_folder
+
+    return build_fine_marts(spark, root, run_folder(spark, "fine-marts"))
+
+
 def site_ranking_build(spark: SparkSession, root: str) -> DataFrame:
     """Run the whole build into a fresh folder under the session's ``spark.checkpoint.dir``."""
     from hexsite.streaming.refresh import run_folder

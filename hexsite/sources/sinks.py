@@ -32,6 +32,9 @@ def write_version(df: DataFrame, table_root: str, partition_by: Sequence[str] =
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
+    if partition_by and set(list_names(df.sparkSession, path)) <= {"_SUCCESS"}:
+        # Without rows there is no partition, and so no file that tells readers the columns.
+        df.sparkSession.createDataFrame([], df.schema).write.mode("overwrite").parquet(path)
     return path
 
 

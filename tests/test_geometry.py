@@ -43,6 +43,21 @@ def test_validity_flags_self_crossing():
     assert np.isfinite(measure(parse_wkt("POLYGON ((0 0, 1 1, 1 0, 0 1, 0 0))"))[2])
 
 
+def test_validity_of_touching_rings_and_holes():
+    square = "(0 0, 8 0, 8 8, 0 8, 0 0)"
+    valid = [f"POLYGON ({square}, (1 1, 2 1, 2 2, 1 1), (4 4, 5 4, 5 5, 4 4))",
+             f"POLYGON ({square}, (0 4, 2 3, 2 5, 0 4))",  # The hole touches the shell at one point.
+             "POLYGON ((0 0, 4 0, 4 0, 8 0, 8 8, 0 8, 0 0))",  # A point given twice in a row, on a straight side.
+             f"MULTIPOLYGON (({square}), ((8 8, 9 8, 9 9, 8 8)))"]
+    invalid = ["POLYGON ((0 0, 4 4, 8 0, 8 8, 4 4, 0 8, 0 0))",  # Meets itself at a corner.
+               "POLYGON ((0 0, 8 0, 8 8, 4 0, 0 8, 0 0))",  # A corner lies on another side.
+               "POLYGON ((0 0, 8 0, 8 8, 8 12, 8 8, 0 8, 0 0))",  # A spike.
+               f"POLYGON ({square}, (10 1, 12 1, 12 2, 10 1))",  # A hole outside.
+               f"POLYGON ({square}, (6 1, 12 1, 12 2, 6 2, 6 1))",  # A hole across the shell.
+               f"MULTIPOLYGON (({square}), ((4 4, 12 4, 12 12, 4 12, 4 4)))"]
+    assert [is_valid(parse_wkt(w)) for w in valid + invalid] == [True] * len(valid) + [False] * len(invalid)
+
+
 def test_small_building_area_matches_local_plane():
     # a made-up 15 m2 footprint: the spherical area must not lose precision to cancellation
     w = ("POLYGON ((6.1027418 47.3337623, 6.1027843 47.3338001, 6.1027636 47.3338234, "
