@@ -24,6 +24,7 @@ from hexsite.operators import reach as RE
 from hexsite.operators import scoring as SC
 from hexsite.operators import statistics as ST
 from hexsite.operators.quarantine import provider_quarantine as provider_rejects
+from hexsite.operators.site_plan import site_plan
 from hexsite.plans.model import SiteModel
 from hexsite.sources.schemas import ENTITY_SOURCES
 from hexsite.sources.sinks import write_version
@@ -336,6 +337,12 @@ def shortlist_features_r10(spark, root):
                     "shortlist_features_r10", ["region_code", "region"])
 
 
+def site_plan_r7(spark, root):
+    """New charging areas in the order in which they reach the most unserved people."""
+    m = _m(spark, root)
+    return site_plan(_scores(m), FT.charger_supply(m.entity_geo("ev_chargers"), 7), OV.population_per_cell(_population(m, 7), 7))
+
+
 def score_vs_occupancy(spark, root):
     """Whether the parts of the site score agree with how full stations are."""
     m = _m(spark, root)
