@@ -1,9 +1,11 @@
 """Group documents whose sets of word n-grams are similar, as a blocked product of the document by n-gram matrix.
 
 Size-derived bounds first rule out documents that share too few n-grams with
-any other.  The others fall into neighbourhoods that share a rare n-gram, as
-every similar pair must.  Inside a neighbourhood the product of one row with
-all others counts overlaps exactly.  Rows already tied to one another are not
+any other.  The others fall into neighbourhoods around one document with which
+they share a rare n-gram, as every similar pair must.  Neighbourhoods overlap
+but do not merge, so they stay small however long the chains of documents are
+that share a phrase.  Inside a neighbourhood the product of one row with all
+others counts overlaps exactly.  Rows already tied to one another are not
 multiplied again, so a large group of near copies costs little more than a
 product for each document outside it, and no list of pairs ever forms.
 """
@@ -112,8 +114,8 @@ def _rare_ngrams(common: np.ndarray, percent: int):
             length = [len(f) for f in found]
             node, band = np.repeat(block.column("node").to_numpy(), length), np.repeat(np.array(bands, dtype=np.int32), length)
             for step in (0, 1):
-                yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(band + np.int32(step)), pa.array(np.concatenate(found))],
-                                                 names=["node", "band", "ngram"])
+                yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(band + np.int32(step)), pa.array([step == 0] * len(node)),
+                                                  pa.array(np.concatenate(found))], names=["node", "band", "native", "ngram"])
 
     return rarest
 
@@ -172,20 +174,29 @@ def _multiply(percent: int):
     return multiply
 
 
-def _links(nodes: DataFrame, percent: int) -> DataFrame:
-    """Links between similar ``nodes (node, ngrams, size, band)``, enough to connect every component."""
+def neighbourhoods(nodes: DataFrame, percent: int) -> DataFrame:
+    """``root, node``: neighbourhoods of ``nodes (node, ngrams, size, band)``, one of which holds both nodes of any similar pair.
+
+    All holders of a rare n-gram join the neighbourhood of the smallest of them.
+    """
     spread = nodes.mapInArrow(_common, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
     top = (spread.where(F.col("n") > COMMON_SHARE * nodes.count()).orderBy(F.desc("n"), "ngram").limit(KNOWN_COMMON)
            .agg(F.collect_list(F.struct("n", "ngram")).alias("top")).first()["top"])
     common = np.array([ngram for _, ngram in sorted(top, reverse=True)], dtype=np.int64)
-    rare = (nodes.mapInArrow(_rare_ngrams(common, percent), "node long, band int, ngram long")
-            .select(F.xxhash64("node", "band").alias("place"), F.xxhash64("ngram", "band").alias("ngram")))
-    hubs = rare.groupBy("ngram").agg(F.min("place").alias("hub"), F.max("place").alias("last")).where("hub <> last")
-    near = connected_components(rare.join(hubs, "ngram").select(F.col("place").alias("a"), F.col("hub").alias("b")).distinct())
+    rare = (nodes.mapInArrow(_rare_ngrams(common, percent), "node long, band int, native boolean, ngram long")
+            .select("node", "band", "native", F.xxhash64("ngram", "band").alias("ngram")))
+    # Nodes that have all come from the band below meet there already.
+    hubs = (rare.groupBy("ngram").agg(F.min("node").alias("hub"), F.max("node").alias("last"), F.min("band").alias("band"),
+                                      F.bool_or("native").alias("native"))
+            .where("hub <> last and native").select("ngram", F.xxhash64("hub", "band").alias("root")))
+    return rare.select("node", "ngram").join(hubs, "ngram").select("root", "node").distinct()
 
+
+def _links(nodes: DataFrame, percent: int) -> DataFrame:
+    """Links between similar ``nodes (node, ngrams, size, band)``, enough to connect every component."""
     # A neighbourhood beyond one block is cut into parts, and every two parts meet in a block.
-    sized = (nodes.select("node", "size", F.explode(F.array("band", F.col("band") + 1)).alias("band"))
-             .select("node", "size", F.xxhash64("node", "band").alias("place")).join(near.withColumnRenamed("node", "place"), "place"))
+    sized = neighbourhoods(nodes, percent).join(nodes.select("node", "size"), "node").checkpoint()
+    release_shuffles(nodes.sparkSession)
     total = sized.agg(F.sum("size")).first()[0] or 0
     parts = (sized.groupBy("root").agg(F.sum("size").alias("size"))
              .select("root", F.ceil(2 * F.col("size") / BLOCK_BYTES).cast("int").alias("parts")))
@@ -215,8 +226,10 @@ def group_near_copies(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     n_words = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / BYTES_PER_WORD
     ranges = n_ranges(n_words / 2)
-    shared = shared_places(texts.mapInArrow(_probe(width, percent, ranges), POSTINGS), ranges)
-    (texts.join(shared.select(F.col("owner").alias("row_key"), "n_shared"), "row_key", "left")
+    (shared_places(texts.mapInArrow(_probe(width, percent, ranges), POSTINGS), ranges)
+     .select(F.col("owner").alias("row_key"), "n_shared").write.parquet(f"{folder}/shared"))
+    release_shuffles(spark)  # Before the texts take their place.
+    (texts.join(spark.read.parquet(f"{folder}/shared"), "row_key", "left")
      .mapInArrow(_describe(width, percent), "row_key long, doc_id long, n_shingles long, ngrams binary, band int")
      .withColumn("content", F.md5("ngrams")).write.parquet(f"{folder}/documents"))
     release_shuffles(spark)

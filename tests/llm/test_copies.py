@@ -8,7 +8,7 @@ import numpy as np
 
 from hexsite.operators.components import connected_components
 from hexsite.llm.exact_copies import mark_exact_copies
-from hexsite.llm.near_copies import group_near_copies, similar_rows
+from hexsite.llm.near_copies import group_near_copies, neighbourhoods, similar_rows, size_band
 from hexsite.llm.passages import COVERS, remove_repeated_passages
 from hexsite.llm.repeated_lines import drop_repeated_lines
 
@@ -113,3 +113,15 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(1000, 1100)] + [(5, 5)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {i: 100 for i in range(100, 161)} | {i: 7 for i in (7, *range(1000, 1100))}
+
+
+def test_neighbourhoods_stay_small_along_a_chain(spark):
+    """Each set shares one n-gram with the next, so the chain links all of them, but no two are similar."""
+    sets = [np.arange(9 * i, 9 * i + 10, dtype=np.int64) for i in range(200)]
+    nodes = spark.createDataFrame([(i, s.tobytes(), 80, size_band(10, 80)) for i, s in enumerate(sets)],
+                                  "node long, ngrams binary, size int, band int")
+    held = defaultdict(set)
+    for root, node in neighbourhoods(nodes, 1).collect():
+        held[root].add(node)
+    assert {(i, i + 1) for i in range(199)} <= {(a, a + 1) for nodes in held.values() for a in nodes if a + 1 in nodes}
+    assert max(map(len, held.values())) <= 3
