@@ -93,3 +93,10 @@ def test_transit_and_poi_points(spark):
                 region="Nord", source_file="a", load_ts=T1)]
     p = E.poi_points(_df(spark, "osm_poi_points", poi)).collect()[0]
     assert (p.poi_class, p.poi_type) == ("amenity", "cafe")
+
+
+def test_each_geometry_is_read_once(spark):
+    """Filters on the readable geometry must not make Spark read every text again."""
+    for job, table in [(E.road_segments, "osm_roads"), (E.activity_places, "osm_buildings"), (E.poi_areas, "osm_poi_polygons")]:
+        plan = job(_df(spark, table, [dict(osm_id="1")]), keep_geometry=True)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("ArrowEvalPython") == 1, table

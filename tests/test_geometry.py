@@ -2,7 +2,7 @@ import numpy as np
 
 from hexsite.functions import hexgrid as H
 from hexsite.functions.cells import cover_cells, overlap_area_m2
-from hexsite.functions.geometry import is_valid, measure, parse_wkt, ring_area_m2
+from hexsite.functions.geometry import is_valid, measure, parse_wkt, parse_wkts, ring_area_m2
 
 
 def test_unreadable_forms_give_none():
@@ -92,3 +92,11 @@ def test_cells_cover_polygons_without_gaps():
         assert abs(sum(found.values()) / ring_area_m2(ring) - 1) < 1e-4
         near = H.grid_disk(H.latlng_to_cell(ring[:1, 1], ring[:1, 0], 7), 7, 8).ravel()
         assert {format(int(c), "x") for c in near if c >= 0 and overlap_area_m2([[ring]], int(c), 7) > 0} == set(found)
+
+
+def test_columns_of_texts_read_like_single_ones():
+    texts = ["LINESTRING (1 2, 3 4.5)", "POLYGON ((0 0, 1 0, 1 1, 0 0))", None, "LINESTRING (1 2, 3 91)", "LINESTRING (1 2)",
+             "POLYGON ((0 0, 1 0))", "POLYGON ((0 0, 200 0, 1 1))", " linestring(1 2,3 4) ", "POINT (-0.5 7)", "LINESTRING (1 2, 3 4",
+             "POLYGON ((0 0, 9 0, 9 9, 0 0), (1 1, 2 1, 2 2, 1 1))", "LINESTRING (-7.25 -2, 3 4, 5 6)"]
+    assert str(parse_wkts(texts)) == str([parse_wkt(w) for w in texts])
+    assert parse_wkts([]) == []
