@@ -89,3 +89,11 @@ def test_station_matches_rank_by_distance(spark):
     assert sorted((r.load_ts, r.rank_by_dist, r.provider_poi_id, r.dist_m, r.region_code, r.h3_r7) for r in found.collect()) == [
         (T1, 1, "near", 5.0, "DE", "871f82881ffffff"), (T1, 2, "far", 900.0, "DE", "871f82881ffffff"),
         (T1, 3, "odd", None, "DE", "871f82881ffffff"), (T2, 1, "far", 800.0, "DE", "871f82881ffffff")]
+
+
+def test_snapshots_are_dealt_before_they_are_sorted(spark):
+    """A well-compressed file of repeated texts must not be sorted whole by the task that reads it."""
+    rows = spark.createDataFrame([], RAW_SCHEMAS["ev_availability"])
+    plan = AV.distinct_snapshots(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "Sort" not in plan[plan.index("Exchange"):]
