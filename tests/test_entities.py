@@ -100,3 +100,20 @@ def test_each_geometry_is_read_once(spark):
     for job, table in [(E.road_segments, "osm_roads"), (E.activity_places, "osm_buildings"), (E.poi_areas, "osm_poi_polygons")]:
         plan = job(_df(spark, table, [dict(osm_id="1")]), keep_geometry=True)._jdf.queryExecution().executedPlan().toString()
         assert plan.count("ArrowEvalPython") == 1, table
+
+
+def test_marts_read_only_what_they_need(spark):
+    """Tags are parsed once, and long texts that no mart reads are neither shuffled nor sorted."""
+    rows = [dict(osm_way_id=str(n // 2), building="house", other_tags='"building:levels"=>"%d"' % (n % 2 + 1), country="DE",
+                 region="Nord", source_file="a", geom_wkt="POLYGON ((6 47, 6.1 47, 6.1 47.1, 6 47))",
+                 load_ts=T1.replace(hour=n % 2)) for n in range(6)]
+    raw = _df(spark, "osm_buildings", rows)
+    keep = ["feature_id", "building_type", "building_levels", "load_ts", "geom"]
+    narrow = E.activity_places(raw, keep_geometry=True, keep=keep)
+    plan = narrow._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("parseJson") == 1
+    assert "other_tags" not in plan[:plan.index("Exchange")]
+    columns = [*keep[:-1], "geom.kind", "geom.cen_lon", "geom.cen_lat", "geom.area_m2"]
+    full = E.activity_places(raw, keep_geometry=True)
+    assert sorted(narrow.select(*columns).collect()) == sorted(full.select(*columns).collect())
+    assert {r.building_levels for r in narrow.collect()} == {2}
