@@ -56,7 +56,7 @@ def split_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 def _places(keys: pa.Array, size: int) -> np.ndarray:
     """Places of phrases in the table of frequent ones."""
-    return np.fromiter((zlib.crc32(k) for k in keys.to_pylist()), dtype=np.int64, count=len(keys)) % size
+    return np.fromiter(map(zlib.crc32, keys.to_numpy(zero_copy_only=False)), dtype=np.int64, count=len(keys)) % size
 
 
 def _frequent_places(places: DataFrame) -> np.ndarray:
@@ -123,7 +123,8 @@ def frequent_phrases(docs: DataFrame, longest: int, threshold: int, shards: int
                  F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int").alias("shard"))
      .write.partitionBy("shard").parquet(f"{folder}/shards"))
     corpus = spark.read.schema("lang string, text string, shard int").parquet(f"{folder}/shards")
-    length = F.size(F.split(F.substring_index("key", "\n", -1), " "))
+    words = F.substring_index("key", "\n", -1)
+    length = F.octet_length(words) - F.octet_length(F.replace(words, F.lit(" "), F.lit(""))) + 1
     place = (F.crc32("key") % table_size).alias("place")
 
     def total(complete: int) -> DataFrame:

@@ -66,3 +66,9 @@ def test_words_go_on_only_within_a_piece():
     assert [words[i].as_py() for i in number] == [b"a", b"b", b"c", b"d", b"e", b"b"]
     assert goes_on.tolist() == [False, True, False, False, True, False]
     assert len(phrases.split_pieces(pa.array([None, ""], type=pa.string()))[1]) == 0
+
+
+def test_places_are_those_that_spark_works_out(spark):
+    keys = ["en\nnew york", "de\nü", "und\n"]
+    found = spark.createDataFrame([(k,) for k in keys], "key string").selectExpr("crc32(key) % 1000 AS place").collect()
+    assert phrases._places(pa.array([k.encode() for k in keys], pa.large_binary()), 1000).tolist() == [r.place for r in found]
