@@ -1,8 +1,10 @@
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 
 from hexsite.functions import hexgrid as H
-from hexsite.functions.cells import cover_cells, overlap_area_m2
-from hexsite.functions.geometry import is_valid, measure, parse_wkt, parse_wkts, ring_area_m2
+from hexsite.functions.cells import _shape_batch, cover_cells, overlap_area_m2
+from hexsite.functions.geometry import geometry_struct, is_valid, measure, parse_wkt, parse_wkts, ring_area_m2
 
 
 def test_unreadable_forms_give_none():
@@ -100,3 +102,23 @@ def test_columns_of_texts_read_like_single_ones():
              "POLYGON ((0 0, 9 0, 9 9, 0 0), (1 1, 2 1, 2 2, 1 1))", "LINESTRING (-7.25 -2, 3 4, 5 6)"]
     assert str(parse_wkts(texts)) == str([parse_wkt(w) for w in texts])
     assert parse_wkts([]) == []
+
+
+def test_columns_of_texts_are_measured_like_single_ones():
+    texts = ["POINT (6.25 -47.5)", "\t point(6 4.7e1)  ", "POINT (6 47 300)", "POINT (200 1)", "POINT (1 2", "LINESTRING (1 2, 3 4.5)", None,
+             "MULTIPOLYGON (((0 0, 1 0, 1 1, 0 0)))", "MULTIPOLYGON (((0 0, 1 0, 1 1)))", "POLYGON ((0 0, 1 0, 1 1, 0 0))"]
+    found = geometry_struct(pa.array(texts)).to_pylist()
+    for w, g in zip(texts, found):
+        p = parse_wkt(w)
+        assert g["kind"] == (p and p[0]), w
+        if p:
+            assert (g["cen_lon"], g["cen_lat"], g["area_m2"], g["length_m"]) == measure(p), w
+    assert [g["is_valid"] for g in found[:4]] == [True, True, None, None]
+    assert found[1]["wkt"] == "\t point(6 4.7e1)"
+
+
+def test_cell_outlines_are_written_like_python_numbers():
+    cells = H.latlng_to_cell(np.array([0.0, 47.3, -0.00001, 89.9]), np.array([0.0, 6.1, 179.99999, -120.0]), 10)
+    for cell, wkt in zip(cells, _shape_batch(pd.Series(H.to_string(cells)), pd.Series([10] * 4))["cell_wkt_4326"]):
+        ring = [(lon, lat) for lat, lon in H.cell_to_boundary(np.array([cell]), 10)[0].tolist()]
+        assert wkt == f"POLYGON (({', '.join(f'{x!r} {y!r}' for x, y in [*ring, ring[0]])}))"
