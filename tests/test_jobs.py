@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from hexsite.functions.geometry import parse_wkt, _point_in_parts
 from hexsite.operators import quality as Q
+from hexsite.operators.grid import cell_dimension
 from hexsite.operators.spatial import point_in_polygon_join
 from hexsite.plans import jobs
+from hexsite.plans.model import SiteModel
 
 
 def test_charger_supply_matches_direct_grouping(spark, small):
@@ -110,3 +112,10 @@ def test_whole_build_equals_single_jobs(spark, small):
         assert glob.glob(os.path.join(out, name, "v=*", "_SUCCESS")), name
     scores = spark.read.parquet(glob.glob(os.path.join(out, "site_scores_r7", "v=*"))[0]).count()
     assert scores == jobs.site_scores_r7(spark, small).count()
+
+
+def test_cells_come_from_features_indexed_once(spark, small):
+    m = SiteModel(spark, small, persist=True, features=["poi_areas"])
+    cells = cell_dimension([m.entity_geo(n) for n in ("activity_places", "poi_areas", "ev_chargers")], 10)
+    assert "_cells_batch" not in cells._jdf.queryExecution().analyzed().toString()
+    assert m.entity_geo("poi_areas").is_cached and not m.entity_geo("activity_places").is_cached
